@@ -1,0 +1,79 @@
+"""A table kept as numbered snapshots with a commit log, for incremental jobs.
+
+Layout under ``root``::
+
+    v=00000001/ ...   one full snapshot per committed batch (Parquet)
+    _log/             one row per commit: version, batch
+
+A batch commits by writing the next snapshot and then appending its log row.
+A stop between the two leaves an unlogged snapshot, which the next commit
+overwrites, so a batch is applied at most once and a restart resumes from
+the last logged version.  Everything is written with Spark's file writers,
+so ``root`` can be any shared file system Spark can write to.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+LOG_SCHEMA = "version long, batch string"
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _snapshot_path(self, version: int) -> str:
+        return f"{self.root}/v={version:08d}"
+
+    def log(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
+        except AnalysisException:
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+
+    def applied_batches(self) -> set[str]:
+        """The batches already committed (one small row per batch)."""
+        return {r["batch"] for r in self.log().select("batch").collect()}
+
+    def latest_version(self) -> int:
+        row = self.log().agg(F.max("version").alias("v")).collect()[0]
+        return int(row["v"] or 0)
+
+    def current(self) -> DataFrame | None:
+        version = self.latest_version()
+        return self.spark.read.parquet(self._snapshot_path(version)) if version else None
+
+    def commit(self, table: DataFrame, batch: str, version: int | None = None) -> int:
+        """Write ``table`` as the next snapshot and log ``batch`` as applied."""
+        version = (self.latest_version() if version is None else version - 1) + 1
+        table.write.mode("overwrite").parquet(self._snapshot_path(version))
+        (self.spark.createDataFrame([(version, str(batch))], LOG_SCHEMA)
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/_log"))
+        return version
+
+
+def apply_batches(table: VersionedTable, batches: list[str],
+                  batch_rows: Callable[[str], DataFrame],
+                  merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
+    """Merge each not-yet-applied batch into ``table``, in the given order.
+
+    ``batch_rows(batch)`` returns the batch's rows; ``merge(current, rows)``
+    returns the new table.  Batches already in the log are skipped, so
+    re-running after a stop never applies a batch twice.
+    """
+    done = table.applied_batches()
+    version = table.latest_version()
+    current = table.current()
+    for batch in batches:
+        if batch in done:
+            continue
+        merged = merge(current, batch_rows(batch))
+        version = table.commit(merged, batch, version=version + 1)
+        current = table.spark.read.parquet(table._snapshot_path(version))
+    return current
