@@ -20,12 +20,13 @@ from skylark.sources.observations import TEMPERATURE_ELEMENTS, is_temperature
 SUMMARY_COLUMNS = ("tmin_sum", "tmin_count", "tmax_sum", "tmax_count")
 
 
-def temperature_readings(typed: DataFrame) -> DataFrame:
+def temperature_readings(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Counted readings, one row each, routed to a ``tmin`` or ``tmax`` column.
 
     ``typed`` is the output of :func:`skylark.sources.observations.typed_observations`.
     A reading counts when its element is exactly ``TMIN`` or ``TMAX`` and its
-    value parsed.  Repeated rows stay repeated.
+    value parsed.  Repeated rows stay repeated.  ``carry`` names further
+    input columns to keep.
     """
     return (typed
             .where(is_temperature("element") & F.col("value").isNotNull())
@@ -33,6 +34,7 @@ def temperature_readings(typed: DataFrame) -> DataFrame:
                 "station_id", "obs_date", "year",
                 F.when(F.col("element") == "TMIN", F.col("value")).alias("tmin"),
                 F.when(F.col("element") == "TMAX", F.col("value")).alias("tmax"),
+                *carry,
             ))
 
 

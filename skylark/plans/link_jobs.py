@@ -110,7 +110,8 @@ def _merge_adjacency(current: DataFrame | None, batch: DataFrame) -> DataFrame:
         F.min("first_file").alias("first_file"))
 
 
-def incremental_adjacency_merge(classified: DataFrame, table_root: str) -> DataFrame:
+def incremental_adjacency_merge(classified: DataFrame, table_root: str,
+                                files_per_commit: int = 1) -> DataFrame:
     """Upsert each dump file's pages into a stored adjacency table.
 
     Files are applied in ascending name order and logged; re-running skips
@@ -123,11 +124,13 @@ def incremental_adjacency_merge(classified: DataFrame, table_root: str) -> DataF
              classified.select("dump_file").distinct().orderBy("dump_file").collect()]
     table = VersionedTable(spark, table_root)
 
-    def batch_rows(name: str) -> DataFrame:
-        part = records.where(F.col("dump_file") == name)
-        return L.merge_pages_pick_one(part).select("page", "links", F.lit(name).alias("first_file"))
+    def batch_rows(names: list[str]) -> DataFrame:
+        part = records.where(F.col("dump_file").isin(names))
+        return part.groupBy("page", F.col("dump_file").alias("first_file")).agg(
+            F.coalesce(F.min(F.when(F.size("links") > 0, F.col("links"))),
+                       F.array().cast("array<string>")).alias("links"))
 
-    final = apply_batches(table, files, batch_rows, _merge_adjacency)
+    final = apply_batches(table, files, batch_rows, _merge_adjacency, per_commit=files_per_commit)
     if final is None:
         return spark.createDataFrame([], "page string, links array<string>, first_file string")
     return final.select("page", "links", "first_file")

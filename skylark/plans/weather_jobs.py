@@ -77,17 +77,20 @@ def _merge_station_summaries(current: DataFrame | None, batch: DataFrame) -> Dat
         F.max("last_loaded_day").alias("last_loaded_day"))
 
 
-def incremental_station_summaries(feed: DataFrame, table_root: str, staging_dir: str) -> DataFrame:
+def incremental_station_summaries(feed: DataFrame, table_root: str, staging_dir: str,
+                                  days_per_commit: int = 1) -> DataFrame:
     """Maintain per-station sums and counts by merging one arrival day at a time.
 
     Days (UTC, from ``loaded_at``) are applied in ascending order.  The feed
     is summarised per day and station in one pass and staged, so each batch
     merge touches only that day's summaries and the stored table.  Applied
     days are logged; re-running skips them, so no day is counted twice.
-    Returns the stored table with means.
+    ``days_per_commit`` lets a backfill merge several pending days per
+    commit; sums add, so the result is the same.  Returns the stored table
+    with means.
     """
     spark = feed.sparkSession
-    readings = W.temperature_readings(typed_observations(feed)).withColumn(
+    readings = W.temperature_readings(typed_observations(feed), carry=["loaded_at"]).withColumn(
         "day", utc_day(F.col("loaded_at")))
     (W.summarize(readings, ["day", "station_id"])
      .write.mode("overwrite").partitionBy("day").parquet(staging_dir))
@@ -95,11 +98,12 @@ def incremental_station_summaries(feed: DataFrame, table_root: str, staging_dir:
     days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
     table = VersionedTable(spark, table_root)
 
-    def batch_rows(day: str) -> DataFrame:
-        return (staged.where(F.col("day") == F.lit(day).cast("date"))
+    def batch_rows(days: list[str]) -> DataFrame:
+        return (staged.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
                 .select("station_id", *W.SUMMARY_COLUMNS, F.col("day").alias("last_loaded_day")))
 
-    final = apply_batches(table, [str(d) for d in days], batch_rows, _merge_station_summaries)
+    final = apply_batches(table, [str(d) for d in days], batch_rows, _merge_station_summaries,
+                          per_commit=days_per_commit)
     if final is None:
         schema = ("station_id string, tmin_sum double, tmin_count bigint, tmax_sum double, "
                   "tmax_count bigint, tmin_avg double, tmax_avg double, last_loaded_day date")

@@ -142,7 +142,17 @@ def incremental_adjacency_merge(spark: SparkSession, tables_dir: str) -> DataFra
     """Replays the dump file by file into a stored adjacency table."""
     work = fresh_folder(spark, "incremental-adjacency")
     parsed = J.stage_classified_dump(dump(spark, tables_dir), f"{work}/parsed")
-    return J.incremental_adjacency_merge(parsed, f"{work}/table")
+    return J.incremental_adjacency_merge(parsed, f"{work}/table", files_per_commit=4)
 
 
 
+
+
+def streaming_link_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump lines parsed as a stream; returns the appended page records."""
+    from skylark.streaming.jobs import extract_links_stream
+    from skylark.streaming.runner import file_stream, read_batches
+    work = fresh_folder(spark, "streaming-links")
+    stream = file_stream(spark, tables_dir, "page_dump*.parquet", dump(spark, tables_dir).schema)
+    extract_links_stream(stream, f"{work}/records", f"{work}/rejected", f"{work}/checkpoint")
+    return read_batches(spark, f"{work}/records", "dump_file string, page string, links array<string>")

@@ -191,7 +191,8 @@ def station_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_station_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays the feed day by day into a stored summary table."""
     work = fresh_folder(spark, "incremental-station-summaries")
-    return J.incremental_station_summaries(feed(spark, tables_dir), f"{work}/table", f"{work}/staged")
+    return J.incremental_station_summaries(feed(spark, tables_dir), f"{work}/table", f"{work}/staged",
+                                           days_per_commit=16)
 
 
 INCREMENTAL_STATION_SUMMARIES_SQL = READINGS_CTE.replace(
@@ -201,3 +202,46 @@ SELECT station_id, coalesce(sum(tmin), 0) AS tmin_sum, count(tmin) AS tmin_count
        avg(tmin) AS tmin_avg, avg(tmax) AS tmax_avg,
        max(CAST(timezone('UTC', loaded_at) AS DATE)) AS last_loaded_day
 FROM readings GROUP BY station_id"""
+
+
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from skylark.streaming.runner import file_stream
+    schema = feed(spark, tables_dir).schema
+    return file_stream(spark, tables_dir, "observations*.parquet", schema)
+
+
+def streaming_station_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station means kept current by a stateful stream over the feed."""
+    from skylark.streaming.jobs import current_means, running_station_summaries
+    work = fresh_folder(spark, "streaming-station-means")
+    running_station_summaries(_feed_stream(spark, tables_dir), ["station_id"],
+                              f"{work}/table", f"{work}/checkpoint")
+    return current_means(spark, f"{work}/table", ["station_id"])
+
+
+STREAMING_STATION_MEANS_SQL = STATION_MEANS_SQL
+
+
+def streaming_yearly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Station-year means kept current by a stateful stream, late rows included."""
+    from skylark.streaming.jobs import current_means, running_station_summaries
+    work = fresh_folder(spark, "streaming-yearly-means")
+    running_station_summaries(_feed_stream(spark, tables_dir), ["station_id", "year"],
+                              f"{work}/table", f"{work}/checkpoint")
+    return current_means(spark, f"{work}/table", ["station_id", "year"])
+
+
+STREAMING_YEARLY_MEANS_SQL = YEARLY_MEANS_SQL
+
+
+def streaming_observation_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streamed feed split into clean readings and a quarantine; returns the quarantine."""
+    from skylark.streaming.jobs import QUARANTINE_SCHEMA, validate_feed
+    from skylark.streaming.runner import read_batches
+    work = fresh_folder(spark, "streaming-validation")
+    validate_feed(_feed_stream(spark, tables_dir), f"{work}/clean", f"{work}/quarantine",
+                  f"{work}/checkpoint")
+    return read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA)
+
+
+STREAMING_OBSERVATION_VALIDATION_SQL = OBSERVATION_REJECTS_SQL

@@ -28,7 +28,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _snapshot_path(self, version: int) -> str:
+    def snapshot_path(self, version: int) -> str:
         return f"{self.root}/v={version:08d}"
 
     def log(self) -> DataFrame:
@@ -47,33 +47,44 @@ class VersionedTable:
 
     def current(self) -> DataFrame | None:
         version = self.latest_version()
-        return self.spark.read.parquet(self._snapshot_path(version)) if version else None
+        return self.spark.read.parquet(self.snapshot_path(version)) if version else None
 
-    def commit(self, table: DataFrame, batch: str, version: int | None = None) -> int:
-        """Write ``table`` as the next snapshot and log ``batch`` as applied."""
+    def commit(self, table: DataFrame, batches, version: int | None = None) -> int:
+        """Write ``table`` as the next snapshot and log ``batches`` as applied.
+
+        ``batches`` is one batch name or a list of names committed together;
+        their log rows land in one file, so they are applied together or not
+        at all.
+        """
+        names = [batches] if isinstance(batches, str) else list(batches)
         version = (self.latest_version() if version is None else version - 1) + 1
-        table.write.mode("overwrite").parquet(self._snapshot_path(version))
-        (self.spark.createDataFrame([(version, str(batch))], LOG_SCHEMA)
+        table.write.mode("overwrite").parquet(self.snapshot_path(version))
+        (self.spark.createDataFrame([(version, str(b)) for b in names], LOG_SCHEMA)
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_log"))
         return version
 
 
 def apply_batches(table: VersionedTable, batches: list[str],
-                  batch_rows: Callable[[str], DataFrame],
-                  merge: Callable[[DataFrame | None, DataFrame], DataFrame]) -> DataFrame | None:
+                  batch_rows: Callable[[list[str]], DataFrame],
+                  merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                  per_commit: int = 1) -> DataFrame | None:
     """Merge each not-yet-applied batch into ``table``, in the given order.
 
-    ``batch_rows(batch)`` returns the batch's rows; ``merge(current, rows)``
-    returns the new table.  Batches already in the log are skipped, so
-    re-running after a stop never applies a batch twice.
+    ``batch_rows(names)`` returns the rows of the named batches;
+    ``merge(current, rows)`` returns the new table.  Batches already in the
+    log are skipped, so re-running after a stop never applies a batch twice.
+    When several batches are pending (a first run or a backfill), up to
+    ``per_commit`` of them are merged and committed together; this is only
+    valid for merges that do not depend on how batches are grouped, such as
+    adding sums or keeping a minimum.
     """
     done = table.applied_batches()
+    pending = [b for b in batches if b not in done]
     version = table.latest_version()
     current = table.current()
-    for batch in batches:
-        if batch in done:
-            continue
-        merged = merge(current, batch_rows(batch))
-        version = table.commit(merged, batch, version=version + 1)
-        current = table.spark.read.parquet(table._snapshot_path(version))
+    for start in range(0, len(pending), max(1, per_commit)):
+        group = pending[start:start + max(1, per_commit)]
+        merged = merge(current, batch_rows(group))
+        version = table.commit(merged, group, version=version + 1)
+        current = table.spark.read.parquet(table.snapshot_path(version))
     return current
