@@ -7,29 +7,30 @@ One synchronous step sets, for every vertex v at once::
 where ``d`` is the rank held by vertices without out-links and ``m`` the
 number of parallel links from u to v.  Ranks keep summing to 1.
 
-Execution plan per step: the edge table is persisted once, hash-partitioned
-by source, with each edge's share ``m / out_degree`` precomputed.  The rank
-table is hash-partitioned by page with the same partition count, so joining
-ranks to edges moves no edge data.  Contributions are summed per target with
-a map-side partial aggregate (hub targets do not skew the shuffle), and the
-new ranks join back to the vertex partitioning without another exchange.
-The dangling mass is a one-row aggregate attached with a broadcast of
-exactly one row.  Every step is checkpointed into the session's checkpoint
-folder, which cuts the lineage and survives the loss of executors.
+Execution plan per step: the vertex table, the edge table (with each edge's
+share ``m / out_degree`` precomputed) and every step's ranks are written as
+bucketed tables in the session's checkpoint folder, all with the same bucket
+count: edges by source, vertices and ranks by page.  Joining ranks to edges
+then reads both sides bucket by bucket and moves no edge data.  Contributions
+are summed per target with a map-side partial aggregate (hub targets do not
+skew the shuffle), which is the step's only exchange, and the new ranks join
+back to the bucketed vertices without another one.  The dangling mass is a
+one-row aggregate attached with a broadcast of exactly one row.  Writing each
+step's ranks cuts the lineage and keeps the loop's state on shared storage,
+so a lost executor costs at most one step.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.window import Window
 
-from skylark.session import checkpoint_root
+from skylark.session import fresh_folder
 
 RANK_SCHEMA = StructType([
     StructField("page", StringType()),
@@ -42,40 +43,60 @@ RANK_SCHEMA = StructType([
 class RankGraph:
     """A graph laid out for repeated rank steps."""
 
-    vertices: DataFrame  # page, out_degree; partitioned by page
-    edges: DataFrame     # src, dst, share; partitioned by src
+    vertices: DataFrame  # page, out_degree; bucketed by page
+    edges: DataFrame     # src, dst, share; bucketed by src
     n: int
-    partitions: int
+    buckets: int
+    folder: str
+    tables: list = field(default_factory=list)
 
-    def release(self) -> None:
-        self.vertices.unpersist()
-        self.edges.unpersist()
+    def store(self, df: DataFrame, name: str, key: str) -> DataFrame:
+        """Write ``df`` as a table bucketed by ``key`` and read it back.
 
+        Names get a running number, so several runs can share one graph.
+        """
+        return store_bucketed(df, self.folder, f"{name}_{len(self.tables)}", key,
+                              self.buckets, self.tables)
 
-def _materialize(df: DataFrame) -> DataFrame:
-    """Persist, then checkpoint reliably; the cache feeds the checkpoint write."""
-    df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = df.checkpoint(eager=True)
-    df.unpersist()
-    return out
-
-
-def prepare_graph(vertices: DataFrame, edges: DataFrame) -> RankGraph:
+    def release(self) -> None:
+        """Drop the catalog entries; the files stay in the checkpoint folder."""
+        spark = self.vertices.sparkSession
+        for table in self.tables:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        self.tables.clear()
+
+
+def store_bucketed(df: DataFrame, folder: str, name: str, key: str, buckets: int,
+                   registry: list) -> DataFrame:
+    """Write ``df`` under ``folder/name`` as an external table bucketed by
+    ``key`` and return the table."""
+    spark = df.sparkSession
+    table = f"skylark_{folder.rsplit('-', 1)[-1]}_{name}"
+    (df.repartition(buckets, key).write.mode("errorifexists")
+     .bucketBy(buckets, key).sortBy(key)
+     .option("path", f"{folder}/{name}").saveAsTable(table))
+    registry.append(table)
+    return spark.table(table)
+
+
+def prepare_graph(vertices: DataFrame, edges: DataFrame, buckets: int | None = None) -> RankGraph:
     """Lay out ``vertices(page, out_degree)`` and ``edges(src, dst, multiplicity)``.
 
-    Counts the vertices once (a single number to the driver).
+    ``buckets`` defaults to ``spark.sql.shuffle.partitions``.  Counts the
+    vertices once (a single number to the driver).
     """
     spark = vertices.sparkSession
-    checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    v = _materialize(vertices.select("page", F.col("out_degree").cast("int").alias("out_degree"))
-                     .repartition(parts, "page"))
+    parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    folder = fresh_folder(spark, "rank-graph")
+    tables: list = []
+    v = store_bucketed(vertices.select("page", F.col("out_degree").cast("int").alias("out_degree")),
+                       folder, "vertices", "page", parts, tables)
     degree = v.select(F.col("page").alias("src"), F.col("out_degree").alias("src_degree"))
-    e = _materialize(
+    e = store_bucketed(
         edges.join(degree, "src")
-        .select("src", "dst", (F.col("multiplicity") / F.col("src_degree")).alias("share"))
-        .repartition(parts, "src"))
-    return RankGraph(v, e, v.count(), parts)
+        .select("src", "dst", (F.col("multiplicity") / F.col("src_degree")).alias("share")),
+        folder, "edges", "src", parts, tables)
+    return RankGraph(v, e, v.count(), parts, folder, tables)
 
 
 def initial_ranks(graph: RankGraph, initial: DataFrame | None = None) -> DataFrame:
@@ -87,7 +108,7 @@ def initial_ranks(graph: RankGraph, initial: DataFrame | None = None) -> DataFra
         given = initial.select("page", F.col("rank").alias("given"))
         ranks = (graph.vertices.join(given, "page", "left")
                  .select("page", "out_degree", F.coalesce("given", uniform).alias("rank")))
-    return _materialize(ranks)
+    return graph.store(ranks, "ranks_0", "page")
 
 
 def dangling_mass(ranks: DataFrame) -> DataFrame:
@@ -128,7 +149,7 @@ def pagerank(graph: RankGraph, alpha: float = 0.15, iterations: int = 10,
     if on_step is not None:
         on_step(0, None, ranks)
     for i in range(1, iterations + 1):
-        nxt = _materialize(rank_step(graph, ranks, alpha))
+        nxt = graph.store(rank_step(graph, ranks, alpha), f"ranks_{i}", "page")
         if on_step is not None:
             on_step(i, ranks, nxt)
         ranks = nxt
@@ -152,8 +173,8 @@ def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float =
     if graph.n == 0:
         return empty_ranks(graph.vertices.sparkSession)
     ranks = initial_ranks(graph)
-    for _ in range(max_iterations):
-        nxt = _materialize(rank_step(graph, ranks, alpha))
+    for i in range(1, max_iterations + 1):
+        nxt = graph.store(rank_step(graph, ranks, alpha), f"ranks_{i}", "page")
         change = rank_change(ranks, nxt).collect()[0]["max_relative_change"]
         ranks = nxt
         if change is None or change <= tolerance:
