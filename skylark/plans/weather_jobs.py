@@ -85,6 +85,7 @@ def incremental_station_summaries(feed: DataFrame, table_root: str, staging_dir:
     is summarised per day and station in one pass and staged, so each batch
     merge touches only that day's summaries and the stored table.  Applied
     days are logged; re-running skips them, so no day is counted twice.
+    A day is a unit: run the job over complete days only.
     ``days_per_commit`` lets a backfill merge several pending days per
     commit; sums add, so the result is the same.  Returns the stored table
     with means.
