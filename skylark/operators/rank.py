@@ -50,13 +50,15 @@ class RankGraph:
     folder: str
     tables: list = field(default_factory=list)
 
-    def store(self, df: DataFrame, name: str, key: str) -> DataFrame:
+    def store(self, df: DataFrame, name: str, key: str, repartition: bool = True) -> DataFrame:
         """Write ``df`` as a table bucketed by ``key`` and read it back.
 
         Names get a running number, so several runs can share one graph.
+        ``repartition=False`` skips the shuffle for input that is already
+        hash-partitioned by ``key`` into the bucket count.
         """
         return store_bucketed(df, self.folder, f"{name}_{len(self.tables)}", key,
-                              self.buckets, self.tables)
+                              self.buckets, self.tables, repartition)
 
     def release(self) -> None:
         """Drop the catalog entries; the files stay in the checkpoint folder."""
@@ -67,12 +69,14 @@ class RankGraph:
 
 
 def store_bucketed(df: DataFrame, folder: str, name: str, key: str, buckets: int,
-                   registry: list) -> DataFrame:
+                   registry: list, repartition: bool = True) -> DataFrame:
     """Write ``df`` under ``folder/name`` as an external table bucketed by
     ``key`` and return the table."""
     spark = df.sparkSession
     table = f"skylark_{folder.rsplit('-', 1)[-1]}_{name}"
-    (df.repartition(buckets, key).write.mode("errorifexists")
+    if repartition:
+        df = df.repartition(buckets, key)
+    (df.write.mode("errorifexists")
      .bucketBy(buckets, key).sortBy(key)
      .option("path", f"{folder}/{name}").saveAsTable(table))
     registry.append(table)
@@ -149,7 +153,7 @@ def pagerank(graph: RankGraph, alpha: float = 0.15, iterations: int = 10,
     if on_step is not None:
         on_step(0, None, ranks)
     for i in range(1, iterations + 1):
-        nxt = graph.store(rank_step(graph, ranks, alpha), f"ranks_{i}", "page")
+        nxt = graph.store(rank_step(graph, ranks, alpha), f"ranks_{i}", "page", repartition=False)
         if on_step is not None:
             on_step(i, ranks, nxt)
         ranks = nxt
@@ -174,7 +178,7 @@ def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float =
         return empty_ranks(graph.vertices.sparkSession)
     ranks = initial_ranks(graph)
     for i in range(1, max_iterations + 1):
-        nxt = graph.store(rank_step(graph, ranks, alpha), f"ranks_{i}", "page")
+        nxt = graph.store(rank_step(graph, ranks, alpha), f"ranks_{i}", "page", repartition=False)
         change = rank_change(ranks, nxt).collect()[0]["max_relative_change"]
         ranks = nxt
         if change is None or change <= tolerance:
