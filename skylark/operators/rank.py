@@ -14,10 +14,12 @@ count: edges by source, vertices and ranks by page.  Joining ranks to edges
 then reads both sides bucket by bucket and moves no edge data.  Contributions
 are summed per target with a map-side partial aggregate (hub targets do not
 skew the shuffle), which is the step's only exchange, and the new ranks join
-back to the bucketed vertices without another one.  The dangling mass is a
-one-row aggregate attached with a broadcast of exactly one row.  Writing each
-step's ranks cuts the lineage and keeps the loop's state on shared storage,
-so a lost executor costs at most one step.
+back to the bucketed vertices without another one.  The dangling mass of the
+ranks being written, and their change from the previous step, are observed
+as metrics of that same write (``DataFrame.observe``), so each step is a
+single job and the next step receives the dangling mass as one number.
+Writing each step's ranks cuts the lineage and keeps the loop's state on
+shared storage, so a lost executor costs at most one step.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 from pyspark.sql.window import Window
@@ -103,8 +105,26 @@ def prepare_graph(vertices: DataFrame, edges: DataFrame, buckets: int | None = N
     return RankGraph(v, e, v.count(), parts, folder, tables)
 
 
-def initial_ranks(graph: RankGraph, initial: DataFrame | None = None) -> DataFrame:
-    """Starting ranks: 1/N, or a given ``page, rank`` table (NULL means 1/N)."""
+def _observed_store(graph: RankGraph, ranks: DataFrame, name: str,
+                    repartition: bool) -> tuple[DataFrame, dict]:
+    """Store ``page, out_degree, rank[, previous]`` and return the stored
+    ranks with the metrics observed while writing them."""
+    metrics = [F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))),
+                          F.lit(0.0)).alias("dangling_mass"),
+               F.sum("rank").alias("rank_sum")]
+    if "previous" in ranks.columns:
+        change = F.abs(F.col("rank") - F.col("previous"))
+        metrics += [F.sum(change).alias("l1_change"),
+                    F.max(change / F.col("rank")).alias("max_relative_change")]
+    observation = Observation(f"rank-{name}")
+    observed = ranks.observe(observation, *metrics).select("page", "out_degree", "rank")
+    stored = graph.store(observed, name, "page", repartition=repartition)
+    return stored, dict(observation.get)
+
+
+def initial_ranks(graph: RankGraph, initial: DataFrame | None = None) -> tuple[DataFrame, dict]:
+    """Starting ranks, 1/N or a given ``page, rank`` table (NULL means 1/N),
+    with their observed dangling mass."""
     uniform = F.lit(1.0 / graph.n) if graph.n else F.lit(None).cast("double")
     if initial is None:
         ranks = graph.vertices.select("page", "out_degree", uniform.alias("rank"))
@@ -112,7 +132,7 @@ def initial_ranks(graph: RankGraph, initial: DataFrame | None = None) -> DataFra
         given = initial.select("page", F.col("rank").alias("given"))
         ranks = (graph.vertices.join(given, "page", "left")
                  .select("page", "out_degree", F.coalesce("given", uniform).alias("rank")))
-    return graph.store(ranks, "ranks_0", "page")
+    return _observed_store(graph, ranks, "ranks_0", True)
 
 
 def dangling_mass(ranks: DataFrame) -> DataFrame:
@@ -121,17 +141,20 @@ def dangling_mass(ranks: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
 
 
-def rank_step(graph: RankGraph, ranks: DataFrame, alpha: float = 0.15) -> DataFrame:
-    """One synchronous update (lazy; see :func:`pagerank` for the loop)."""
+def rank_step(graph: RankGraph, ranks: DataFrame, d: float, alpha: float = 0.15) -> DataFrame:
+    """One synchronous update (lazy): ``page, out_degree, rank, previous``.
+
+    ``d`` is the dangling mass of ``ranks``.
+    """
     n = float(graph.n)
     inflow = (graph.edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
               .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
-    return (ranks.select("page", "out_degree")
-            .join(inflow, ranks["page"] == inflow["dst"], "left")
-            .crossJoin(F.broadcast(dangling_mass(ranks)))
+    current = ranks.select("page", "out_degree", F.col("rank").alias("previous"))
+    return (current.join(inflow, current["page"] == inflow["dst"], "left")
             .select("page", "out_degree",
                     (F.lit(alpha / n) + F.lit(1.0 - alpha) *
-                     (F.col("d") / F.lit(n) + F.coalesce(F.col("inflow"), F.lit(0.0)))).alias("rank")))
+                     (F.lit(d / n) + F.coalesce(F.col("inflow"), F.lit(0.0)))).alias("rank"),
+                    "previous"))
 
 
 def empty_ranks(spark: SparkSession) -> DataFrame:
@@ -140,23 +163,29 @@ def empty_ranks(spark: SparkSession) -> DataFrame:
 
 def pagerank(graph: RankGraph, alpha: float = 0.15, iterations: int = 10,
              initial: DataFrame | None = None,
-             on_step: Callable[[int, DataFrame, DataFrame], None] | None = None) -> DataFrame:
+             on_step: Callable[[int, DataFrame | None, DataFrame, dict], None] | None = None,
+             until: Callable[[dict], bool] | None = None) -> DataFrame:
     """Ranks after ``iterations`` synchronous steps: ``page, out_degree, rank``.
 
-    ``on_step(i, previous, current)`` runs after each materialised step
-    (``i`` from 1), for snapshots or health figures.  An empty graph gives
-    no rows.
+    ``on_step(i, previous, current, metrics)`` runs after each stored step
+    (``i`` from 0 for the start); ``metrics`` holds the observed
+    ``rank_sum``, ``dangling_mass`` and, from step 1, ``l1_change`` and
+    ``max_relative_change``.  ``until(metrics)`` may end the loop early.  An
+    empty graph gives no rows.
     """
     if graph.n == 0:
         return empty_ranks(graph.vertices.sparkSession)
-    ranks = initial_ranks(graph, initial)
+    ranks, metrics = initial_ranks(graph, initial)
     if on_step is not None:
-        on_step(0, None, ranks)
+        on_step(0, None, ranks, metrics)
     for i in range(1, iterations + 1):
-        nxt = graph.store(rank_step(graph, ranks, alpha), f"ranks_{i}", "page", repartition=False)
+        nxt, metrics = _observed_store(graph, rank_step(graph, ranks, metrics["dangling_mass"], alpha),
+                                       f"ranks_{i}", repartition=False)
         if on_step is not None:
-            on_step(i, ranks, nxt)
+            on_step(i, ranks, nxt, metrics)
         ranks = nxt
+        if until is not None and until(metrics):
+            break
     return ranks
 
 
@@ -169,33 +198,32 @@ def rank_change(previous: DataFrame, current: DataFrame) -> DataFrame:
                       F.max(diff / F.col("now")).alias("max_relative_change"))
 
 
-def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float = 1e-11,
-                       max_iterations: int = 1000) -> DataFrame:
+def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float = 1e-10,
+                       max_iterations: int = 10000) -> DataFrame:
     """Ranks at the fixed point: steps until no rank moves by more than
-    ``tolerance`` relative to itself.  Each step's change is one number
-    sent to the driver."""
-    if graph.n == 0:
-        return empty_ranks(graph.vertices.sparkSession)
-    ranks = initial_ranks(graph)
-    for i in range(1, max_iterations + 1):
-        nxt = graph.store(rank_step(graph, ranks, alpha), f"ranks_{i}", "page", repartition=False)
-        change = rank_change(ranks, nxt).collect()[0]["max_relative_change"]
-        ranks = nxt
-        if change is None or change <= tolerance:
-            break
-    return ranks
+    ``tolerance`` relative to itself.
+
+    The change is observed while each step is written, so checking it costs
+    no extra job.  With a contraction factor of at most ``1 - alpha`` per
+    step, the remaining error is below ``tolerance * (1 - alpha) / alpha``.
+    """
+    def settled(metrics: dict) -> bool:
+        change = metrics.get("max_relative_change")
+        return change is None or change <= tolerance
+
+    return pagerank(graph, alpha, max_iterations, until=settled)
 
 
 def iteration_stats(graph: RankGraph, alpha: float = 0.15, iterations: int = 10) -> DataFrame:
     """Per-iteration total rank, dangling mass and L1 change (NULL at 0).
 
-    Each figure is an aggregate over a checkpointed rank table; the rows are
+    Each figure is an aggregate over a stored rank table; the rows are
     unioned lazily, so nothing but the final table leaves the executors.
     """
     spark = graph.vertices.sparkSession
     parts: list[DataFrame] = []
 
-    def record(i: int, previous: DataFrame | None, current: DataFrame) -> None:
+    def record(i: int, previous: DataFrame | None, current: DataFrame, metrics: dict) -> None:
         totals = current.agg(
             F.sum("rank").alias("rank_sum"),
             F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling_mass"))

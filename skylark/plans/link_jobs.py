@@ -79,7 +79,7 @@ def rank_pages_job(dump: DataFrame, out_dir: str, policy: str = "pick_one", iter
         write_lines(snapshot_lines(everything, None), f"{out_dir}/graph/0")
     graph = rank_graph(adjacency)
 
-    def snapshot(i: int, previous, current: DataFrame) -> None:
+    def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
         if snapshots and i > 0:
             write_lines(snapshot_lines(everything, current), f"{out_dir}/graph/{i}")
 

@@ -101,7 +101,7 @@ def resume_ranking_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
     everything = G.adjacency_with_targets(adj)
     out = fresh_folder(spark, "resumed-ranking")
 
-    def snapshot(i: int, previous, current: DataFrame) -> None:
+    def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
         if i > 0:
             write_lines(snapshot_table(everything, current), f"{out}/{i}")
 

@@ -154,14 +154,13 @@ def test_reports(spark, tables):
 
 def test_rank_step_moves_no_edges(spark, tables):
     graph = Q.graph(spark, tables)
-    ranks = R.initial_ranks(graph)
+    ranks, metrics = R.initial_ranks(graph)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plan = R.rank_step(graph, ranks)._jdf.queryExecution().executedPlan().toString()
+        plan = R.rank_step(graph, ranks, metrics["dangling_mass"])._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Edges and ranks are read bucket by bucket: the only hash exchange is
-    # the per-target sum, and the dangling mass is a one-row broadcast.
-    assert plan.count("Exchange hashpartitioning") == 1
+    # Edges and ranks are read bucket by bucket: the only exchange is the
+    # per-target sum.
+    assert plan.count("Exchange") == 1
     assert "Exchange hashpartitioning(dst" in plan
-    assert "BroadcastNestedLoopJoin" in plan
