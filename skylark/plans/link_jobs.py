@@ -74,10 +74,12 @@ def rank_pages_job(dump: DataFrame, out_dir: str, policy: str = "pick_one", iter
     classified = stage_classified_dump(dump, f"{out_dir}/parsed")
     rejected(classified).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     adjacency = MERGE_POLICIES[policy](accepted(classified)).select("page", "links")
-    everything = G.adjacency_with_targets(adjacency)
+    graph = rank_graph(adjacency)
+    # Stored once, bucketed like the ranks, so each snapshot is a join
+    # without a shuffle.
+    everything = graph.store(G.adjacency_with_targets(adjacency), "lists", "page")
     if snapshots:
         write_lines(snapshot_lines(everything, None), f"{out_dir}/graph/0")
-    graph = rank_graph(adjacency)
 
     def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
         if snapshots and i > 0:

@@ -98,14 +98,14 @@ def resume_ranking_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
     """
     recs = records(spark, tables_dir)
     adj = recs.select("page", "links")
-    everything = G.adjacency_with_targets(adj)
+    g = J.rank_graph(adj)
+    everything = g.store(G.adjacency_with_targets(adj), "lists", "page")
     out = fresh_folder(spark, "resumed-ranking")
 
     def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
         if i > 0:
             write_lines(snapshot_table(everything, current), f"{out}/{i}")
 
-    g = J.rank_graph(adj)
     try:
         ranks = R.pagerank(g, 0.15, 10, initial=recs.select("page", "rank"), on_step=snapshot)
         return ranks.select("page", "rank")

@@ -42,10 +42,12 @@ def checklist_records(lines: DataFrame) -> DataFrame:
     a short line).  Header lines (``line_no`` 0) are dropped.
     """
     split = F.split(F.col("line"), ",", -1)
+    # Counting commas is cheaper than splitting; filters on the field count
+    # are pushed below the projection and then need no split of their own.
+    n_fields = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit(""))) + 1
     return (lines.where(F.col("line_no") != 0)
-            .select("file_name", "line_no", split.alias("_all"))
-            .select("file_name", "line_no",
-                    F.size("_all").alias("n_fields"),
+            .select("file_name", "line_no", n_fields.cast("int").alias("n_fields"), split.alias("_all"))
+            .select("file_name", "line_no", "n_fields",
                     F.get("_all", EVENT_ID_FIELD).alias("event_id"),
                     F.get("_all", LABEL_FIELD).alias("raw_label"),
                     F.array(*[F.get("_all", p) for p in PROJECTED_FIELDS]).alias("fields")))
