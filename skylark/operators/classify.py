@@ -169,5 +169,16 @@ def predict_soft(model: RandomForestClassificationModel, rows: DataFrame) -> Dat
             .drop("features_vec", "_soft_prediction", "_probability", "_raw"))
 
 
+def feature_importances(model: RandomForestClassificationModel, spark) -> DataFrame:
+    """The forest's importance of each feature slot, with its source field.
+
+    The 30 numbers are model metadata, not data; they become a small table
+    for reporting.
+    """
+    weights = model.featureImportances.toArray().tolist()
+    rows = [(i, FEATURE_FIELDS[i], float(weights[i])) for i in range(N_FEATURES)]
+    return spark.createDataFrame(rows, "slot int, field int, importance double")
+
+
 def load_forest(path: str) -> RandomForestClassificationModel:
     return RandomForestClassificationModel.load(path)

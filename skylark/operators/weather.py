@@ -144,6 +144,26 @@ def station_years_missing_measure(readings: DataFrame) -> DataFrame:
                     (F.col("tmin_count") + F.col("tmax_count")).alias("n_readings")))
 
 
+def station_coverage_gaps(readings: DataFrame) -> DataFrame:
+    """Years without temperature readings inside each station's span.
+
+    One row per station and missing year between its first and last year
+    with readings.  A station's candidate years are generated from its own
+    span (at most the width of the feed's time range), then the years it
+    has are removed with an anti-join on (station, year), which is
+    co-partitioned with the per-station-year summary.
+    """
+    present = yearly_readings(readings).groupBy("station_id", "year").agg(
+        F.count(F.lit(1)).alias("n"))
+    spans = present.groupBy("station_id").agg(F.min("year").alias("first_year"),
+                                              F.max("year").alias("last_year"))
+    candidates = spans.select(
+        "station_id", "first_year", "last_year",
+        F.explode(F.sequence("first_year", "last_year")).alias("year"))
+    return (candidates.join(present.select("station_id", "year"), ["station_id", "year"], "left_anti")
+            .select("station_id", "year", "first_year", "last_year"))
+
+
 def approx_station_count_per_year(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct reporting stations per year.
 

@@ -89,6 +89,12 @@ def forest_holdout_predictions(spark: SparkSession, tables_dir: str) -> DataFram
     return J.holdout_predictions(work, spark)
 
 
+def feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of each of the 30 feature slots in the trained forest."""
+    work, _ = _trained(spark, tables_dir)
+    return C.feature_importances(C.load_forest(f"{work}/model"), spark)
+
+
 def predict_presence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and save, then load the model and score the unlabelled lines."""
     work, _ = _trained(spark, tables_dir)

@@ -160,6 +160,19 @@ GROUP BY station_id, year
 HAVING (count(tmin) = 0) <> (count(tmax) = 0)"""
 
 
+def station_coverage_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Years without readings inside each station's first-to-last span."""
+    return W.station_coverage_gaps(readings(spark, tables_dir))
+
+
+STATION_COVERAGE_GAPS_SQL = READINGS_CTE + """,
+present AS (SELECT DISTINCT station_id, year FROM readings WHERE year IS NOT NULL),
+spans AS (SELECT station_id, min(year) AS first_year, max(year) AS last_year FROM present GROUP BY station_id)
+SELECT s.station_id, g.year, s.first_year, s.last_year
+FROM spans s, LATERAL (SELECT unnest(range(s.first_year, s.last_year + 1)) AS year) g
+WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.station_id = s.station_id AND p.year = g.year)"""
+
+
 def approx_station_count_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct reporting stations per year."""
     return W.approx_station_count_per_year(readings(spark, tables_dir))

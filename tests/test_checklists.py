@@ -129,6 +129,10 @@ def test_forest_votes_and_reload(spark, data_root, scratch):
         assert r["prediction"] == (1.0 if votes * 2 > len(model.trees) else 0.0)
     assert sum(1 for r in scored if r["prediction"] != r["label"]) == figures["n_errors"]
 
+    importance = C.feature_importances(model, spark).collect()
+    assert [r["field"] for r in importance] == list(FEATURE_FIELDS)
+    assert sum(r["importance"] for r in importance) == pytest.approx(1.0)
+
     out = J.predict_presence_job(f"{scratch}/model", Q.scoring_lines(spark, tables), f"{scratch}/scored")
     again = J.predict_presence_job(f"{scratch}/model", Q.scoring_lines(spark, tables), f"{scratch}/scored2")
     assert rows_of(out) == rows_of(again)
