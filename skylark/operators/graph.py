@@ -89,10 +89,14 @@ def top_in_degree(vertices: DataFrame, edges: DataFrame, k: int = 100) -> DataFr
 
 
 def unresolved_link_targets(adjacency: DataFrame, edges: DataFrame) -> DataFrame:
-    """Link targets without a record of their own, with distinct linking pages."""
-    return (edges.join(adjacency.select(F.col("page").alias("dst")), "dst", "left_anti")
-            .groupBy(F.col("dst").alias("page"))
-            .agg(F.count_distinct("src").alias("n_sources")))
+    """Link targets without a record of their own, with distinct linking pages.
+
+    Sources are counted per target before the anti-join, so a hub target
+    reaches the join as one row however many pages link to it.
+    """
+    per_target = edges.groupBy(F.col("dst").alias("page")).agg(
+        F.count_distinct("src").alias("n_sources"))
+    return per_target.join(adjacency.select("page"), "page", "left_anti")
 
 
 def pages_without_inlinks(adjacency: DataFrame, edges: DataFrame) -> DataFrame:
