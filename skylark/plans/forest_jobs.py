@@ -32,7 +32,7 @@ def train_presence_forest_job(lines: DataFrame, work_dir: str, seed: int = 42) -
         f"{work_dir}/quarantine")
     examples = stage_split_examples(lines, f"{work_dir}/examples", seed)
     model = C.train_forest(examples.where(F.col("side") == "train"), seed=seed)
-    model.write().overwrite().save(f"{work_dir}/model")
+    model.write().save(f"{work_dir}/model")
     scored = C.predict_votes(model, examples.where(F.col("side") == "test"))
     test = scored.agg(F.count(F.lit(1)).alias("n_test"),
                       F.count_if(F.col("prediction") != F.col("label")).alias("n_errors"))

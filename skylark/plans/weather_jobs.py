@@ -94,7 +94,7 @@ def incremental_station_summaries(feed: DataFrame, table_root: str, staging_dir:
     readings = W.temperature_readings(typed_observations(feed), carry=["loaded_at"]).withColumn(
         "day", utc_day(F.col("loaded_at")))
     (W.summarize(readings, ["day", "station_id"])
-     .write.mode("overwrite").partitionBy("day").parquet(staging_dir))
+     .write.mode("errorifexists").partitionBy("day").parquet(staging_dir))
     staged = spark.read.parquet(staging_dir)
     days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
     table = VersionedTable(spark, table_root)

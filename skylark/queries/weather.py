@@ -250,11 +250,10 @@ STREAMING_YEARLY_MEANS_SQL = YEARLY_MEANS_SQL
 def streaming_observation_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Streamed feed split into clean readings and a quarantine; returns the quarantine."""
     from skylark.streaming.jobs import QUARANTINE_SCHEMA, validate_feed
-    from skylark.streaming.runner import read_batches
+    from skylark.streaming.runner import read_output
     work = fresh_folder(spark, "streaming-validation")
-    validate_feed(_feed_stream(spark, tables_dir), f"{work}/clean", f"{work}/quarantine",
-                  f"{work}/checkpoint")
-    return read_batches(spark, f"{work}/quarantine", QUARANTINE_SCHEMA)
+    validate_feed(_feed_stream(spark, tables_dir), f"{work}/outputs", f"{work}/checkpoint")
+    return read_output(spark, f"{work}/outputs", "quarantine", QUARANTINE_SCHEMA)
 
 
 STREAMING_OBSERVATION_VALIDATION_SQL = OBSERVATION_REJECTS_SQL

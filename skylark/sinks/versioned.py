@@ -1,67 +1,85 @@
-"""A table kept as numbered snapshots with a commit log, for incremental jobs.
-
-Layout under ``root``::
-
-    v=00000001/ ...   one full snapshot per committed batch (Parquet)
-    _log/             one row per commit: version, batch
-
-A batch commits by writing the next snapshot and then appending its log row.
-A stop between the two leaves an unlogged snapshot, which the next commit
-overwrites, so a batch is applied at most once and a restart resumes from
-the last logged version.  Everything is written with Spark's file writers,
-so ``root`` can be any shared file system Spark can write to.
+"""Replay-safe tables for incremental and streaming jobs.
+
+Both classes write every commit into a new, uniquely named folder and then
+append a row naming that folder to an append-only log (``_log``, Parquet).
+Readers follow the log only.  A stop between the two steps leaves a folder
+that no log row names; it is never read and never deleted, and the retried
+commit writes a new folder.  A batch named in the log is skipped when it is
+offered again, so every batch is applied exactly once.  Everything is
+written with Spark's file writers, so the root can be any shared file
+system Spark can write to.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-LOG_SCHEMA = "version long, batch string"
+
+class _Log:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.path = f"{root}/_log"
+        self.schema = schema
+
+    def read(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+
+    def append(self, rows: list[tuple]) -> None:
+        (self.spark.createDataFrame(rows, self.schema)
+         .coalesce(1).write.mode("append").parquet(self.path))
+
+
+def _unique(prefix: str) -> str:
+    return f"{prefix}-{uuid.uuid4().hex[:12]}"
 
 
 class VersionedTable:
+    """A table kept as a series of full snapshots, one per commit."""
+
+    LOG_SCHEMA = "version long, batch string, path string"
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-
-    def snapshot_path(self, version: int) -> str:
-        return f"{self.root}/v={version:08d}"
-
-    def log(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).parquet(f"{self.root}/_log")
-        except AnalysisException:
-            return self.spark.createDataFrame([], LOG_SCHEMA)
+        self.log = _Log(spark, self.root, self.LOG_SCHEMA)
 
     def applied_batches(self) -> set[str]:
         """The batches already committed (one small row per batch)."""
-        return {r["batch"] for r in self.log().select("batch").collect()}
+        return {r["batch"] for r in self.log.read().select("batch").collect()}
+
+    def latest(self) -> tuple[int, str | None]:
+        row = (self.log.read().orderBy(F.col("version").desc()).select("version", "path")
+               .limit(1).collect())
+        return (int(row[0]["version"]), row[0]["path"]) if row else (0, None)
 
     def latest_version(self) -> int:
-        row = self.log().agg(F.max("version").alias("v")).collect()[0]
-        return int(row["v"] or 0)
+        return self.latest()[0]
 
     def current(self) -> DataFrame | None:
-        version = self.latest_version()
-        return self.spark.read.parquet(self.snapshot_path(version)) if version else None
+        _, path = self.latest()
+        return self.spark.read.parquet(path) if path else None
 
-    def commit(self, table: DataFrame, batches, version: int | None = None) -> int:
+    def commit(self, table: DataFrame, batches, version: int | None = None) -> str:
         """Write ``table`` as the next snapshot and log ``batches`` as applied.
 
         ``batches`` is one batch name or a list of names committed together;
         their log rows land in one file, so they are applied together or not
-        at all.
+        at all.  Returns the snapshot's folder.
         """
         names = [batches] if isinstance(batches, str) else list(batches)
-        version = (self.latest_version() if version is None else version - 1) + 1
-        table.write.mode("overwrite").parquet(self.snapshot_path(version))
-        (self.spark.createDataFrame([(version, str(b)) for b in names], LOG_SCHEMA)
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/_log"))
-        return version
+        version = self.latest_version() + 1 if version is None else version
+        path = _unique(f"{self.root}/v={version:08d}")
+        table.write.mode("errorifexists").parquet(path)
+        self.log.append([(version, str(b), path) for b in names])
+        return path
 
 
 def apply_batches(table: VersionedTable, batches: list[str],
@@ -80,11 +98,45 @@ def apply_batches(table: VersionedTable, batches: list[str],
     """
     done = table.applied_batches()
     pending = [b for b in batches if b not in done]
-    version = table.latest_version()
-    current = table.current()
-    for start in range(0, len(pending), max(1, per_commit)):
-        group = pending[start:start + max(1, per_commit)]
-        merged = merge(current, batch_rows(group))
-        version = table.commit(merged, group, version=version + 1)
-        current = table.spark.read.parquet(table.snapshot_path(version))
+    version, path = table.latest()
+    current = table.spark.read.parquet(path) if path else None
+    step = max(1, per_commit)
+    for start in range(0, len(pending), step):
+        group = pending[start:start + step]
+        version += 1
+        path = table.commit(merge(current, batch_rows(group)), group, version=version)
+        current = table.spark.read.parquet(path)
     return current
+
+
+class BatchOutputs:
+    """Named outputs written once per batch id, for streaming sinks."""
+
+    LOG_SCHEMA = "batch string, output string, path string"
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.log = _Log(spark, self.root, self.LOG_SCHEMA)
+
+    def applied_batches(self) -> set[str]:
+        return {r["batch"] for r in self.log.read().select("batch").distinct().collect()}
+
+    def commit(self, batch, outputs: dict[str, DataFrame]) -> None:
+        """Write every output of ``batch`` (unless already committed) and log them."""
+        if str(batch) in self.applied_batches():
+            return
+        rows = []
+        for name, df in outputs.items():
+            path = _unique(f"{self.root}/{name}/batch={batch}")
+            df.write.mode("errorifexists").parquet(path)
+            rows.append((str(batch), name, path))
+        self.log.append(rows)
+
+    def read(self, name: str, schema: str) -> DataFrame:
+        """All committed rows of output ``name``."""
+        paths = [r["path"] for r in
+                 self.log.read().where(F.col("output") == name).select("path").collect()]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)

@@ -12,7 +12,7 @@ from skylark.plans.forest_jobs import scoring_rows
 from skylark.sinks.versioned import VersionedTable
 from skylark.functions.text import is_decimal, year_prefix
 from skylark.sources.observations import typed_observations
-from skylark.streaming.runner import run_until_caught_up, upsert_running_totals, write_split_batch
+from skylark.streaming.runner import run_until_caught_up, upsert_running_totals, write_batch_outputs
 
 QUARANTINE_SCHEMA = ("station_id string, obs_date string, element string, value string, "
                      "loaded_at timestamp, reason string")
@@ -43,13 +43,12 @@ def current_means(spark: SparkSession, table_root: str, keys: list[str]) -> Data
     return W.with_means(current).select(*keys, "tmin_avg", "tmax_avg")
 
 
-def validate_feed(feed_stream: DataFrame, clean_root: str, quarantine_root: str,
-                  checkpoint_dir: str) -> None:
-    """Route streamed temperature rows to a clean table or a quarantine."""
-    handler = write_split_batch(
-        {"clean": _clean_rows, "quarantine": W.observation_rejects},
-        {"clean": clean_root, "quarantine": quarantine_root})
-    run_until_caught_up(feed_stream, checkpoint_dir, handler)
+def validate_feed(feed_stream: DataFrame, outputs_root: str, checkpoint_dir: str) -> None:
+    """Route streamed temperature rows to a ``clean`` output or a ``quarantine``."""
+    def derive(batch: DataFrame) -> dict[str, DataFrame]:
+        return {"clean": _clean_rows(batch), "quarantine": W.observation_rejects(batch)}
+
+    run_until_caught_up(feed_stream, checkpoint_dir, write_batch_outputs(outputs_root, derive))
 
 
 def _clean_rows(batch: DataFrame) -> DataFrame:
@@ -60,37 +59,25 @@ def _clean_rows(batch: DataFrame) -> DataFrame:
             .select("station_id", "obs_date", "element", "value", "loaded_at"))
 
 
-def extract_links_stream(dump_stream: DataFrame, records_root: str, quarantine_root: str,
-                         checkpoint_dir: str) -> None:
-    """Parse streamed dump lines into page records and rejected lines."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Parse once per batch; both outputs read the persisted result.
-        parsed = L.classify_dump_lines(batch).persist()
-        try:
-            (parsed.where(F.col("reason").isNull()).select("dump_file", "page", "links")
-             .write.mode("overwrite").parquet(f"{records_root}/batch={batch_id}"))
-            (parsed.where(F.col("reason").isNotNull()).select("dump_file", "line", "reason")
-             .write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}"))
-        finally:
-            parsed.unpersist()
+def extract_links_stream(dump_stream: DataFrame, outputs_root: str, checkpoint_dir: str) -> None:
+    """Parse streamed dump lines into ``records`` and ``rejected`` outputs."""
+    def derive(batch: DataFrame) -> dict[str, DataFrame]:
+        parsed = L.classify_dump_lines(batch)
+        return {"records": parsed.where(F.col("reason").isNull()).select("dump_file", "page", "links"),
+                "rejected": parsed.where(F.col("reason").isNotNull()).select("dump_file", "line", "reason")}
 
-    run_until_caught_up(dump_stream, checkpoint_dir, handle)
+    run_until_caught_up(dump_stream, checkpoint_dir, write_batch_outputs(outputs_root, derive))
 
 
-def score_presence_stream(lines_stream: DataFrame, model_dir: str, predictions_root: str,
-                          quarantine_root: str, checkpoint_dir: str) -> None:
-    """Score streamed checklist lines with a saved forest."""
+def score_presence_stream(lines_stream: DataFrame, model_dir: str, outputs_root: str,
+                          checkpoint_dir: str) -> None:
+    """Score streamed checklist lines with a saved forest into
+    ``predictions`` and ``quarantine`` outputs."""
     model = C.load_forest(model_dir)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            usable, quarantine = scoring_rows(batch)
-            (C.predict_votes(model, usable).select("event_id", "prediction")
-             .write.mode("overwrite").parquet(f"{predictions_root}/batch={batch_id}"))
-            quarantine.write.mode("overwrite").parquet(f"{quarantine_root}/batch={batch_id}")
-        finally:
-            batch.unpersist()
-
-    run_until_caught_up(lines_stream, checkpoint_dir, handle)
+    def derive(batch: DataFrame) -> dict[str, DataFrame]:
+        usable, quarantine = scoring_rows(batch)
+        return {"predictions": C.predict_votes(model, usable).select("event_id", "prediction"),
+                "quarantine": quarantine}
 
+    run_until_caught_up(lines_stream, checkpoint_dir, write_batch_outputs(outputs_root, derive))

@@ -3,9 +3,9 @@
 Sources are folders where Parquet files land over time; a glob pattern
 selects the files of one feed.  Every job keeps its offsets (and, for
 aggregates, its state) in a checkpoint folder, so a restarted job resumes
-where it stopped.  Sinks are written from ``foreachBatch`` keyed by the
-micro-batch id: a batch that is replayed after a failure rewrites the same
-output (or is recognised as already committed), so no row is written twice.
+where it stopped.  Sinks are written from ``foreachBatch`` and logged by
+micro-batch id: a batch that is replayed after a failure is recognised as
+committed and skipped, so no row is written twice.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from skylark.sinks.versioned import VersionedTable
+from skylark.sinks.versioned import BatchOutputs, VersionedTable
 
 
 def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
@@ -68,28 +68,26 @@ def upsert_running_totals(table_root: str, keys: list[str]) -> Callable[[DataFra
     return handle
 
 
-def write_split_batch(outputs: dict[str, Callable[[DataFrame], DataFrame]],
-                      roots: dict[str, str]) -> Callable[[DataFrame, int], None]:
-    """A batch handler that writes several derived outputs of one batch.
+def write_batch_outputs(root: str, derive: Callable[[DataFrame], dict[str, DataFrame]]
+                        ) -> Callable[[DataFrame, int], None]:
+    """A batch handler that writes the outputs ``derive(batch)`` returns.
 
-    The batch is persisted so the source is read once, and every output is
-    written to ``<root>/batch=<id>`` with overwrite, which makes a replay
-    idempotent.
+    The batch is persisted so the source is read once.  Outputs are logged
+    by batch id (see :class:`skylark.sinks.versioned.BatchOutputs`), so a
+    replayed batch is skipped and no row is written twice.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
+        sink = BatchOutputs(batch.sparkSession, root)
+        if str(batch_id) in sink.applied_batches():
+            return
         batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            for name, derive in outputs.items():
-                derive(batch).write.mode("overwrite").parquet(f"{roots[name]}/batch={batch_id}")
+            sink.commit(batch_id, derive(batch))
         finally:
             batch.unpersist()
     return handle
 
 
-def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """All committed batch outputs under ``root`` (the batch column dropped)."""
-    from pyspark.errors import AnalysisException
-    try:
-        return spark.read.parquet(root).drop("batch")
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """All committed rows of one output of a stream."""
+    return BatchOutputs(spark, root).read(name, schema)

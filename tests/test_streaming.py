@@ -10,7 +10,7 @@ from skylark.plans import weather_jobs as WJ
 from skylark.queries import weather as Q
 from skylark.sources.observations import typed_observations
 from skylark.streaming import jobs as S
-from skylark.streaming.runner import file_stream, read_batches
+from skylark.streaming.runner import file_stream, read_output
 from skylark.tables import read_table
 from tests.helpers import rows_of
 
@@ -57,10 +57,11 @@ def test_validation_exactly_once(spark, tables, scratch):
     land_in_files(feed, f"{scratch}/landing", 4, "observations")
     for _ in range(2):  # the second run finds nothing new
         S.validate_feed(file_stream(spark, f"{scratch}/landing", "observations-*", feed.schema),
-                        f"{scratch}/clean", f"{scratch}/quarantine", f"{scratch}/ckpt")
-    quarantine = read_batches(spark, f"{scratch}/quarantine", S.QUARANTINE_SCHEMA)
+                        f"{scratch}/out", f"{scratch}/ckpt")
+    quarantine = read_output(spark, f"{scratch}/out", "quarantine", S.QUARANTINE_SCHEMA)
     assert rows_of(quarantine) == rows_of(W.observation_rejects(feed))
-    clean = spark.read.parquet(f"{scratch}/clean").drop("batch")
+    clean = read_output(spark, f"{scratch}/out", "clean",
+                        "station_id string, obs_date string, element string, value string, loaded_at timestamp")
     temps = feed.where(F.col("element").isin("TMIN", "TMAX"))
     assert clean.count() + quarantine.count() == temps.count()
 
@@ -70,9 +71,9 @@ def test_link_stream_matches_batch(spark, tables, scratch):
     for i, name in enumerate(sorted(r["dump_file"] for r in dump.select("dump_file").distinct().collect())):
         write_one_file(dump.where(F.col("dump_file") == name), f"{scratch}/landing/page_dump-{i:03d}.parquet")
     S.extract_links_stream(file_stream(spark, f"{scratch}/landing", "page_dump-*", dump.schema),
-                           f"{scratch}/records", f"{scratch}/rejected", f"{scratch}/ckpt")
-    records = read_batches(spark, f"{scratch}/records", "dump_file string, page string, links array<string>")
-    rejected = read_batches(spark, f"{scratch}/rejected", "dump_file string, line string, reason string")
+                           f"{scratch}/out", f"{scratch}/ckpt")
+    records = read_output(spark, f"{scratch}/out", "records", "dump_file string, page string, links array<string>")
+    rejected = read_output(spark, f"{scratch}/out", "rejected", "dump_file string, line string, reason string")
     assert rows_of(records) == rows_of(L.extract_links(dump))
     assert rows_of(rejected) == rows_of(L.rejected_dump_lines(dump))
 
