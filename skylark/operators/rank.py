@@ -14,7 +14,11 @@ count: edges by source, vertices and ranks by page.  Joining ranks to edges
 then reads both sides bucket by bucket and moves no edge data.  Contributions
 are summed per target with a map-side partial aggregate (hub targets do not
 skew the shuffle), which is the step's only exchange, and the new ranks join
-back to the bucketed vertices without another one.  The dangling mass of the
+back to the bucketed vertices without another one.  A source page with a very
+large out-degree would make its bucket a straggler, so such "hot" sources
+(out-degree above total links / (4 x buckets), hence at most 4 x buckets of
+them) keep their edges in a separate, evenly split table and are joined to
+a broadcast of their own ranks, whose size that bound limits.  The dangling mass of the
 ranks being written, and their change from the previous step, are observed
 as metrics of that same write (``DataFrame.observe``), so each step is a
 single job and the next step receives the dangling mass as one number.
@@ -46,11 +50,13 @@ class RankGraph:
     """A graph laid out for repeated rank steps."""
 
     vertices: DataFrame  # page, out_degree; bucketed by page
-    edges: DataFrame     # src, dst, share; bucketed by src
+    edges: DataFrame     # src, dst, share of ordinary sources; bucketed by src
     n: int
     buckets: int
     folder: str
     tables: list = field(default_factory=list)
+    hot_edges: DataFrame | None = None  # src, dst, share of hot sources; not bucketed
+    hot_degree: int | None = None       # out-degree above which a source is hot
 
     def store(self, df: DataFrame, name: str, key: str, repartition: bool = True) -> DataFrame:
         """Write ``df`` as a table bucketed by ``key`` and read it back.
@@ -85,11 +91,16 @@ def store_bucketed(df: DataFrame, folder: str, name: str, key: str, buckets: int
     return spark.table(table)
 
 
-def prepare_graph(vertices: DataFrame, edges: DataFrame, buckets: int | None = None) -> RankGraph:
+def prepare_graph(vertices: DataFrame, edges: DataFrame, buckets: int | None = None,
+                  hot_factor: int = 4, min_hot_degree: int = 100_000) -> RankGraph:
     """Lay out ``vertices(page, out_degree)`` and ``edges(src, dst, multiplicity)``.
 
-    ``buckets`` defaults to ``spark.sql.shuffle.partitions``.  Counts the
-    vertices once (a single number to the driver).
+    ``buckets`` defaults to ``spark.sql.shuffle.partitions``.  Sources whose
+    out-degree exceeds both ``min_hot_degree`` and total links /
+    (``hot_factor`` x buckets) are hot: at most ``hot_factor`` x buckets
+    sources can exceed the second bound, so their ranks can be broadcast.
+    Sends three numbers to the driver: the vertex count, the total and the
+    largest out-degree.
     """
     spark = vertices.sparkSession
     parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -97,12 +108,22 @@ def prepare_graph(vertices: DataFrame, edges: DataFrame, buckets: int | None = N
     tables: list = []
     v = store_bucketed(vertices.select("page", F.col("out_degree").cast("int").alias("out_degree")),
                        folder, "vertices", "page", parts, tables)
+    totals = v.agg(F.count(F.lit(1)).alias("n"), F.sum("out_degree").alias("links"),
+                   F.max("out_degree").alias("widest")).collect()[0]
+    n, links, widest = int(totals["n"]), int(totals["links"] or 0), int(totals["widest"] or 0)
+    hot_degree = max(min_hot_degree, links // (hot_factor * parts), 1)
     degree = v.select(F.col("page").alias("src"), F.col("out_degree").alias("src_degree"))
-    e = store_bucketed(
-        edges.join(degree, "src")
-        .select("src", "dst", (F.col("multiplicity") / F.col("src_degree")).alias("share")),
-        folder, "edges", "src", parts, tables)
-    return RankGraph(v, e, v.count(), parts, folder, tables)
+    shares = (edges.join(degree, "src")
+              .select("src", "dst", (F.col("multiplicity") / F.col("src_degree")).alias("share"),
+                      (F.col("src_degree") > hot_degree).alias("hot")))
+    if widest <= hot_degree:
+        cold = store_bucketed(shares.drop("hot"), folder, "edges", "src", parts, tables)
+        return RankGraph(v, cold, n, parts, folder, tables)
+    cold = store_bucketed(shares.where(~F.col("hot")).drop("hot"), folder, "edges", "src", parts, tables)
+    hot_path = f"{folder}/hot_edges"
+    shares.where(F.col("hot")).drop("hot").write.mode("errorifexists").parquet(hot_path)
+    hot = spark.read.parquet(hot_path)
+    return RankGraph(v, cold, n, parts, folder, tables, hot, hot_degree)
 
 
 def _observed_store(graph: RankGraph, ranks: DataFrame, name: str,
@@ -147,8 +168,17 @@ def rank_step(graph: RankGraph, ranks: DataFrame, d: float, alpha: float = 0.15)
     ``d`` is the dangling mass of ``ranks``.
     """
     n = float(graph.n)
-    inflow = (graph.edges.join(ranks.select(F.col("page").alias("src"), "rank"), "src")
-              .groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("inflow")))
+    source_ranks = ranks.select(F.col("page").alias("src"), "rank")
+    contributions = (graph.edges.join(source_ranks, "src")
+                     .select("dst", (F.col("rank") * F.col("share")).alias("c")))
+    if graph.hot_edges is not None:
+        # At most hot_factor x buckets rows: the broadcast has a proven bound.
+        hot_ranks = (ranks.where(F.col("out_degree") > graph.hot_degree)
+                     .select(F.col("page").alias("src"), "rank"))
+        contributions = contributions.unionByName(
+            graph.hot_edges.join(F.broadcast(hot_ranks), "src")
+            .select("dst", (F.col("rank") * F.col("share")).alias("c")))
+    inflow = contributions.groupBy("dst").agg(F.sum("c").alias("inflow"))
     current = ranks.select("page", "out_degree", F.col("rank").alias("previous"))
     return (current.join(inflow, current["page"] == inflow["dst"], "left")
             .select("page", "out_degree",

@@ -164,3 +164,13 @@ def test_rank_step_moves_no_edges(spark, tables):
     # per-target sum.
     assert plan.count("Exchange") == 1
     assert "Exchange hashpartitioning(dst" in plan
+
+
+def test_hot_sources_take_the_broadcast_path(spark):
+    recs = snapshot_records(lines_df(spark, FIXTURE))
+    adj = recs.select("page", "links")
+    graph = R.prepare_graph(G.graph_vertices(adj), G.weighted_edges(adj), min_hot_degree=1)
+    assert graph.hot_edges is not None and graph.hot_edges.count() > 0
+    ten = {r["page"]: r["rank"] for r in R.pagerank(graph, 0.15, 10).collect()}
+    for page, value in TEN_STEPS.items():
+        assert ten[page] == pytest.approx(value, abs=1e-11)
