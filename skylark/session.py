@@ -48,17 +48,23 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder; a cluster session without one is an error, because a folder on
     one machine would not survive the loss of that machine.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext
+        sc = None
+    current = sc.getCheckpointDir() if sc is not None else None
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured and not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(HDFS, S3 or a network file system) before running these jobs")
     if not configured:
+        master = sc.master if sc is not None else spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(HDFS, S3 or a network file system) before running these jobs")
         configured = tempfile.mkdtemp(prefix="skylark-checkpoints-")
+    if sc is None:
+        return configured.rstrip("/")
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
 
