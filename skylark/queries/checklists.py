@@ -130,3 +130,56 @@ def streaming_presence_scoring(spark: SparkSession, tables_dir: str) -> DataFram
     stream = file_stream(spark, tables_dir, "scoring_checklists*.parquet", schema)
     score_presence_stream(stream, f"{work}/model", f"{work}/stream/outputs", f"{work}/stream/checkpoint")
     return read_output(spark, f"{work}/stream/outputs", "predictions", "event_id string, prediction double")
+
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_FEATURE_FIELDS = (2, 3, 4, 5, 6, 7, 12, 13, 14, 16, 955, 956, 957, 958, 960, 962, 963, 966, 967,
+                   1090, 1091, 1092, 1093, 1094, 1095, 1096, 1097, 1098, 1099, 1100)
+
+
+def _valid(expr: str) -> str:
+    return f"({expr} IN ('?', 'X', 'x') OR coalesce(regexp_matches({expr}, {_DECIMAL}), false))"
+
+
+#: Data lines split by position (DuckDB lists count from 1), with reasons.
+CHECKLIST_LINES_CTE = f"""
+WITH split AS (
+  SELECT file_name, line_no, string_split(line, ',') AS f FROM checklists WHERE line_no <> 0
+),
+judged AS (
+  SELECT file_name, line_no, f, len(f) AS n_fields,
+         CASE WHEN len(f) < 1102 THEN 'short_row'
+              WHEN NOT {_valid('f[27]')} THEN 'bad_label'
+              WHEN NOT ({' AND '.join(_valid(f'f[{p + 1}]') for p in _FEATURE_FIELDS)}) THEN 'bad_feature'
+         END AS reason
+  FROM split
+),
+labelled AS (
+  SELECT file_name, line_no, f[1] AS event_id, f,
+         CASE WHEN upper(f[27]) = 'X' OR CAST(f[27] AS DOUBLE) > 0 THEN 1.0 ELSE 0.0 END AS label
+  FROM judged WHERE reason IS NULL AND f[27] <> '?'
+)"""
+
+CHECKLIST_REJECTS_SQL = CHECKLIST_LINES_CTE + """
+SELECT file_name, line_no, reason, n_fields FROM judged WHERE reason IS NOT NULL"""
+
+LABELED_ROWS_SQL = CHECKLIST_LINES_CTE + """
+SELECT file_name, line_no, event_id, label FROM labelled"""
+
+FEATURE_VECTORS_SQL = CHECKLIST_LINES_CTE + f"""
+SELECT file_name, line_no, event_id, label,
+       [{', '.join(f"CASE WHEN f[{p + 1}] IN ('?', 'X', 'x') THEN 0.0 ELSE CAST(f[{p + 1}] AS DOUBLE) END" for p in _FEATURE_FIELDS)}] AS features
+FROM labelled"""
+
+MAJORITY_BASELINE_ACCURACY_SQL = CHECKLIST_LINES_CTE + """
+SELECT count(*) AS n_rows, count(*) FILTER (WHERE label = 1.0) AS n_present,
+       CASE WHEN count(*) FILTER (WHERE label = 1.0) > count(*) FILTER (WHERE label = 0.0) THEN 1.0 ELSE 0.0 END
+         AS majority_label,
+       CASE WHEN count(*) > 0 THEN greatest(count(*) FILTER (WHERE label = 1.0),
+                                            count(*) FILTER (WHERE label = 0.0)) / count(*) END AS majority_share
+FROM labelled"""
+
+READ_CHECKLISTS_SQL = CHECKLIST_LINES_CTE + f"""
+SELECT file_name, line_no, f[1] AS event_id, f[27] AS raw_label,
+       [{', '.join(f'f[{p + 1}]' for p in _FEATURE_FIELDS + (1101,))}] AS fields
+FROM judged WHERE n_fields >= 1102"""

@@ -121,3 +121,66 @@ def link_ranks_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_rank_iteration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Total rank, dangling mass and L1 change for iterations 0 to 10."""
     return R.iteration_stats(graph(spark, tables_dir), 0.15, 10)
+
+
+_DECIMAL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+#: Distinct snapshot lines split at their first two '~', with validity and
+#: the number of valid lines sharing the name; DuckDB over ``rank_snapshot``.
+SNAPSHOT_LINES_CTE = f"""
+WITH counted AS (SELECT line, count(*) AS n_copies FROM rank_snapshot GROUP BY line),
+parts AS (
+  SELECT line, n_copies, strpos(line, '~') AS p1,
+         substr(line, 1, strpos(line, '~') - 1) AS name,
+         substr(line, strpos(line, '~') + 1) AS rest
+  FROM counted
+),
+fields AS (
+  SELECT line, n_copies, p1, name, strpos(rest, '~') AS p2,
+         substr(rest, 1, strpos(rest, '~') - 1) AS rank_text,
+         substr(rest, strpos(rest, '~') + 1) AS link_field
+  FROM parts
+),
+parsed AS (
+  SELECT line, n_copies, name, rank_text,
+         CASE WHEN substr(link_field, 2, length(link_field) - 2) = '' THEN []::VARCHAR[]
+              ELSE string_split(substr(link_field, 2, length(link_field) - 2), '~') END AS links,
+         p1 > 0 AND p2 > 0 AND name <> '' AND coalesce(regexp_matches(rank_text, {_DECIMAL}), false)
+           AND length(link_field) >= 2 AND starts_with(link_field, '[') AND ends_with(link_field, ']') AS shape_ok
+  FROM fields
+),
+checked AS (
+  SELECT line, n_copies, name, rank_text, links,
+         shape_ok AND NOT list_contains(links, '') AS valid
+  FROM parsed
+),
+classified AS (
+  SELECT *, CASE WHEN valid THEN count(*) FILTER (WHERE valid) OVER (PARTITION BY name) END AS n_valid
+  FROM checked
+)"""
+
+READ_RANK_SNAPSHOT_SQL = SNAPSHOT_LINES_CTE + """
+SELECT name AS page,
+       CASE WHEN CAST(rank_text AS DOUBLE) = -1 THEN NULL ELSE CAST(rank_text AS DOUBLE) END AS rank,
+       links
+FROM classified WHERE valid AND n_valid = 1"""
+
+SNAPSHOT_REJECTS_SQL = SNAPSHOT_LINES_CTE + """
+SELECT line, CASE WHEN NOT valid THEN 'malformed' ELSE 'conflicting' END AS reason, n_copies
+FROM classified WHERE NOT valid OR n_valid > 1"""
+
+LINK_RANK_STEP_SQL = READ_RANK_SNAPSHOT_SQL.replace("SELECT name AS page,", """,
+records AS (SELECT name AS page,""", 1) + """),
+edges AS (SELECT page AS src, unnest(links) AS dst FROM records),
+vertices AS (
+  SELECT page, max(out_degree) AS out_degree FROM (
+    SELECT page, len(links) AS out_degree FROM records
+    UNION ALL SELECT dst, 0 FROM edges) GROUP BY page
+),
+n AS (SELECT count(*) AS n, count(*) FILTER (WHERE out_degree = 0) AS dangling FROM vertices),
+inflow AS (
+  SELECT e.dst AS page, sum(1.0 / n.n / v.out_degree) AS inflow
+  FROM edges e JOIN vertices v ON v.page = e.src, n GROUP BY e.dst
+)
+SELECT v.page, 0.15 / n.n + 0.85 * (n.dangling / n.n / n.n + coalesce(i.inflow, 0)) AS rank
+FROM vertices v CROSS JOIN n LEFT JOIN inflow i ON i.page = v.page"""
