@@ -184,3 +184,47 @@ inflow AS (
 )
 SELECT v.page, 0.15 / n.n + 0.85 * (n.dangling / n.n / n.n + coalesce(i.inflow, 0)) AS rank
 FROM vertices v CROSS JOIN n LEFT JOIN inflow i ON i.page = v.page"""
+
+
+def _ranking_sql(steps: int, start: str) -> str:
+    """DuckDB statement for ``steps`` synchronous updates from ``start``
+    (a SELECT of ``page, rank`` over ``vertices`` and ``records``), one CTE
+    per step."""
+    sql = READ_RANK_SNAPSHOT_SQL.replace("SELECT name AS page,", """,
+records AS (SELECT name AS page,""", 1) + f"""),
+edges AS (SELECT page AS src, unnest(links) AS dst FROM records),
+vertices AS (
+  SELECT page, max(out_degree) AS out_degree FROM (
+    SELECT page, len(links) AS out_degree FROM records
+    UNION ALL SELECT dst, 0 FROM edges) GROUP BY page
+),
+n AS (SELECT count(*) AS n FROM vertices),
+r0 AS MATERIALIZED ({start})"""
+    for i in range(1, steps + 1):
+        sql += f""",
+r{i} AS MATERIALIZED (
+  SELECT v.page, 0.15 / n.n + 0.85 * (d.d / n.n + coalesce(i.inflow, 0)) AS rank
+  FROM vertices v CROSS JOIN n
+  CROSS JOIN (SELECT coalesce(sum(r.rank), 0) AS d FROM r{i - 1} r JOIN vertices v ON v.page = r.page
+              WHERE v.out_degree = 0) d
+  LEFT JOIN (SELECT e.dst AS page, sum(r.rank / v.out_degree) AS inflow
+             FROM edges e JOIN vertices v ON v.page = e.src JOIN r{i - 1} r ON r.page = e.src
+             GROUP BY e.dst) i ON i.page = v.page
+)"""
+    return sql
+
+
+#: Ten steps from uniform ranks.
+LINK_RANKS_SQL = _ranking_sql(10, "SELECT page, 1.0 / (SELECT n FROM n) AS rank FROM vertices") + """
+SELECT page, rank FROM r10"""
+
+#: Ten steps from the snapshot's own ranks (1/N where missing).
+RESUME_RANKING_FROM_SNAPSHOT_SQL = _ranking_sql(
+    10, "SELECT v.page, coalesce(rc.rank, 1.0 / (SELECT n FROM n)) AS rank "
+        "FROM vertices v LEFT JOIN records rc ON rc.page = v.page") + """
+SELECT page, rank FROM r10"""
+
+TOP_PAGES_SQL = LINK_RANKS_SQL.replace("""
+SELECT page, rank FROM r10""", """
+SELECT CAST(row_number() OVER (ORDER BY rank DESC, page DESC) AS INTEGER) AS position, page, rank
+FROM r10 ORDER BY rank DESC, page DESC LIMIT 100""")
