@@ -146,7 +146,7 @@ CHECKLIST_LINES_CTE = f"""
 WITH split AS (
   SELECT file_name, line_no, string_split(line, ',') AS f FROM checklists WHERE line_no <> 0
 ),
-judged AS (
+checked_lines AS (
   SELECT file_name, line_no, f, len(f) AS n_fields,
          CASE WHEN len(f) < 1102 THEN 'short_row'
               WHEN NOT {_valid('f[27]')} THEN 'bad_label'
@@ -157,11 +157,11 @@ judged AS (
 labelled AS (
   SELECT file_name, line_no, f[1] AS event_id, f,
          CASE WHEN upper(f[27]) = 'X' OR CAST(f[27] AS DOUBLE) > 0 THEN 1.0 ELSE 0.0 END AS label
-  FROM judged WHERE reason IS NULL AND f[27] <> '?'
+  FROM checked_lines WHERE reason IS NULL AND f[27] <> '?'
 )"""
 
 CHECKLIST_REJECTS_SQL = CHECKLIST_LINES_CTE + """
-SELECT file_name, line_no, reason, n_fields FROM judged WHERE reason IS NOT NULL"""
+SELECT file_name, line_no, reason, n_fields FROM checked_lines WHERE reason IS NOT NULL"""
 
 LABELED_ROWS_SQL = CHECKLIST_LINES_CTE + """
 SELECT file_name, line_no, event_id, label FROM labelled"""
@@ -182,4 +182,4 @@ FROM labelled"""
 READ_CHECKLISTS_SQL = CHECKLIST_LINES_CTE + f"""
 SELECT file_name, line_no, f[1] AS event_id, f[27] AS raw_label,
        [{', '.join(f'f[{p + 1}]' for p in _FEATURE_FIELDS + (1101,))}] AS fields
-FROM judged WHERE n_fields >= 1102"""
+FROM checked_lines WHERE n_fields >= 1102"""
