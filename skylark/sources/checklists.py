@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 #: Field positions of the event id and of the label species' count.
 EVENT_ID_FIELD = 0
@@ -29,6 +30,31 @@ PROJECTED_FIELDS = FEATURE_FIELDS + (1101,)
 MIN_FIELDS = 1102
 
 
+def read_checklist_files(spark: SparkSession, path: str) -> DataFrame:
+    """Scan raw checklist CSV files into ``file_name, line_no, line``.
+
+    Line numbers count from 0 within each file, so line 0 is the file's
+    header.  They are exact without gathering a file in one task: rows are
+    counted per file split, the counts are summed up per file in split
+    order, and each row adds its position inside its split (row ids are
+    consecutive within a split).
+    """
+    raw = (spark.read.text(path)
+           .select(F.col("_metadata.file_path").alias("file_name"),
+                   F.col("_metadata.file_block_start").alias("block"),
+                   F.monotonically_increasing_id().alias("row_id"),
+                   F.col("value").alias("line")))
+    blocks = raw.groupBy("file_name", "block").agg(F.count(F.lit(1)).alias("n"),
+                                                  F.min("row_id").alias("first_id"))
+    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = blocks.select("file_name", "block", "first_id",
+                            F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    return (raw.join(offsets, ["file_name", "block"])
+            .select("file_name", (F.col("offset") + F.col("row_id") - F.col("first_id")).alias("line_no"),
+                    "line"))
+
+
 def read_checklist_table(spark: SparkSession, path: str) -> DataFrame:
     """Read a ``file_name, line_no, line`` table (line 0 of a file is its header)."""
     return spark.read.parquet(path).select("file_name", "line_no", "line")

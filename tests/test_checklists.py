@@ -45,6 +45,24 @@ def lines(spark):
     return spark.createDataFrame(LINES, "file_name string, line_no long, line string")
 
 
+def test_raw_files_keep_line_numbers(spark, tables, scratch):
+    from skylark.sources.checklists import read_checklist_files
+    table = Q.labelled_lines(spark, tables)
+    expected = []
+    for name in sorted(r["file_name"] for r in table.select("file_name").distinct().collect()):
+        rows = sorted((r["line_no"], r["line"]) for r in table.where(F.col("file_name") == name).collect())
+        with open(f"{scratch}/{name}", "w") as fh:
+            fh.write("\n".join(line for _, line in rows) + "\n")
+        expected += [(name, n, line) for n, line in rows]
+    # Small splits force every file across several tasks.
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        got = read_checklist_files(spark, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r["file_name"].rsplit("/", 1)[-1], r["line_no"], r["line"]) for r in got) == sorted(expected)
+
+
 def test_positions():
     assert len(FEATURE_FIELDS) == 30
     assert FEATURE_FIELDS[:10] == (2, 3, 4, 5, 6, 7, 12, 13, 14, 16)
