@@ -164,6 +164,28 @@ def station_coverage_gaps(readings: DataFrame) -> DataFrame:
             .select("station_id", "year", "first_year", "last_year"))
 
 
+def station_trend(readings: DataFrame) -> DataFrame:
+    """Least-squares slope of yearly mean TMAX against the year, per station.
+
+    Uses the station's yearly means (one point per year with TMAX readings)
+    and the algebraic sums n, sum x, sum y, sum xy and sum x^2, so both
+    steps aggregate partially.  The slope is NULL for a station with fewer
+    than two such years.
+    """
+    yearly = (yearly_readings(readings).where(F.col("tmax").isNotNull())
+              .groupBy("station_id", "year").agg(F.avg("tmax").alias("y")))
+    x = F.col("year").cast("double")
+    sums = yearly.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("n_years"), F.sum(x).alias("sx"), F.sum("y").alias("sy"),
+        F.sum(x * F.col("y")).alias("sxy"), F.sum(x * x).alias("sxx"),
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"))
+    denominator = F.col("n_years") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when((F.col("n_years") >= 2) & (denominator != 0),
+                   (F.col("n_years") * F.col("sxy") - F.col("sx") * F.col("sy")) / denominator)
+    return sums.select("station_id", "n_years", "first_year", "last_year",
+                       slope.alias("tmax_slope_per_year"))
+
+
 def approx_station_count_per_year(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ estimate of distinct reporting stations per year.
 
@@ -174,7 +196,7 @@ def approx_station_count_per_year(readings: DataFrame, rsd: float = 0.01) -> Dat
             .agg(F.approx_count_distinct("station_id", rsd).cast("double").alias("approx_stations")))
 
 
-def approx_tmax_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFrame:
+def approx_tmax_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate quartiles of each station's TMAX readings.
 
     ``percentile_approx`` keeps a mergeable quantile summary per station,

@@ -173,6 +173,21 @@ FROM spans s, LATERAL (SELECT unnest(range(s.first_year, s.last_year + 1)) AS ye
 WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.station_id = s.station_id AND p.year = g.year)"""
 
 
+def station_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per-station slope of yearly mean TMAX over the years."""
+    return W.station_trend(readings(spark, tables_dir))
+
+
+STATION_TREND_SQL = READINGS_CTE + """,
+yearly AS (
+  SELECT station_id, year, avg(tmax) AS y FROM readings
+  WHERE year IS NOT NULL AND tmax IS NOT NULL GROUP BY station_id, year
+)
+SELECT station_id, count(*) AS n_years, min(year) AS first_year, max(year) AS last_year,
+       CASE WHEN count(*) >= 2 THEN regr_slope(y, year) END AS tmax_slope_per_year
+FROM yearly GROUP BY station_id"""
+
+
 def approx_station_count_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct reporting stations per year."""
     return W.approx_station_count_per_year(readings(spark, tables_dir))

@@ -92,7 +92,7 @@ def test_series_explodes_to_yearly_means(spark, tables):
     "read_observations", "observation_rejects", "temperature_readings", "station_means",
     "station_summaries", "station_year_summaries", "merged_station_means", "yearly_means",
     "station_series", "all_station_yearly_means", "station_years_missing_measure",
-    "station_coverage_gaps",
+    "station_coverage_gaps", "station_trend",
 ])
 def test_queries_match_sql(spark, tables, duck, name):
     got = getattr(Q, name)(spark, tables)
