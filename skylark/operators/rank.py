@@ -274,6 +274,53 @@ def iteration_stats(graph: RankGraph, alpha: float = 0.15, iterations: int = 10)
     return out
 
 
+def pagerank_for_alphas(graph: RankGraph, alphas: list[float], iterations: int = 10) -> DataFrame:
+    """Ranks under several teleport probabilities at once: ``page, alpha, rank``.
+
+    The rank table carries one column per probability, so every step is
+    still one bucketed join and one exchange for all of them.  Each
+    column's dangling mass is observed during the step's write.
+    """
+    spark = graph.vertices.sparkSession
+    if graph.n == 0:
+        return spark.createDataFrame([], "page string, alpha double, rank double")
+    n = float(graph.n)
+    cols = [f"r{j}" for j in range(len(alphas))]
+
+    def store(df: DataFrame, name: str, repartition: bool) -> tuple[DataFrame, list[float]]:
+        observation = Observation(f"alphas-{name}")
+        observed = df.observe(observation, *[
+            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col(c))), F.lit(0.0)).alias(c)
+            for c in cols])
+        stored = graph.store(observed, name, "page", repartition=repartition)
+        got = observation.get
+        return stored, [float(got[c]) for c in cols]
+
+    ranks, dangling = store(graph.vertices.select(
+        "page", "out_degree", *[F.lit(1.0 / n).alias(c) for c in cols]), "alpha_ranks_0", True)
+    for i in range(1, iterations + 1):
+        source = ranks.select(F.col("page").alias("src"), *cols)
+        parts = [graph.edges.join(source, "src")]
+        if graph.hot_edges is not None:
+            hot = source.join(graph.vertices.where(F.col("out_degree") > graph.hot_degree)
+                              .select(F.col("page").alias("src")), "src", "left_semi")
+            parts.append(graph.hot_edges.join(F.broadcast(hot), "src"))
+        contributions = parts[0].select("dst", *[(F.col(c) * F.col("share")).alias(c) for c in cols])
+        for extra in parts[1:]:
+            contributions = contributions.unionByName(
+                extra.select("dst", *[(F.col(c) * F.col("share")).alias(c) for c in cols]))
+        inflow = contributions.groupBy("dst").agg(*[F.sum(c).alias(f"in_{c}") for c in cols])
+        current = ranks.select("page", "out_degree")
+        stepped = current.join(inflow, current["page"] == inflow["dst"], "left").select(
+            "page", "out_degree",
+            *[(F.lit(a / n) + F.lit(1.0 - a) * (F.lit(d / n) + F.coalesce(F.col(f"in_{c}"), F.lit(0.0))))
+              .alias(c) for a, d, c in zip(alphas, dangling, cols)])
+        ranks, dangling = store(stepped, f"alpha_ranks_{i}", False)
+    per_alpha = F.explode(F.array(*[
+        F.struct(F.lit(float(a)).alias("alpha"), F.col(c).alias("rank")) for a, c in zip(alphas, cols)]))
+    return ranks.select("page", per_alpha.alias("x")).select("page", "x.alpha", "x.rank")
+
+
 def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` best vertices, rank descending then page descending, with
     ``position`` from 1.  Uses a bounded top-k, never a global sort."""

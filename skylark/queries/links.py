@@ -122,6 +122,17 @@ def dump_page_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks.select("page", "out_degree", "rank")
 
 
+#: Teleport probabilities compared by the sensitivity report.
+SENSITIVITY_ALPHAS = (0.10, 0.15, 0.20, 0.30)
+
+
+def link_rank_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every vertex after ten steps under several teleport
+    probabilities, to show how stable the ranking is."""
+    graph = J.rank_graph(adjacency(spark, tables_dir))
+    return R.pagerank_for_alphas(graph, list(SENSITIVITY_ALPHAS), 10)
+
+
 def build_graph_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: dump to the unranked snapshot text."""
     return J.build_graph_snapshot_job(dump(spark, tables_dir), fresh_folder(spark, "graph-snapshot-job"))

@@ -174,3 +174,16 @@ def test_hot_sources_take_the_broadcast_path(spark):
     ten = {r["page"]: r["rank"] for r in R.pagerank(graph, 0.15, 10).collect()}
     for page, value in TEN_STEPS.items():
         assert ten[page] == pytest.approx(value, abs=1e-11)
+
+
+def test_several_alphas_in_one_loop(spark):
+    recs = snapshot_records(lines_df(spark, FIXTURE))
+    adj = recs.select("page", "links")
+    graph = J.rank_graph(adj)
+    both = R.pagerank_for_alphas(graph, [0.15, 0.5], 10).collect()
+    at_15 = {r["page"]: r["rank"] for r in both if r["alpha"] == 0.15}
+    at_50 = {r["page"]: r["rank"] for r in both if r["alpha"] == 0.5}
+    for page, value in TEN_STEPS.items():
+        assert at_15[page] == pytest.approx(value, abs=1e-11)
+    single = {r["page"]: r["rank"] for r in R.pagerank(graph, 0.5, 10).collect()}
+    assert at_50 == pytest.approx(single, abs=1e-14)
