@@ -30,10 +30,15 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "skylark",
+def build_session(master: str | None = "local[*]", app_name: str = "skylark",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """Create (or get) a session with :data:`RECOMMENDED_CONF` applied."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or get) a session with :data:`RECOMMENDED_CONF` applied.
+
+    ``master=None`` leaves the master to ``spark-submit``.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
