@@ -5,7 +5,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skylark.operators import classify as C
 from skylark.plans import forest_jobs as J

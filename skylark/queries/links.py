@@ -6,7 +6,6 @@ Each function takes ``(spark, tables_dir)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skylark.operators import graph as G
 from skylark.operators import links as L

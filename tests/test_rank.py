@@ -7,7 +7,6 @@ from skylark.operators import rank as R
 from skylark.plans import link_jobs as J
 from skylark.queries import snapshot as Q
 from skylark.sources.snapshot import snapshot_records, snapshot_rejects
-from skylark.tables import read_table
 
 # A made-up six-vertex graph: D is dangling, E has no in-links, F is isolated.
 FIXTURE = ["A~-1.0~[B~C]", "B~-1.0~[C]", "C~-1.0~[A~D]", "D~-1.0~[]", "E~-1.0~[C]", "F~-1.0~[]"]
