@@ -234,8 +234,10 @@ def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float =
     ``tolerance`` relative to itself.
 
     The change is observed while each step is written, so checking it costs
-    no extra job.  With a contraction factor of at most ``1 - alpha`` per
-    step, the remaining error is below ``tolerance * (1 - alpha) / alpha``.
+    no extra job.  A step shrinks the L1 distance to the fixed point by at
+    least a factor ``1 - alpha``, so that distance is at most
+    ``(1 - alpha) / alpha`` times the last step's L1 change (also observed,
+    as ``l1_change``); every fixed-point rank is at least ``alpha / N``.
     """
     def settled(metrics: dict) -> bool:
         change = metrics.get("max_relative_change")
