@@ -26,12 +26,14 @@ def write_ordered_csv(df: DataFrame, path: str, order_by: Sequence[str],
                       single_file: bool = True) -> None:
     """Write CSV with a header, rows in ``order_by`` order.
 
-    ``single_file=True`` writes one file through one task, which sorts with
-    spilling to disk.  ``single_file=False`` range-partitions and sorts in
-    parallel; the part files, taken in name order, hold the rows in order.
+    The rows are range-partitioned by the order (a parallel shuffle, so the
+    work that produces them stays spread over the cluster).
+    ``single_file=True`` then reads those partitions in order through one
+    task, which sorts each and writes one file.  ``single_file=False``
+    writes the sorted partitions in parallel; the part files, taken in name
+    order, hold the rows in order.
     """
+    out = df.orderBy(*order_by)
     if single_file:
-        out = df.coalesce(1).sortWithinPartitions(*order_by)
-    else:
-        out = df.orderBy(*order_by)
+        out = out.coalesce(1)
     out.write.mode("errorifexists").option("header", "true").csv(path)
