@@ -9,6 +9,7 @@ from skylark.functions.text import jvm_double_text
 from skylark.operators import graph as G
 from skylark.operators import links as L
 from skylark.operators import rank as R
+from skylark.sinks.background import BackgroundWrites
 from skylark.sinks.text import write_lines, write_single_text_file
 from skylark.sinks.versioned import VersionedTable, apply_batches
 
@@ -81,14 +82,17 @@ def rank_pages_job(dump: DataFrame, out_dir: str, policy: str = "pick_one", iter
     if snapshots:
         write_lines(snapshot_lines(everything, None), f"{out_dir}/graph/0")
 
-    def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
-        if snapshots and i > 0:
-            write_lines(snapshot_lines(everything, current), f"{out_dir}/graph/{i}")
-
     try:
-        ranks = R.pagerank(graph, alpha, iterations, on_step=snapshot)
-        top = report_lines(R.top_ranked(ranks, k), report_style)
-        write_single_text_file(top, f"{out_dir}/top", ["position"])
+        # Snapshot i is written while step i + 1 computes.
+        with BackgroundWrites() as writes:
+            def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
+                if snapshots and i > 0:
+                    lines = snapshot_lines(everything, current)
+                    writes.submit(lambda: write_lines(lines, f"{out_dir}/graph/{i}"))
+
+            ranks = R.pagerank(graph, alpha, iterations, on_step=snapshot)
+            top = report_lines(R.top_ranked(ranks, k), report_style)
+            write_single_text_file(top, f"{out_dir}/top", ["position"])
         return top.select("position", "page", "rank")
     finally:
         graph.release()

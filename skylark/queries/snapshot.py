@@ -14,6 +14,7 @@ from skylark.operators import graph as G
 from skylark.operators import rank as R
 from skylark.plans import link_jobs as J
 from skylark.session import fresh_folder
+from skylark.sinks.background import BackgroundWrites
 from skylark.sinks.text import write_lines, write_single_text_file
 from skylark.sources.snapshot import snapshot_records
 from skylark.sources.snapshot import snapshot_rejects as rejects_of
@@ -102,12 +103,15 @@ def resume_ranking_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
     everything = g.store(G.adjacency_with_targets(adj), "lists", "page")
     out = fresh_folder(spark, "resumed-ranking")
 
-    def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
-        if i > 0:
-            write_lines(snapshot_table(everything, current), f"{out}/{i}")
-
     try:
-        ranks = R.pagerank(g, 0.15, 10, initial=recs.select("page", "rank"), on_step=snapshot)
+        # Snapshot i is written while step i + 1 computes.
+        with BackgroundWrites() as writes:
+            def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
+                if i > 0:
+                    table = snapshot_table(everything, current)
+                    writes.submit(lambda: write_lines(table, f"{out}/{i}"))
+
+            ranks = R.pagerank(g, 0.15, 10, initial=recs.select("page", "rank"), on_step=snapshot)
         return ranks.select("page", "rank")
     finally:
         g.release()

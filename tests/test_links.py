@@ -1,3 +1,4 @@
+import glob
 import xml.dom.minidom
 
 import pytest
@@ -162,3 +163,21 @@ def test_incremental_merge_equals_pick_one(spark, tables, scratch):
     pick = L.merge_pages_pick_one(J.accepted(parsed)).select("page", "links")
     assert rows_of(first.select("page", "links")) == rows_of(pick)
     assert rows_of(again) == rows_of(first)
+
+
+def test_rank_pages_job_outputs(dump, scratch):
+    from skylark.plans import link_jobs as J
+    from skylark.sources.snapshot import read_snapshot_files, snapshot_records
+    spark = dump.sparkSession
+    top = {r["page"]: (r["position"], r["rank"]) for r in J.rank_pages_job(dump, f"{scratch}/job").collect()}
+    unranked = snapshot_records(read_snapshot_files(spark, f"{scratch}/job/graph/0")).collect()
+    assert len(unranked) == 7 and all(r["rank"] is None for r in unranked)
+    for i in range(1, 11):
+        snap = snapshot_records(read_snapshot_files(spark, f"{scratch}/job/graph/{i}")).collect()
+        assert len(snap) == 7
+        assert sum(r["rank"] for r in snap) == pytest.approx(1.0, abs=1e-12)
+    final = {r["page"]: r["rank"] for r in snap}
+    assert {p: rank for p, (_, rank) in top.items()} == pytest.approx(final, abs=1e-15)
+    report = [line for line in open(glob.glob(f"{scratch}/job/top/part-*")[0]).read().splitlines()]
+    assert [line.split("    ")[0] for line in report] == sorted(top, key=lambda p: top[p][0])
+    assert spark.read.parquet(f"{scratch}/job/rejected").count() == 5
