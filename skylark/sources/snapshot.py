@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from skylark.functions.text import is_decimal
 
@@ -45,6 +44,9 @@ def classify_snapshot_lines(lines: DataFrame) -> DataFrame:
     Columns: ``line, n_copies, page, rank, links, status``.  ``status`` is
     ``ok``, ``malformed`` or ``conflicting`` (its name has another, different
     valid line).  Repeated lines are merged by a partial aggregate first.
+    Valid lines per name are counted with a partial aggregate and joined
+    back, which adaptive execution can split if one name is very frequent;
+    malformed lines skip that join.
     """
     counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n_copies"))
     p = parse_snapshot_line(F.col("line"))
@@ -54,20 +56,29 @@ def classify_snapshot_lines(lines: DataFrame) -> DataFrame:
         F.when(p["valid"], p["rank"]).alias("rank"),
         F.when(p["valid"], p["links"]).alias("links"),
         p["valid"].alias("valid"))
-    # Malformed lines have no name; keying them by their own text keeps them
-    # from gathering in one window partition.
-    per_name = Window.partitionBy("page", F.when(F.col("page").isNull(), F.col("line")))
-    lines_per_name = F.when(F.col("valid"), F.count(F.lit(1)).over(per_name))
-    return parsed.select(
+    valid = parsed.where(F.col("valid"))
+    per_name = valid.groupBy("page").agg(F.count(F.lit(1)).alias("n_lines"))
+    named = valid.join(per_name, "page").select(
         "line", "n_copies", "page", "rank", "links",
-        F.when(~F.col("valid"), F.lit("malformed"))
-         .when(lines_per_name > 1, F.lit("conflicting"))
-         .otherwise(F.lit("ok")).alias("status"))
+        F.when(F.col("n_lines") > 1, F.lit("conflicting")).otherwise(F.lit("ok")).alias("status"))
+    malformed = parsed.where(~F.col("valid")).select(
+        "line", "n_copies", "page", "rank", "links", F.lit("malformed").alias("status"))
+    return named.unionByName(malformed)
 
 
 def snapshot_records(lines: DataFrame) -> DataFrame:
-    """One typed vertex per usable name: ``page, rank, links``."""
-    return (classify_snapshot_lines(lines).where(F.col("status") == "ok")
+    """One typed vertex per usable name: ``page, rank, links``.
+
+    Distinct valid lines are grouped by name with partial aggregates; a
+    name is usable when exactly one distinct valid line carries it.
+    """
+    p = parse_snapshot_line(F.col("line"))
+    distinct_valid = (lines.select("line").where(p["valid"]).distinct()
+                      .select(p["page"].alias("page"), p["rank"].alias("rank"), p["links"].alias("links")))
+    return (distinct_valid.groupBy("page")
+            .agg(F.count(F.lit(1)).alias("n_lines"), F.any_value("rank").alias("rank"),
+                 F.any_value("links").alias("links"))
+            .where(F.col("n_lines") == 1)
             .select("page", "rank", "links"))
 
 
