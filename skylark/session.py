@@ -27,6 +27,11 @@ RECOMMENDED_CONF = {
     # of the Python worker that parses them.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.ui.enabled": "false",
+    # Streaming aggregates keep one row per station (or station-year) with
+    # no watermark; RocksDB keeps that state on local disk instead of the
+    # executor heap, and checkpoints only the changes.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
