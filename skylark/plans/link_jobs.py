@@ -16,14 +16,18 @@ from skylark.sinks.versioned import VersionedTable, apply_batches
 MERGE_POLICIES = {"pick_one": L.merge_pages_pick_one, "concat": L.merge_pages_concat}
 
 
-def stage_classified_dump(dump: DataFrame, path: str) -> DataFrame:
+def stage_classified_dump(dump: DataFrame, path: str, by_file: bool = False) -> DataFrame:
     """Parse every dump line once and store the result.
 
     The stored table feeds both the page records and the rejected lines, so
     the XML parser runs once per line, and it cuts the lineage before the
-    graph is built.
+    graph is built.  ``by_file=True`` partitions it by ``dump_file``, so a
+    job that works file by file reads only that file's rows.
     """
-    L.classify_dump_lines(dump).write.mode("errorifexists").parquet(path)
+    writer = L.classify_dump_lines(dump).write.mode("errorifexists")
+    if by_file:
+        writer = writer.partitionBy("dump_file")
+    writer.parquet(path)
     return dump.sparkSession.read.parquet(path)
 
 

@@ -151,7 +151,7 @@ def rank_pages_concat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def incremental_adjacency_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays the dump file by file into a stored adjacency table."""
     work = fresh_folder(spark, "incremental-adjacency")
-    parsed = J.stage_classified_dump(dump(spark, tables_dir), f"{work}/parsed")
+    parsed = J.stage_classified_dump(dump(spark, tables_dir), f"{work}/parsed", by_file=True)
     return J.incremental_adjacency_merge(parsed, f"{work}/table", files_per_commit=4)
 
 
