@@ -66,17 +66,22 @@ def checklist_records(lines: DataFrame) -> DataFrame:
     Columns: ``file_name, line_no, n_fields, event_id, raw_label, fields``
     where ``fields`` holds the 31 projected raw texts (NULL past the end of
     a short line).  Header lines (``line_no`` 0) are dropped.
+
+    The split is bound once as a lambda variable, so each evaluation of the
+    record splits the line once, however many positions it reads.
     """
-    split = F.split(F.col("line"), ",", -1)
+    def pick(parts):
+        return F.struct(F.get(parts, EVENT_ID_FIELD).alias("event_id"),
+                        F.get(parts, LABEL_FIELD).alias("raw_label"),
+                        F.array(*[F.get(parts, p) for p in PROJECTED_FIELDS]).alias("fields"))
+
+    record = F.transform(F.array(F.split(F.col("line"), ",", -1)), pick)[0]
     # Counting commas is cheaper than splitting; filters on the field count
     # are pushed below the projection and then need no split of their own.
     n_fields = F.length("line") - F.length(F.replace(F.col("line"), F.lit(","), F.lit(""))) + 1
     return (lines.where(F.col("line_no") != 0)
-            .select("file_name", "line_no", n_fields.cast("int").alias("n_fields"), split.alias("_all"))
-            .select("file_name", "line_no", "n_fields",
-                    F.get("_all", EVENT_ID_FIELD).alias("event_id"),
-                    F.get("_all", LABEL_FIELD).alias("raw_label"),
-                    F.array(*[F.get("_all", p) for p in PROJECTED_FIELDS]).alias("fields")))
+            .select("file_name", "line_no", n_fields.cast("int").alias("n_fields"), record.alias("_rec"))
+            .select("file_name", "line_no", "n_fields", "_rec.event_id", "_rec.raw_label", "_rec.fields"))
 
 
 def read_checklists(lines: DataFrame) -> DataFrame:
