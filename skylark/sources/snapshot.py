@@ -20,22 +20,34 @@ def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
-def parse_snapshot_line(line) -> dict:
-    """Column expressions for the parts of a snapshot line."""
+def parse_snapshot_line(line) -> "F.Column":
+    """One struct ``page, rank, links, valid`` per snapshot line.
+
+    The line and its link list are each split once, bound as lambda
+    variables, however many parts are read from them.
+    """
     line = F.col(line) if isinstance(line, str) else line
-    parts = F.split(line, "~", 3)
-    name = F.get(parts, 0)
-    rank_text = F.get(parts, 1)
-    link_field = F.get(parts, 2)
-    bracketed = (F.length(link_field) >= 2) & link_field.startswith("[") & link_field.endswith("]")
-    inner = F.substr(link_field, F.lit(2), F.length(link_field) - 2)
-    links = F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, "~", -1))
-    valid = (F.coalesce(
-        (F.size(parts) == 3) & (name != "") & is_decimal(rank_text) & bracketed
-        & ~F.exists(links, lambda x: x == ""), F.lit(False)))
-    rank_value = rank_text.try_cast("double")
-    rank = F.when(rank_value != -1.0, rank_value)
-    return {"page": name, "rank": rank, "links": links, "valid": valid}
+    empty = F.array().cast("array<string>")
+
+    def from_parts(parts):
+        name = F.get(parts, 0)
+        rank_text = F.get(parts, 1)
+        link_field = F.get(parts, 2)
+        bracketed = (F.length(link_field) >= 2) & link_field.startswith("[") & link_field.endswith("]")
+        inner = F.substr(link_field, F.lit(2), F.length(link_field) - 2)
+
+        def from_links(links):
+            valid = F.coalesce(
+                (F.size(parts) == 3) & (name != "") & is_decimal(rank_text) & bracketed
+                & ~F.exists(links, lambda x: x == ""), F.lit(False))
+            rank_value = rank_text.try_cast("double")
+            return F.struct(name.alias("page"), F.when(rank_value != -1.0, rank_value).alias("rank"),
+                            links.alias("links"), valid.alias("valid"))
+
+        links = F.when(inner == "", empty).otherwise(F.split(inner, "~", -1))
+        return F.transform(F.array(links), from_links)[0]
+
+    return F.transform(F.array(F.split(line, "~", 3)), from_parts)[0]
 
 
 def classify_snapshot_lines(lines: DataFrame) -> DataFrame:
@@ -49,13 +61,12 @@ def classify_snapshot_lines(lines: DataFrame) -> DataFrame:
     malformed lines skip that join.
     """
     counted = lines.groupBy("line").agg(F.count(F.lit(1)).alias("n_copies"))
-    p = parse_snapshot_line(F.col("line"))
-    parsed = counted.select(
-        "line", "n_copies",
-        F.when(p["valid"], p["page"]).alias("page"),
-        F.when(p["valid"], p["rank"]).alias("rank"),
-        F.when(p["valid"], p["links"]).alias("links"),
-        p["valid"].alias("valid"))
+    parsed = (counted.select("line", "n_copies", parse_snapshot_line("line").alias("p"))
+              .select("line", "n_copies",
+                      F.when(F.col("p.valid"), F.col("p.page")).alias("page"),
+                      F.when(F.col("p.valid"), F.col("p.rank")).alias("rank"),
+                      F.when(F.col("p.valid"), F.col("p.links")).alias("links"),
+                      F.col("p.valid").alias("valid")))
     valid = parsed.where(F.col("valid"))
     per_name = valid.groupBy("page").agg(F.count(F.lit(1)).alias("n_lines"))
     named = valid.join(per_name, "page").select(
@@ -72,9 +83,10 @@ def snapshot_records(lines: DataFrame) -> DataFrame:
     Distinct valid lines are grouped by name with partial aggregates; a
     name is usable when exactly one distinct valid line carries it.
     """
-    p = parse_snapshot_line(F.col("line"))
-    distinct_valid = (lines.select("line").where(p["valid"]).distinct()
-                      .select(p["page"].alias("page"), p["rank"].alias("rank"), p["links"].alias("links")))
+    distinct_valid = (lines.select("line").distinct()
+                      .select(parse_snapshot_line("line").alias("p"))
+                      .where(F.col("p.valid"))
+                      .select("p.page", "p.rank", "p.links"))
     return (distinct_valid.groupBy("page")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.any_value("rank").alias("rank"),
                  F.any_value("links").alias("links"))
