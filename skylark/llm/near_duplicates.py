@@ -5,11 +5,12 @@ their union.  The join works with prefixes that adapt to their cost:
 
 1. **Frequencies.** Every shingle of every text is counted in a hashed table
    of fixed size.  It orders shingles from rare to common.
-2. **Short prefixes.** Two sets that link must share a shingle among the
-   rarest ``n - ceil(percent * n) + 1`` of each.  Prefix shingles are sorted by
+2. **Common prefixes.** Two sets that link must share ``l`` shingles among the
+   rarest ``n - ceil(percent * n) + l`` of each.  Prefix shingles are sorted by
    Spark; texts that hold the same one are chained to the first of them.  That
-   gives one edge per text and shingle, however many texts share it.
-   Connected texts form a cluster; links exist only within clusters.
+   gives one edge per text and shingle, however many texts share it.  A text
+   that shares fewer than ``l`` with any others links with nothing.  The rest
+   form clusters by their edges; links exist only within clusters.
 3. **Adaptive prefixes.** In a cluster, each text estimates what a prefix
    longer by ``l - 1`` would cost: its postings, plus the texts that may share
    ``l`` of them and must be verified.  It takes the cheapest ``l``.  A pair is
@@ -40,6 +41,8 @@ from skylark.tables import read_table
 TABLE_BITS = 20
 PIECE = 1 << 14
 _SCAN_COLUMNS = ["doc_id", "node", "n_shingles", "piece", "counts"]
+#: Prefix shingles that a text must share with others to be a candidate.
+SHARED = 8
 #: Shingles in a block of a cluster; two blocks are compared in one task.
 BLOCK_SHINGLES = 400_000
 #: Verifying a pair costs about as much as scanning so many postings.
@@ -100,56 +103,88 @@ def _frequencies(scanned: DataFrame) -> np.ndarray:
     return table
 
 
+def _ordered(*keys: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The arrays sorted together, the first one leading."""
+    order = np.lexsort(keys[::-1])
+    return tuple(k[order] for k in keys)
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """Marks where any of the sorted arrays has a new value."""
+    new = np.zeros(len(keys[0]), bool)
+    new[:1] = True
+    for key in keys:
+        new[1:] |= key[1:] != key[:-1]
+    return new
+
+
 def _candidate_edges(docs: DataFrame, words: int, percent: int, frequencies: np.ndarray) -> DataFrame:
-    """Edges that connect all texts sharing a shingle of their short prefixes."""
+    """For texts that share prefix shingles with others: ``a`` is the text,
+    ``b`` the first text with that shingle, ``n`` the number of shingles behind
+    the edge and ``need`` how many ``a`` must share in all."""
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(frequencies, 2**32 - 1).astype(np.uint32))
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for block in text_blocks(batches):
-            tokens, nodes = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
+            tokens, nodes, needs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for shingles in shingle_sets(block, words):
                 if len(shingles):
                     rare = np.lexsort((shingles, counts[shingles >> np.uint64(64 - TABLE_BITS)]))
-                    tokens.append(shingles[rare[:len(shingles) - _overlap_needed(len(shingles), percent) + 1]])
+                    overlap = _overlap_needed(len(shingles), percent)
+                    need = min(SHARED, overlap)
+                    tokens.append(shingles[rare[:len(shingles) - overlap + need]])
                     nodes.append(np.full(len(tokens[-1]), _node(shingles)))
-            token, node = np.concatenate(tokens).view(np.int64), np.concatenate(nodes)
-            order = np.lexsort((node, token))
-            token, node = token[order], node[order]
-            first = np.ones(len(token), bool)
-            first[1:] = token[1:] != token[:-1]
-            head = node[first][np.cumsum(first) - 1]
-            keep = first | (head != node)
-            # Within a block, texts with a common shingle are linked here and
-            # only the first of them goes on.
+                    needs.append(np.full(len(tokens[-1]), need))
+            token, node, need = _ordered(np.concatenate(tokens).view(np.int64), np.concatenate(nodes),
+                                         np.concatenate(needs))
+            new = _changes(token, node)
+            token, node, need = token[new], node[new], need[new]
+            # Of the texts in a block with a common shingle, only the first
+            # meets the other blocks under it.  The rest are linked to it here
+            # and go on under their own number, so they gather nowhere.
+            first = _changes(token)
+            run = np.cumsum(first) - 1
+            head, many = node[first][run], np.bincount(run)[run] > 1
             yield pa.RecordBatch.from_arrays(
-                [pa.array(token[keep]), pa.array(node[keep]), pa.array(head[keep], mask=first[keep])],
-                ["token", "node", "head"])
+                [pa.array(np.where(first, token, node)), pa.array(node), pa.array(need.astype(np.int32)), pa.array(head), pa.array(many)],
+                ["token", "node", "need", "head", "many"])
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_token, last_head = None, 0
+        last = None  # token, first node, its need and whether it is counted
         for batch in batches:
             if not batch.num_rows:
                 continue
-            token, node = (batch.column(k).to_numpy() for k in (0, 1))
-            local = batch.column(2).is_valid().to_numpy(zero_copy_only=False)
-            linked = batch.column(2).fill_null(0).to_numpy()
-            first = np.ones(len(token), bool)
-            first[1:] = token[1:] != token[:-1]
-            first[0] = token[0] != last_token
-            heads = np.where(first, node, 0)
-            if not first[0]:
-                heads[0] = last_head
-                first[0] = True
-            head = heads[first][np.cumsum(first) - 1]
-            last_token, last_head = token[-1], head[-1]
-            edges = np.concatenate([np.stack([node, head], 1), np.stack([node[local], linked[local]], 1)])
-            edges = np.unique(edges[edges[:, 0] != edges[:, 1]], axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(edges[:, 0].copy()), pa.array(edges[:, 1].copy())], ["a", "b"])
-
-    return (docs.select("text").mapInArrow(prefixes, "token long, node long, head long")
-            .repartition("token").sortWithinPartitions("token")
-            .mapInArrow(chain, "a long, b long"))
+            token, node, need, head, many = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
+            # ``last`` stands in front, so a run that began before goes on.
+            if last is not None:
+                token, node, need, head, many = (
+                    np.concatenate([[x], column]) for x, column in zip(last, (token, node, need, head, many), strict=True))
+            first = _changes(token)
+            run = np.cumsum(first) - 1
+            start = np.flatnonzero(first)
+            top = node[start][run]
+            others = np.bincount(run, node != top) > 0
+            counted = many | others[run]
+            if last is not None:
+                counted[0] &= not last[4]
+            a = np.concatenate([node[counted], node[many & (head != node)]])
+            b = np.concatenate([top[counted], head[many & (head != node)]])
+            n = np.concatenate([np.ones(counted.sum(), np.int64), np.zeros(len(a) - counted.sum(), np.int64)])
+            size = np.concatenate([need[counted], need[many & (head != node)]])
+            k = start[-1]
+            last = (token[k], node[k], need[k], node[k], bool(counted[k] or (k == 0 and last is not None and last[4])))
+            a, b, n, size = _ordered(a, b, n, size)
+            if len(a):
+                new = np.flatnonzero(_changes(a, b))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(a[new]), pa.array(b[new]), pa.array(np.add.reduceat(n, new)),
+                     pa.array(size[new].astype(np.int32))], ["a", "b", "n", "need"])
+
+    return (docs.select("text")
+            .mapInArrow(prefixes, "token long, node long, need int, head long, many boolean")
+            .repartition("token").sortWithinPartitions("token", "node")
+            .mapInArrow(chain, "a long, b long, n long, need int"))
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -203,14 +238,19 @@ def link_sets(sets: list[np.ndarray], percent: int, sides: np.ndarray) -> list[t
     return links
 
 
-def _cluster_links(docs: DataFrame, words: int, percent: int, clusters: DataFrame) -> DataFrame:
-    """Verified links within the clusters, enough to connect every group."""
+def _cluster_links(docs: DataFrame, words: int, percent: int, members: DataFrame) -> DataFrame:
+    """Verified links within the clusters, enough to connect every group.
+
+    ``members`` has one document for each set: ``doc_id``, ``cluster`` and
+    ``n_shingles``.
+    """
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
-            by_node = {_node(s): s for s in shingle_sets(block, words) if len(s)}
+            found = list(shingle_sets(block, words))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(by_node), pa.int64()), pa.array([s.tobytes() for s in by_node.values()], pa.binary())],
-                ["node", "shingles"])
+                [block.rows.column("cluster"), block.rows.column("blocks"),
+                 pa.array([_node(s) for s in found], pa.int64()), pa.array([s.tobytes() for s in found], pa.binary())],
+                ["cluster", "blocks", "node", "shingles"])
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns), strict=True))
@@ -221,17 +261,17 @@ def _cluster_links(docs: DataFrame, words: int, percent: int, clusters: DataFram
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([nodes[k] for k in end], pa.int64()) for end in zip(*links, strict=True)], ["a", "b"])
 
-    members = stored(join_narrow(docs.select("text").mapInArrow(sets, "node long, shingles binary"), clusters, "node")
-                     .groupBy("node").agg(F.first("component").alias("cluster"), F.first("shingles").alias("shingles")),
-                     "cluster-members")
     blocks = members.groupBy("cluster").agg(
-        F.ceil(F.sum(F.length("shingles") / 8) / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    placed = (members.join(blocks, "cluster")
-              .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+        F.count(F.lit(1)).alias("texts"), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+    placed = stored(members.join(blocks.where("texts > 1"), "cluster").select("doc_id", "cluster", "blocks"),
+                    "cluster-members")
+    rows = (join_narrow(docs.select("doc_id", "text"), placed, "doc_id")
+            .mapInArrow(sets, "cluster long, blocks int, node long, shingles binary")
+            .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
     side = F.when(F.col("block") == F.col("other"), 2).when(F.col("block") < F.col("other"), 0).otherwise(1)
     work = F.xxhash64("cluster", F.least("block", "other"), F.greatest("block", "other"))
-    return (placed.select(work.alias("work"), side.alias("side"), "node", "shingles")
+    return (rows.select(work.alias("work"), side.alias("side"), "node", "shingles")
             .repartition("work").sortWithinPartitions("work", "node")
             .mapInArrow(link, "a long, b long"))
 
@@ -247,10 +287,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     An empty table gives an empty result.
     """
     scanned = stored(_scan(docs, words), "shingle-scan")
-    edges = _candidate_edges(docs, words, percent, _frequencies(scanned))
-    clusters = stored(connected_components(edges), "clusters")
-    links = connected_components(_cluster_links(docs, words, percent, clusters))
     texts = scanned.where("piece is null").select("doc_id", "node", "n_shingles")
+    edges = stored(_candidate_edges(docs, words, percent, _frequencies(scanned)), "candidate-edges")
+    candidates = edges.groupBy("a").agg(F.sum("n").alias("n"), F.max("need").alias("need")).where("n >= need")
+    clusters = connected_components(edges.join(candidates.select("a"), "a"))
+    members = (texts.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+               .join(candidates.select(F.col("a").alias("node")), "node")
+               .join(clusters.withColumnRenamed("component", "cluster"), "node"))
+    links = connected_components(_cluster_links(docs, words, percent, members))
     groups = join_narrow(texts.where("n_shingles > 0"), stored(links, "groups"), "node", "left").withColumn(
         "group", F.coalesce("component", "node"))
     first = groups.groupBy("group").agg(F.min("doc_id").alias("component_id"))
