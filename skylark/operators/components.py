@@ -29,10 +29,10 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     only takes minima per node and joins them back, so a node with very many
     neighbours is pre-aggregated, and its join partition can be split.
     """
-    both = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where("a is not null and b is not null")
-    nodes = both.where("a = b").select(F.col("a").alias("node")).distinct()
-    links = _stored(both.where("a <> b")
-                    .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    both = _stored(edges.where(F.col(a).isNotNull() & F.col(b).isNotNull())
+                   .select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
+    nodes = both.where("a = b").select(F.col("a").alias("node"))
+    links = both.where("a <> b")
     before = None
     while True:
         ends = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
