@@ -10,7 +10,10 @@ their union.  The join works with prefixes that adapt to their cost:
    Spark; texts that hold the same one are chained to the first of them.  That
    gives one edge per text and shingle, however many texts share it.  A text
    that shares fewer than ``l`` with any others links with nothing.  The rest
-   form clusters by their edges; links exist only within clusters.
+   may each drop the weakest edges for just under half of ``l`` shingles: of
+   the shingles that two linked sets share, one is still kept by both.  So
+   chance meetings fall away, and the remaining edges form small clusters.
+   Links exist only within clusters.
 3. **Adaptive prefixes.** In a cluster, each text estimates what a prefix
    longer by ``l - 1`` would cost: its postings, plus the texts that may share
    ``l`` of them and must be verified.  It takes the cheapest ``l``.  A pair is
@@ -30,7 +33,7 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skylark.llm.sized import join_narrow, stored
@@ -41,8 +44,10 @@ from skylark.tables import read_table
 TABLE_BITS = 20
 PIECE = 1 << 14
 _SCAN_COLUMNS = ["doc_id", "node", "n_shingles", "piece", "counts"]
-#: Prefix shingles that a text must share with others to be a candidate.
-SHARED = 8
+#: Prefix shingles that a text must share with others to be a candidate: at
+#: least SHARED, and one for every SHARED_PART of its set.  Long texts meet more
+#: others by chance, so they take longer prefixes and must share more of them.
+SHARED, SHARED_PART = 12, 8
 #: Shingles in a block of a cluster; two blocks are compared in one task.
 BLOCK_SHINGLES = 400_000
 #: Verifying a pair costs about as much as scanning so many postings.
@@ -127,66 +132,60 @@ def _candidate_edges(docs: DataFrame, words: int, percent: int, frequencies: np.
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
         for block in text_blocks(batches):
-            tokens, nodes, needs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            tokens, nodes, needs = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int32)]
             for shingles in shingle_sets(block, words):
                 if len(shingles):
                     rare = np.lexsort((shingles, counts[shingles >> np.uint64(64 - TABLE_BITS)]))
                     overlap = _overlap_needed(len(shingles), percent)
-                    need = min(SHARED, overlap)
+                    need = min(max(SHARED, len(shingles) // SHARED_PART), overlap)
                     tokens.append(shingles[rare[:len(shingles) - overlap + need]])
                     nodes.append(np.full(len(tokens[-1]), _node(shingles)))
-                    needs.append(np.full(len(tokens[-1]), need))
+                    needs.append(np.full(len(tokens[-1]), need, np.int32))
             token, node, need = _ordered(np.concatenate(tokens).view(np.int64), np.concatenate(nodes),
                                          np.concatenate(needs))
             new = _changes(token, node)
-            token, node, need = token[new], node[new], need[new]
-            # Of the texts in a block with a common shingle, only the first
-            # meets the other blocks under it.  The rest are linked to it here
-            # and go on under their own number, so they gather nowhere.
-            first = _changes(token)
-            run = np.cumsum(first) - 1
-            head, many = node[first][run], np.bincount(run)[run] > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.where(first, token, node)), pa.array(node), pa.array(need.astype(np.int32)), pa.array(head), pa.array(many)],
-                ["token", "node", "need", "head", "many"])
+            yield pa.RecordBatch.from_arrays([pa.array(c[new]) for c in (token, node, need)], ["token", "node", "need"])
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None  # token, first node, its need and whether it is counted
+        last, counted = None, False  # the current shingle with its first text
         for batch in batches:
             if not batch.num_rows:
                 continue
-            token, node, need, head, many = (c.to_numpy(zero_copy_only=False) for c in batch.columns)
-            # ``last`` stands in front, so a run that began before goes on.
-            if last is not None:
-                token, node, need, head, many = (
-                    np.concatenate([[x], column]) for x, column in zip(last, (token, node, need, head, many), strict=True))
+            token, node, need = (c.to_numpy() for c in batch.columns)
+            if last is not None:  # in front, so that its run can go on
+                token, node, need = (np.concatenate([[x], column]) for x, column in
+                                     zip(last, (token, node, need), strict=True))
             first = _changes(token)
-            run = np.cumsum(first) - 1
-            start = np.flatnonzero(first)
-            top = node[start][run]
-            others = np.bincount(run, node != top) > 0
-            counted = many | others[run]
-            if last is not None:
-                counted[0] &= not last[4]
-            a = np.concatenate([node[counted], node[many & (head != node)]])
-            b = np.concatenate([top[counted], head[many & (head != node)]])
-            n = np.concatenate([np.ones(counted.sum(), np.int64), np.zeros(len(a) - counted.sum(), np.int64)])
-            size = np.concatenate([need[counted], need[many & (head != node)]])
-            k = start[-1]
-            last = (token[k], node[k], need[k], node[k], bool(counted[k] or (k == 0 and last is not None and last[4])))
-            a, b, n, size = _ordered(a, b, n, size)
+            run, start = np.cumsum(first) - 1, np.flatnonzero(first)
+            head = node[start][run]
+            shared = (np.bincount(run, node != head) > 0)[run]
+            ended = bool(shared[-1] or (start[-1] == 0 and counted))
+            shared[0] &= not counted
+            last, counted = (token[-1], head[-1], need[start[-1]]), ended
+            a, b, size = _ordered(node[shared], head[shared], need[shared])
             if len(a):
                 new = np.flatnonzero(_changes(a, b))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(a[new]), pa.array(b[new]), pa.array(np.add.reduceat(n, new)),
+                    [pa.array(a[new]), pa.array(b[new]), pa.array(np.diff(np.append(new, len(a)))),
                      pa.array(size[new].astype(np.int32))], ["a", "b", "n", "need"])
 
-    return (docs.select("text")
-            .mapInArrow(prefixes, "token long, node long, need int, head long, many boolean")
+    return (docs.select("text").mapInArrow(prefixes, "token long, node long, need int")
             .repartition("token").sortWithinPartitions("token", "node")
             .mapInArrow(chain, "a long, b long, n long, need int"))
 
 
+def _clusters(edges: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """The candidate texts, and the clusters of their edges without weak ones."""
+    edges = edges.groupBy("a", "b").agg(F.sum("n").alias("n"), F.max("need").alias("need"))
+    text = Window.partitionBy("a")
+    weakest = text.orderBy("n", "b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The other text of a link may be smaller, and so may its ``need`` be.
+    spare = F.expr(f"(need * {percent} div 100 - 2) div 2")
+    edges = stored(edges.withColumn("all", F.sum("n").over(text)).withColumn("sum", F.sum("n").over(weakest))
+                   .where("all >= need").select("a", "b", (F.col("sum") > spare).alias("strong")), "candidate-edges")
+    return edges.select("a").distinct(), connected_components(edges.where("strong"))
+
+
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The numbers of all elements of the given slices, one after another."""
     before = np.cumsum(lengths) - lengths
@@ -214,11 +213,17 @@ def link_sets(sets: list[np.ndarray], percent: int, sides: np.ndarray) -> list[t
     lengths = shortest + least - 1
     prefix = token[_ranges(starts, lengths)]
     offsets = np.cumsum(lengths) - lengths
+    # Postings: the texts that have a shingle in their prefix, by shingle.
+    posted = np.repeat(np.arange(len(sets)), lengths)[np.argsort(prefix, kind="stable")]
+    many = np.bincount(prefix, minlength=len(count))
+    posting = np.cumsum(many) - many
     group, marked, links = np.arange(len(sets)), np.zeros(len(count), np.int64), []
     for i in range(len(sets) - 1):
-        marked[prefix[offsets[i]:offsets[i] + lengths[i]]] = 1
-        matches = np.add.reduceat(marked[prefix[offsets[i + 1]:]], offsets[i + 1:] - offsets[i + 1])
-        marked[prefix[offsets[i]:offsets[i] + lengths[i]]] = 0
+        own = prefix[offsets[i]:offsets[i] + lengths[i]]
+        own = own[many[own] > 1]
+        if not len(own):
+            continue
+        matches = np.bincount(posted[_ranges(posting[own], many[own])], minlength=len(sets))[i + 1:]
         size = sizes[i + 1:]
         near = ((matches >= np.minimum(least[i], least[i + 1:])) & (group[i + 1:] != group[i])
                 & (100 * np.minimum(size, sizes[i]) >= percent * np.maximum(size, sizes[i]))
@@ -288,9 +293,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     scanned = stored(_scan(docs, words), "shingle-scan")
     texts = scanned.where("piece is null").select("doc_id", "node", "n_shingles")
-    edges = stored(_candidate_edges(docs, words, percent, _frequencies(scanned)), "candidate-edges")
-    candidates = edges.groupBy("a").agg(F.sum("n").alias("n"), F.max("need").alias("need")).where("n >= need")
-    clusters = connected_components(edges.join(candidates.select("a"), "a"))
+    candidates, clusters = _clusters(_candidate_edges(docs, words, percent, _frequencies(scanned)), percent)
     members = (texts.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
                .join(candidates.select(F.col("a").alias("node")), "node")
                .join(clusters.withColumnRenamed("component", "cluster"), "node"))
