@@ -9,7 +9,7 @@ of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,9 +22,10 @@ _BLANK = np.zeros(256, bool)
 _BLANK[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
-#: A fixed random 64-bit value per lower-cased byte, and the odd base of the
+#: A fixed random 64-bit value per byte, and the odd base of the
 #: polynomial word hash with its inverse modulo 2**64.
-_BYTE_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
+_EXACT_VALUE = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_VALUE = _EXACT_VALUE[_LOWER]
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
@@ -134,3 +135,12 @@ def shingle_sets(block: TextBlock, words: int) -> Iterator[np.ndarray]:
             yield mix(np.array([(short + b - a) % 2**64], np.uint64))
         else:
             yield np.empty(0, np.uint64)
+
+
+def byte_hashes(block: TextBlock) -> Callable[[np.ndarray, int | np.ndarray], np.ndarray]:
+    """A function that hashes the ``length`` bytes from each given place."""
+    size = len(block.data)
+    sums = np.zeros(size + 1, np.uint64)
+    np.cumsum(_EXACT_VALUE[block.data] * _power_table(_BASE, size), out=sums[1:])
+    back = _power_table(_BASE_INVERSE, size + 1)
+    return lambda places, length: mix((sums[places + length] - sums[places]) * back[places])
