@@ -13,6 +13,7 @@ texts cost the same per byte.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,9 +25,16 @@ from skylark.llm.textblocks import TextBlock, text_blocks, word_hashes, word_spa
 from skylark.tables import read_table
 
 #: Compiled transitions that a task keeps.  Beyond it, runs are compiled again.
-TABLE_SIZE = 600_000
+TABLE_SIZE = 250_000
 #: Runs given to the tokenizer in one text.
 COMPILE_RUNS = 2_000
+#: Words whose ids tell whether a tokenizer takes letters and stops apart and
+#: maps bytes to characters in the byte-level way.
+PROBES = ("a", "Word", "word.", "Straße,", "Élan...", "çedilla", "ÿ,.", "ābc")
+_SHOWN = [*range(33, 127), *range(161, 173), *range(174, 256)]
+#: The byte-level alphabet: printable bytes stand for themselves, the others for
+#: the characters from 256 on.
+_ALPHABET = {b: b for b in _SHOWN} | {b: 256 + k for k, b in enumerate(sorted(set(range(256)) - set(_SHOWN)))}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -45,6 +53,8 @@ class Transducer:
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
+        # Spark runs a task per core, so the library must not start threads.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -53,19 +63,36 @@ class Transducer:
         self.mark, self.mark_id = next(((t.content, i) for i, t in specials.items()
                                         if not (t.lstrip or t.rstrip or t.single_word)), (None, -1))
         self.table: dict[int, bytes] = {}
+        self.stops: dict[str, bytes] = {"": b""}
+        self.model = self.tokenizer.model
+        self.direct = all(self._letters(w) == own for w, own in zip(PROBES, self._encode(list(PROBES)), strict=True))
 
     def _encode(self, runs: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch_fast(runs, add_special_tokens=False)]
 
+    def _letters(self, run: str) -> bytes | None:
+        """The ids of a run of Latin letters and the stops after it, straight
+        from the merge rules; None for any other run."""
+        word = run.lower()
+        core = word.rstrip(".,")
+        if not core.isalpha() or max(core) > "\u024f":
+            return None
+        stops = word[len(core):]
+        if stops not in self.stops:
+            self.stops[stops] = self._encode([stops])[0]
+        ids = [t.id for t in self.model.tokenize(core.encode().decode("latin-1").translate(_ALPHABET))]
+        return array("I", ids).tobytes() + self.stops[stops]
+
     def compile(self, runs: list[str]) -> list[bytes]:
         """The ids that each run emits.
 
-        Runs are joined by a special token, which ends a token as a blank does
+        Plain words take the short way.  Others are joined by a special token, which ends a token as a blank does
         and shows where one run's ids stop.
         """
-        plain = [k for k, run in enumerate(runs) if self.mark and not any(s in run for s in self.specials)]
-        result: list[bytes] = [b""] * len(runs)
+        result = [self._letters(run) if self.direct else None for run in runs]
+        others = [k for k, ids in enumerate(result) if ids is None]
+        plain = [k for k in others if self.mark and not any(s in runs[k] for s in self.specials)]
         groups = [plain[a:a + COMPILE_RUNS] for a in range(0, len(plain), COMPILE_RUNS)]
         joined = [self.mark.join(runs[k] for k in group) for group in groups]
         for group, ids in zip(groups, self._encode(joined), strict=True):
@@ -73,7 +100,7 @@ class Transducer:
             cuts = np.concatenate([[-1], np.flatnonzero(ids == self.mark_id), [len(ids)]])
             for k, a, b in zip(group, cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
                 result[k] = ids[a + 1:b].tobytes()
-        rest = sorted(set(range(len(runs))) - set(plain))
+        rest = sorted(set(others) - set(plain))
         for k, ids in zip(rest, self._encode([runs[k] for k in rest]), strict=True):
             result[k] = ids
         return result
