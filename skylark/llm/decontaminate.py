@@ -126,6 +126,8 @@ class ItemIndex:
         text, item = np.searchsorted(first, place, "right") - 1, self.owners[entry]
         order = np.lexsort((place, item, text))
         text, item, place, offset = text[order], item[order], place[order], self.offsets[entry][order]
+        if not len(text):
+            return
         new = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(item, prepend=-1))
         for a, b in zip(new, np.append(new[1:], len(text)), strict=True):
             low, high = first[text[a]], first[text[a] + 1]
