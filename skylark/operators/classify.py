@@ -30,14 +30,15 @@ def _features_raw(records: DataFrame):
     return F.slice("fields", 1, N_FEATURES)
 
 
-def checklist_rejects(records: DataFrame) -> DataFrame:
+def checklist_rejects(records: DataFrame, check_label: bool = True) -> DataFrame:
     """Data lines training cannot use: ``file_name, line_no, reason, n_fields``.
+    Scoring needs no label; ``check_label=False`` gives the lines it cannot use.
 
     ``short_row``, then ``bad_label`` (not ``?``, ``X``/``x`` or a number),
     then ``bad_feature`` (a feature that is none of those).
     """
     reason = (F.when(F.col("n_fields") < MIN_FIELDS, F.lit("short_row"))
-              .when(~is_valid_field(F.col("raw_label")), F.lit("bad_label"))
+              .when(F.lit(check_label) & ~is_valid_field(F.col("raw_label")), F.lit("bad_label"))
               .when(~F.forall(_features_raw(records), is_valid_field), F.lit("bad_feature")))
     return (records.select("file_name", "line_no", reason.alias("reason"),
                            F.col("n_fields").cast("int").alias("n_fields"))

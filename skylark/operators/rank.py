@@ -138,8 +138,12 @@ def _observed_store(graph: RankGraph, ranks: DataFrame, name: str,
         metrics += [F.sum(change).alias("l1_change"),
                     F.max(change / F.col("rank")).alias("max_relative_change")]
     observation = Observation(f"rank-{name}")
+    if repartition:
+        # Measured after the shuffle: tasks before it may run again after an
+        # executor is lost, and would be counted twice.
+        ranks = ranks.repartition(graph.buckets, "page")
     observed = ranks.observe(observation, *metrics).select("page", "out_degree", "rank")
-    stored = graph.store(observed, name, "page", repartition=repartition)
+    stored = graph.store(observed, name, "page", repartition=False)
     return stored, dict(observation.get)
 
 
@@ -238,12 +242,18 @@ def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float =
     least a factor ``1 - alpha``, so that distance is at most
     ``(1 - alpha) / alpha`` times the last step's L1 change (also observed,
     as ``l1_change``); every fixed-point rank is at least ``alpha / N``.
+    Raises ``RuntimeError`` if ranks still move after ``max_iterations`` steps.
     """
+    last = [0.0]
+
     def settled(metrics: dict) -> bool:
-        change = metrics.get("max_relative_change")
-        return change is None or change <= tolerance
+        last[0] = metrics.get("max_relative_change") or 0.0
+        return last[0] <= tolerance
 
-    return pagerank(graph, alpha, max_iterations, until=settled)
+    ranks = pagerank(graph, alpha, max_iterations, until=settled)
+    if last[0] > tolerance:
+        raise RuntimeError(f"ranks still move by {last[0]:.3g} after {max_iterations} steps")
+    return ranks
 
 
 def iteration_stats(graph: RankGraph, alpha: float = 0.15, iterations: int = 10) -> DataFrame:
@@ -291,10 +301,12 @@ def pagerank_for_alphas(graph: RankGraph, alphas: list[float], iterations: int =
 
     def store(df: DataFrame, name: str, repartition: bool) -> tuple[DataFrame, list[float]]:
         observation = Observation(f"alphas-{name}")
+        if repartition:  # before measuring, as in _observed_store
+            df = df.repartition(graph.buckets, "page")
         observed = df.observe(observation, *[
             F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col(c))), F.lit(0.0)).alias(c)
             for c in cols])
-        stored = graph.store(observed, name, "page", repartition=repartition)
+        stored = graph.store(observed, name, "page", repartition=False)
         got = observation.get
         return stored, [float(got[c]) for c in cols]
 

@@ -54,7 +54,7 @@ def scoring_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Scorable lines with features, and the quarantined rest with reasons."""
     records = checklist_records(lines)
     usable = C.with_features(C.usable_lines(records, check_label=False))
-    quarantine = C.checklist_rejects(records).where(F.col("reason") != "bad_label")
+    quarantine = C.checklist_rejects(records, check_label=False)
     return usable, quarantine
 
 

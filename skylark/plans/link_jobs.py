@@ -24,7 +24,10 @@ def stage_classified_dump(dump: DataFrame, path: str, by_file: bool = False) ->
     graph is built.  ``by_file=True`` partitions it by ``dump_file``, so a
     job that works file by file reads only that file's rows.
     """
-    writer = L.classify_dump_lines(dump).write.mode("errorifexists")
+    classified = L.classify_dump_lines(dump)
+    # Only rejected lines are reported, so the text of the others is not stored.
+    classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
+    writer = classified.write.mode("errorifexists")
     if by_file:
         writer = writer.partitionBy("dump_file")
     writer.parquet(path)

@@ -7,6 +7,8 @@ shared storage, and returns what it wrote, read back.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -82,7 +84,8 @@ def incremental_station_summaries(feed: DataFrame, table_root: str, staging_dir:
     """Maintain per-station sums and counts by merging one arrival day at a time.
 
     Days (UTC, from ``loaded_at``) are applied in ascending order.  The feed
-    is summarised per day and station in one pass and staged, so each batch
+    that has not been applied is summarised per day and station in one pass and
+    staged in a new folder under ``staging_dir``, so each batch
     merge touches only that day's summaries and the stored table.  Applied
     days are logged; re-running skips them, so no day is counted twice.
     A day is a unit: run the job over complete days only.
@@ -93,11 +96,13 @@ def incremental_station_summaries(feed: DataFrame, table_root: str, staging_dir:
     spark = feed.sparkSession
     readings = W.temperature_readings(typed_observations(feed), carry=["loaded_at"]).withColumn(
         "day", utc_day(F.col("loaded_at")))
-    (W.summarize(readings, ["day", "station_id"])
-     .write.mode("errorifexists").partitionBy("day").parquet(staging_dir))
-    staged = spark.read.parquet(staging_dir)
-    days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
     table = VersionedTable(spark, table_root)
+    readings = readings.where(~F.col("day").cast("string").isin(sorted(table.applied_batches())))
+    staging_dir = f"{staging_dir}/{uuid.uuid4().hex}"
+    summaries = W.summarize(readings, ["day", "station_id"])
+    summaries.write.mode("errorifexists").partitionBy("day").parquet(staging_dir)
+    staged = spark.read.schema(summaries.schema).parquet(staging_dir)
+    days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
 
     def batch_rows(days: list[str]) -> DataFrame:
         return (staged.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))

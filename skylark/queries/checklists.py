@@ -123,10 +123,10 @@ FROM rows WHERE len(f) >= 1102 GROUP BY 1"""
 def streaming_presence_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unlabelled lines scored as a stream with the saved forest."""
     from skylark.streaming.jobs import score_presence_stream
-    from skylark.streaming.runner import file_stream, read_output
+    from skylark.streaming.runner import read_output, table_stream
     work, _ = _trained(spark, tables_dir)
     schema = read_table(spark, tables_dir, "scoring_checklists").schema
-    stream = file_stream(spark, tables_dir, "scoring_checklists*.parquet", schema)
+    stream = table_stream(spark, tables_dir, "scoring_checklists", schema)
     score_presence_stream(stream, f"{work}/model", f"{work}/stream/outputs", f"{work}/stream/checkpoint")
     return read_output(spark, f"{work}/stream/outputs", "predictions", "event_id string, prediction double")
 

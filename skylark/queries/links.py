@@ -161,9 +161,9 @@ def incremental_adjacency_merge(spark: SparkSession, tables_dir: str) -> DataFra
 def streaming_link_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dump lines parsed as a stream; returns the appended page records."""
     from skylark.streaming.jobs import extract_links_stream
-    from skylark.streaming.runner import file_stream, read_output
+    from skylark.streaming.runner import read_output, table_stream
     work = fresh_folder(spark, "streaming-links")
-    stream = file_stream(spark, tables_dir, "page_dump*.parquet", dump(spark, tables_dir).schema)
+    stream = table_stream(spark, tables_dir, "page_dump", dump(spark, tables_dir).schema)
     extract_links_stream(stream, f"{work}/outputs", f"{work}/checkpoint")
     return read_output(spark, f"{work}/outputs", "records",
                        "dump_file string, page string, links array<string>")

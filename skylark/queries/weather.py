@@ -233,9 +233,9 @@ FROM readings GROUP BY station_id"""
 
 
 def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    from skylark.streaming.runner import file_stream
+    from skylark.streaming.runner import table_stream
     schema = feed(spark, tables_dir).schema
-    return file_stream(spark, tables_dir, "observations*.parquet", schema)
+    return table_stream(spark, tables_dir, "observations", schema)
 
 
 def streaming_station_means(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,14 +26,11 @@ def write_ordered_csv(df: DataFrame, path: str, order_by: Sequence[str],
                       single_file: bool = True) -> None:
     """Write CSV with a header, rows in ``order_by`` order.
 
-    The rows are range-partitioned by the order (a parallel shuffle, so the
-    work that produces them stays spread over the cluster).
-    ``single_file=True`` then reads those partitions in order through one
-    task, which sorts each and writes one file.  ``single_file=False``
-    writes the sorted partitions in parallel; the part files, taken in name
-    order, hold the rows in order.
+    ``single_file=True`` sends the finished rows to one task, which sorts them
+    (spilling to disk) and writes one file; the work that produces them stays
+    spread over the cluster.  ``single_file=False`` writes range-sorted
+    partitions in parallel; the part files, taken in name order, hold the rows
+    in order.
     """
-    out = df.orderBy(*order_by)
-    if single_file:
-        out = out.coalesce(1)
+    out = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
     out.write.mode("errorifexists").option("header", "true").csv(path)
