@@ -1,7 +1,7 @@
 """Shared pieces of the streaming jobs.
 
-Sources are folders where Parquet files land over time.  A glob pattern
-selects the files of one feed, or a table that is itself a folder of part files.  Every job keeps its offsets (and, for
+Sources are folders where Parquet files land over time, with a glob pattern for
+the files of one feed, or whole tables.  Every job keeps its offsets (and, for
 aggregates, its state) in a checkpoint folder, so a restarted job resumes
 where it stopped.  Sinks are written from ``foreachBatch`` and logged by
 micro-batch id: a batch that is replayed after a failure is recognised as
@@ -14,6 +14,7 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from skylark.sinks.versioned import BatchOutputs, VersionedTable
@@ -21,25 +22,32 @@ from skylark.sinks.versioned import BatchOutputs, VersionedTable
 
 def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files and table folders matching ``pattern`` in
-    ``source_dir``, oldest first.
+    """Stream the Parquet files matching ``pattern`` in ``source_dir``, oldest
+    first.
 
     ``max_files_per_trigger`` bounds a micro-batch; without it, each takes all
     files that have landed.
     """
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
-    if max_files_per_trigger is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(f"{source_dir.rstrip('/')}/{pattern}")
+    return (_reader(spark, schema, max_files_per_trigger)
+            .option("pathGlobFilter", pattern).parquet(source_dir))
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType) -> DataFrame:
+def table_stream(spark: SparkSession, tables_dir: str, name: str, schema: StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a table of a table folder, one file or a folder of part files.
 
     The last letter stands in brackets because Spark streams a single file only
     through a pattern.
     """
-    return file_stream(spark, tables_dir, f"{name}.parque[t]", schema)
+    return (_reader(spark, schema, max_files_per_trigger)
+            .parquet(f"{tables_dir.rstrip('/')}/{name}.parque[t]"))
+
+
+def _reader(spark: SparkSession, schema: StructType, max_files_per_trigger: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader
 
 
 def run_until_caught_up(stream: DataFrame, checkpoint_dir: str,
