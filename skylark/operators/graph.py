@@ -1,9 +1,7 @@
 """Link graphs built from page records.
 
 An adjacency table (``page, links``) becomes a vertex table (every page and
-every link target, with its out-degree) and an edge table.  Parallel links
-stay countable through an edge multiplicity, so the same ranking code serves
-graphs whose lists repeat targets and graphs whose lists do not.
+every link target, with its out-degree) and an edge table.
 """
 
 from __future__ import annotations
@@ -17,16 +15,6 @@ def graph_edges(adjacency: DataFrame) -> DataFrame:
     return adjacency.select(F.col("page").alias("src"), F.explode("links").alias("dst"))
 
 
-def weighted_edges(adjacency: DataFrame) -> DataFrame:
-    """Distinct ``src, dst`` pairs with ``multiplicity`` (parallel links).
-
-    Collapsing parallel links before ranking keeps the per-step join as
-    small as the set of distinct pairs.
-    """
-    return graph_edges(adjacency).groupBy("src", "dst").agg(
-        F.count(F.lit(1)).alias("multiplicity"))
-
-
 def graph_vertices(adjacency: DataFrame) -> DataFrame:
     """Every page and every link target: ``page, out_degree, has_record``.
 
@@ -76,16 +64,17 @@ def in_degree_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
                     "out_degree"))
 
 
-def top_in_degree(vertices: DataFrame, edges: DataFrame, k: int = 100) -> DataFrame:
+def top_in_degree(adjacency: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` vertices with the most incoming links, most first.
 
     Counts are exact (a partial aggregate per task, then one small shuffle)
-    and the top ``k`` is taken without a global sort.
+    and the top ``k`` is taken without a global sort.  Pages take part with no
+    link of their own, so that vertices nothing links to are counted as well.
     """
-    counts = in_degree_counts(vertices, edges)
-    return (counts.orderBy(F.col("in_degree").desc(), F.col("page").asc())
-            .limit(k)
-            .select("page", F.col("in_degree").alias("approx_in_degree")))
+    links = graph_edges(adjacency).select(F.col("dst").alias("page"), F.lit(1).alias("n"))
+    counts = (links.unionByName(adjacency.select("page", F.lit(0).alias("n")))
+              .groupBy("page").agg(F.sum("n").alias("approx_in_degree")))
+    return counts.orderBy(F.col("approx_in_degree").desc(), F.col("page").asc()).limit(k)
 
 
 def unresolved_link_targets(adjacency: DataFrame, edges: DataFrame) -> DataFrame:
@@ -113,7 +102,13 @@ def snapshot_line(page, rank_text, links) -> "F.Column":
 
 
 def adjacency_with_targets(adjacency: DataFrame) -> DataFrame:
-    """Adjacency extended with an empty list for every target without a record."""
-    targets = graph_edges(adjacency).select(F.col("dst").alias("page")).distinct()
-    return (adjacency.select("page", "links").join(targets, "page", "full")
-            .select("page", F.coalesce(F.col("links"), F.array().cast("array<string>")).alias("links")))
+    """Adjacency extended with an empty list for every target without a record.
+
+    One pass and one shuffle: each page sends its own row and a row without a
+    list for every target, and a page keeps the only list it gets.
+    """
+    row = F.array(F.struct("page", "links"))
+    targets = F.transform(F.array_distinct("links"),
+                          lambda t: F.struct(t.alias("page"), F.lit(None).cast("array<string>").alias("links")))
+    return (adjacency.select(F.inline(F.concat(row, targets)))
+            .groupBy("page").agg(F.coalesce(F.max("links"), F.array().cast("array<string>")).alias("links")))

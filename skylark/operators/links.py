@@ -94,8 +94,8 @@ def repeated_pages(records: DataFrame) -> DataFrame:
             .where(F.col("n_records") >= 2))
 
 
-def merge_pages_pick_one(records: DataFrame) -> DataFrame:
-    """One list per page: the non-empty list that sorts first, else empty.
+def first_list() -> Column:
+    """Aggregate of ``links``: the non-empty list that sorts first, else empty.
 
     Lists compare element by element with a prefix first, which is Spark's
     array ordering; strings compare by code point.  The choice does not
@@ -103,9 +103,12 @@ def merge_pages_pick_one(records: DataFrame) -> DataFrame:
     result.
     """
     empty = F.array().cast("array<string>")
-    return records.groupBy("page").agg(
-        F.coalesce(F.min(F.when(F.size("links") > 0, F.col("links"))), empty).alias("links"),
-        F.count(F.lit(1)).alias("n_records"))
+    return F.coalesce(F.min(F.when(F.size("links") > 0, F.col("links"))), empty).alias("links")
+
+
+def merge_pages_pick_one(records: DataFrame) -> DataFrame:
+    """One list per page, chosen by :func:`first_list`."""
+    return records.groupBy("page").agg(first_list(), F.count(F.lit(1)).alias("n_records"))
 
 
 def merge_pages_concat(records: DataFrame) -> DataFrame:

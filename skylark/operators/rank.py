@@ -7,23 +7,19 @@ One synchronous step sets, for every vertex v at once::
 where ``d`` is the rank held by vertices without out-links and ``m`` the
 number of parallel links from u to v.  Ranks keep summing to 1.
 
-Execution plan per step: the vertex table, the edge table (with each edge's
-share ``m / out_degree`` precomputed) and every step's ranks are written as
-bucketed tables in the session's checkpoint folder, all with the same bucket
-count: edges by source, vertices and ranks by page.  Joining ranks to edges
-then reads both sides bucket by bucket and moves no edge data.  Contributions
-are summed per target with a map-side partial aggregate (hub targets do not
-skew the shuffle), which is the step's only exchange, and the new ranks join
-back to the bucketed vertices without another one.  A source page with a very
-large out-degree would make its bucket a straggler, so such "hot" sources
-(out-degree above total links / (4 x buckets), hence at most 4 x buckets of
-them) keep their edges in a separate, evenly split table and are joined to
-a broadcast of their own ranks, whose size that bound limits.  The dangling mass of the
-ranks being written, and their change from the previous step, are observed
-as metrics of that same write (``DataFrame.observe``), so each step is a
-single job and the next step receives the dangling mass as one number.
-Writing each step's ranks cuts the lineage and keeps the loop's state on
-shared storage, so a lost executor costs at most one step.
+Execution plan per step: the link lists, the edges (each with its share
+``m / out_degree``) and every step's ranks are written as bucketed tables in the
+session's checkpoint folder.  Lists and ranks are bucketed by page.  The links of
+a page are cut into blocks of bounded size, and edges are bucketed by source and
+block, so a page with very many links is spread over the buckets.  A step sends
+each block a copy of its source's rank, sums the contributions per target with a
+map-side partial aggregate (hub targets do not skew the shuffle) and joins the
+sums to the ranks bucket by bucket.  Edges never move.  The dangling mass of the
+ranks being written, and their change from the previous step, are observed as
+metrics of that same write (``DataFrame.observe``), so each step is a single job
+and the next step receives the dangling mass as one number.  Writing each step's
+ranks cuts the lineage and keeps the loop's state on shared storage, so a lost
+executor costs at most one step.
 """
 
 from __future__ import annotations
@@ -36,6 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 from pyspark.sql.window import Window
 
+from skylark.operators.graph import adjacency_with_targets
 from skylark.session import fresh_folder
 
 RANK_SCHEMA = StructType([
@@ -45,18 +42,32 @@ RANK_SCHEMA = StructType([
 ])
 
 
+#: Links of a page that stay together.
+BLOCK_LINKS = 10_000
+
+
 @dataclass
 class RankGraph:
     """A graph laid out for repeated rank steps."""
 
-    vertices: DataFrame  # page, out_degree; bucketed by page
-    edges: DataFrame     # src, dst, share of ordinary sources; bucketed by src
+    lists: DataFrame  # page, links of every vertex; bucketed by page
+    edges: DataFrame  # src, block, dst, share; bucketed by src and block
     n: int
     buckets: int
+    block_links: int
     folder: str
     tables: list = field(default_factory=list)
-    hot_edges: DataFrame | None = None  # src, dst, share of hot sources; not bucketed
-    hot_degree: int | None = None       # out-degree above which a source is hot
+
+    @property
+    def vertices(self) -> DataFrame:
+        """Every page with its ``out_degree``."""
+        return self.lists.select("page", F.size("links").alias("out_degree"))
+
+    def sources(self, ranks: DataFrame, *columns: str) -> DataFrame:
+        """The given columns of pages with links, once for each block of links."""
+        last = F.floor((F.col("out_degree") - 1) / self.block_links).cast("int")
+        return ranks.where("out_degree > 0").select(
+            F.col("page").alias("src"), *columns, F.explode(F.sequence(F.lit(0), last)).alias("block"))
 
     def store(self, df: DataFrame, name: str, key: str, repartition: bool = True) -> DataFrame:
         """Write ``df`` as a table bucketed by ``key`` and read it back.
@@ -65,65 +76,53 @@ class RankGraph:
         ``repartition=False`` skips the shuffle for input that is already
         hash-partitioned by ``key`` into the bucket count.
         """
-        return store_bucketed(df, self.folder, f"{name}_{len(self.tables)}", key,
+        return store_bucketed(df, self.folder, f"{name}_{len(self.tables)}", [key],
                               self.buckets, self.tables, repartition)
 
     def release(self) -> None:
         """Drop the catalog entries; the files stay in the checkpoint folder."""
-        spark = self.vertices.sparkSession
+        spark = self.lists.sparkSession
         for table in self.tables:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
         self.tables.clear()
 
 
-def store_bucketed(df: DataFrame, folder: str, name: str, key: str, buckets: int,
+def store_bucketed(df: DataFrame, folder: str, name: str, keys: list[str], buckets: int,
                    registry: list, repartition: bool = True) -> DataFrame:
     """Write ``df`` under ``folder/name`` as an external table bucketed by
-    ``key`` and return the table."""
+    ``keys`` and return the table."""
     spark = df.sparkSession
     table = f"skylark_{folder.rsplit('-', 1)[-1]}_{name}"
     if repartition:
-        df = df.repartition(buckets, key)
+        df = df.repartition(buckets, *keys)
     (df.write.mode("errorifexists")
-     .bucketBy(buckets, key).sortBy(key)
+     .bucketBy(buckets, *keys).sortBy(*keys)
      .option("path", f"{folder}/{name}").saveAsTable(table))
     registry.append(table)
     return spark.table(table)
 
 
-def prepare_graph(vertices: DataFrame, edges: DataFrame, buckets: int | None = None,
-                  hot_factor: int = 4, min_hot_degree: int = 100_000) -> RankGraph:
-    """Lay out ``vertices(page, out_degree)`` and ``edges(src, dst, multiplicity)``.
+def prepare_graph(adjacency: DataFrame, buckets: int | None = None,
+                  block_links: int = BLOCK_LINKS) -> RankGraph:
+    """Lay out an adjacency table with one row per page: ``page, links``.
 
-    ``buckets`` defaults to ``spark.sql.shuffle.partitions``.  Sources whose
-    out-degree exceeds both ``min_hot_degree`` and total links /
-    (``hot_factor`` x buckets) are hot: at most ``hot_factor`` x buckets
-    sources can exceed the second bound, so their ranks can be broadcast.
-    Sends three numbers to the driver: the vertex count, the total and the
-    largest out-degree.
+    Lists may repeat targets.  ``buckets`` defaults to
+    ``spark.sql.shuffle.partitions``; choose it so that a bucket of edges suits
+    one task, because the layout is fixed for all steps.
     """
-    spark = vertices.sparkSession
-    parts = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark = adjacency.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     folder = fresh_folder(spark, "rank-graph")
     tables: list = []
-    v = store_bucketed(vertices.select("page", F.col("out_degree").cast("int").alias("out_degree")),
-                       folder, "vertices", "page", parts, tables)
-    totals = v.agg(F.count(F.lit(1)).alias("n"), F.sum("out_degree").alias("links"),
-                   F.max("out_degree").alias("widest")).collect()[0]
-    n, links, widest = int(totals["n"]), int(totals["links"] or 0), int(totals["widest"] or 0)
-    hot_degree = max(min_hot_degree, links // (hot_factor * parts), 1)
-    degree = v.select(F.col("page").alias("src"), F.col("out_degree").alias("src_degree"))
-    shares = (edges.join(degree, "src")
-              .select("src", "dst", (F.col("multiplicity") / F.col("src_degree")).alias("share"),
-                      (F.col("src_degree") > hot_degree).alias("hot")))
-    if widest <= hot_degree:
-        cold = store_bucketed(shares.drop("hot"), folder, "edges", "src", parts, tables)
-        return RankGraph(v, cold, n, parts, folder, tables)
-    cold = store_bucketed(shares.where(~F.col("hot")).drop("hot"), folder, "edges", "src", parts, tables)
-    hot_path = f"{folder}/hot_edges"
-    shares.where(F.col("hot")).drop("hot").write.mode("errorifexists").parquet(hot_path)
-    hot = spark.read.parquet(hot_path)
-    return RankGraph(v, cold, n, parts, folder, tables, hot, hot_degree)
+    lists = store_bucketed(adjacency_with_targets(adjacency), folder, "lists", ["page"], buckets, tables)
+    links = lists.select(F.col("page").alias("src"), F.size("links").alias("out_degree"),
+                         F.posexplode("links").alias("place", "dst"))
+    blocks = links.withColumn("block", F.floor(F.col("place") / block_links).cast("int")).repartition(
+        buckets, "src", "block")
+    shares = blocks.groupBy("src", "block", "dst", "out_degree").agg(F.count(F.lit(1)).alias("links")).select(
+        "src", "block", "dst", (F.col("links") / F.col("out_degree")).alias("share"))
+    edges = store_bucketed(shares, folder, "edges", ["src", "block"], buckets, tables, repartition=False)
+    return RankGraph(lists, edges, lists.count(), buckets, block_links, folder, tables)
 
 
 def _observed_store(graph: RankGraph, ranks: DataFrame, name: str,
@@ -172,16 +171,8 @@ def rank_step(graph: RankGraph, ranks: DataFrame, d: float, alpha: float = 0.15)
     ``d`` is the dangling mass of ``ranks``.
     """
     n = float(graph.n)
-    source_ranks = ranks.select(F.col("page").alias("src"), "rank")
-    contributions = (graph.edges.join(source_ranks, "src")
+    contributions = (graph.edges.join(graph.sources(ranks, "rank"), ["src", "block"])
                      .select("dst", (F.col("rank") * F.col("share")).alias("c")))
-    if graph.hot_edges is not None:
-        # At most hot_factor x buckets rows: the broadcast has a proven bound.
-        hot_ranks = (ranks.where(F.col("out_degree") > graph.hot_degree)
-                     .select(F.col("page").alias("src"), "rank"))
-        contributions = contributions.unionByName(
-            graph.hot_edges.join(F.broadcast(hot_ranks), "src")
-            .select("dst", (F.col("rank") * F.col("share")).alias("c")))
     inflow = contributions.groupBy("dst").agg(F.sum("c").alias("inflow"))
     current = ranks.select("page", "out_degree", F.col("rank").alias("previous"))
     return (current.join(inflow, current["page"] == inflow["dst"], "left")
@@ -208,7 +199,7 @@ def pagerank(graph: RankGraph, alpha: float = 0.15, iterations: int = 10,
     empty graph gives no rows.
     """
     if graph.n == 0:
-        return empty_ranks(graph.vertices.sparkSession)
+        return empty_ranks(graph.lists.sparkSession)
     ranks, metrics = initial_ranks(graph, initial)
     if on_step is not None:
         on_step(0, None, ranks, metrics)
@@ -223,15 +214,6 @@ def pagerank(graph: RankGraph, alpha: float = 0.15, iterations: int = 10,
     return ranks
 
 
-def rank_change(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """One row: L1 change and largest relative change between two rank tables."""
-    joined = current.select("page", F.col("rank").alias("now")).join(
-        previous.select("page", F.col("rank").alias("before")), "page")
-    diff = F.abs(F.col("now") - F.col("before"))
-    return joined.agg(F.sum(diff).alias("l1_change"),
-                      F.max(diff / F.col("now")).alias("max_relative_change"))
-
-
 def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float = 1e-10,
                        max_iterations: int = 10000) -> DataFrame:
     """Ranks at the fixed point: steps until no rank moves by more than
@@ -257,33 +239,16 @@ def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float =
 
 
 def iteration_stats(graph: RankGraph, alpha: float = 0.15, iterations: int = 10) -> DataFrame:
-    """Per-iteration total rank, dangling mass and L1 change (NULL at 0).
-
-    Each figure is an aggregate over a stored rank table; the rows are
-    unioned lazily, so nothing but the final table leaves the executors.
-    """
-    spark = graph.vertices.sparkSession
-    parts: list[DataFrame] = []
+    """Per-iteration total rank, dangling mass and L1 change (NULL at 0), as
+    observed while each step's ranks were written."""
+    rows: list[tuple] = []
 
     def record(i: int, previous: DataFrame | None, current: DataFrame, metrics: dict) -> None:
-        totals = current.agg(
-            F.sum("rank").alias("rank_sum"),
-            F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))), F.lit(0.0)).alias("dangling_mass"))
-        if previous is None:
-            change = totals.select(F.lit(None).cast("double").alias("l1_change"))
-        else:
-            change = rank_change(previous, current).select("l1_change")
-        parts.append(totals.crossJoin(change).select(
-            F.lit(i).alias("iteration"), "rank_sum", "dangling_mass", "l1_change"))
+        rows.append((i, metrics["rank_sum"], metrics["dangling_mass"], metrics.get("l1_change")))
 
     pagerank(graph, alpha, iterations, on_step=record)
-    if not parts:
-        schema = "iteration int, rank_sum double, dangling_mass double, l1_change double"
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return graph.lists.sparkSession.createDataFrame(
+        rows, "iteration int, rank_sum double, dangling_mass double, l1_change double")
 
 
 def pagerank_for_alphas(graph: RankGraph, alphas: list[float], iterations: int = 10) -> DataFrame:
@@ -293,7 +258,7 @@ def pagerank_for_alphas(graph: RankGraph, alphas: list[float], iterations: int =
     still one bucketed join and one exchange for all of them.  Each
     column's dangling mass is observed during the step's write.
     """
-    spark = graph.vertices.sparkSession
+    spark = graph.lists.sparkSession
     if graph.n == 0:
         return spark.createDataFrame([], "page string, alpha double, rank double")
     n = float(graph.n)
@@ -313,16 +278,8 @@ def pagerank_for_alphas(graph: RankGraph, alphas: list[float], iterations: int =
     ranks, dangling = store(graph.vertices.select(
         "page", "out_degree", *[F.lit(1.0 / n).alias(c) for c in cols]), "alpha_ranks_0", True)
     for i in range(1, iterations + 1):
-        source = ranks.select(F.col("page").alias("src"), *cols)
-        parts = [graph.edges.join(source, "src")]
-        if graph.hot_edges is not None:
-            hot = source.join(graph.vertices.where(F.col("out_degree") > graph.hot_degree)
-                              .select(F.col("page").alias("src")), "src", "left_semi")
-            parts.append(graph.hot_edges.join(F.broadcast(hot), "src"))
-        contributions = parts[0].select("dst", *[(F.col(c) * F.col("share")).alias(c) for c in cols])
-        for extra in parts[1:]:
-            contributions = contributions.unionByName(
-                extra.select("dst", *[(F.col(c) * F.col("share")).alias(c) for c in cols]))
+        contributions = graph.edges.join(graph.sources(ranks, *cols), ["src", "block"]).select(
+            "dst", *[(F.col(c) * F.col("share")).alias(c) for c in cols])
         inflow = contributions.groupBy("dst").agg(*[F.sum(c).alias(f"in_{c}") for c in cols])
         current = ranks.select("page", "out_degree")
         stepped = current.join(inflow, current["page"] == inflow["dst"], "left").select(

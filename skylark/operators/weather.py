@@ -18,6 +18,7 @@ from skylark.functions.text import is_decimal, jvm_float_text, year_prefix
 from skylark.sources.observations import TEMPERATURE_ELEMENTS, is_temperature
 
 SUMMARY_COLUMNS = ("tmin_sum", "tmin_count", "tmax_sum", "tmax_count")
+SUMMARY_SCHEMA = "tmin_sum double, tmin_count long, tmax_sum double, tmax_count long"
 
 
 def temperature_readings(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -10,27 +10,23 @@ from skylark.operators import graph as G
 from skylark.operators import links as L
 from skylark.operators import rank as R
 from skylark.sinks.background import BackgroundWrites
+from skylark.sinks.batches import BatchStore
 from skylark.sinks.text import write_lines, write_single_text_file
-from skylark.sinks.versioned import VersionedTable, apply_batches
 
 MERGE_POLICIES = {"pick_one": L.merge_pages_pick_one, "concat": L.merge_pages_concat}
 
 
-def stage_classified_dump(dump: DataFrame, path: str, by_file: bool = False) -> DataFrame:
+def stage_classified_dump(dump: DataFrame, path: str) -> DataFrame:
     """Parse every dump line once and store the result.
 
     The stored table feeds both the page records and the rejected lines, so
     the XML parser runs once per line, and it cuts the lineage before the
-    graph is built.  ``by_file=True`` partitions it by ``dump_file``, so a
-    job that works file by file reads only that file's rows.
+    graph is built.
     """
     classified = L.classify_dump_lines(dump)
     # Only rejected lines are reported, so the text of the others is not stored.
     classified = classified.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    writer = classified.write.mode("errorifexists")
-    if by_file:
-        writer = writer.partitionBy("dump_file")
-    writer.parquet(path)
+    classified.write.mode("errorifexists").parquet(path)
     return dump.sparkSession.read.parquet(path)
 
 
@@ -42,11 +38,6 @@ def rejected(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("reason").isNotNull()).select("dump_file", "line", "reason")
 
 
-def rank_graph(adjacency: DataFrame) -> R.RankGraph:
-    """Lay out an adjacency table (lists may repeat targets) for ranking."""
-    return R.prepare_graph(G.graph_vertices(adjacency), G.weighted_edges(adjacency))
-
-
 def snapshot_lines(adjacency_all: DataFrame, ranks: DataFrame | None) -> DataFrame:
     """``name~rank~[links]`` per vertex; ``-1.0`` when there are no ranks yet."""
     if ranks is None:
@@ -54,7 +45,8 @@ def snapshot_lines(adjacency_all: DataFrame, ranks: DataFrame | None) -> DataFra
     else:
         rows = adjacency_all.join(ranks.select("page", "rank"), "page").withColumn(
             "rank_text", jvm_double_text("rank"))
-    return rows.select("page", G.snapshot_line(F.col("page"), F.col("rank_text"), F.col("links")).alias("line"))
+    return rows.select("page", "links",
+                       G.snapshot_line(F.col("page"), F.col("rank_text"), F.col("links")).alias("line"))
 
 
 def report_lines(top: DataFrame, style: str = "spaced") -> DataFrame:
@@ -71,30 +63,28 @@ def report_lines(top: DataFrame, style: str = "spaced") -> DataFrame:
 
 def rank_pages_job(dump: DataFrame, out_dir: str, policy: str = "pick_one", iterations: int = 10,
                    k: int = 100, alpha: float = 0.15, report_style: str = "spaced",
-                   snapshots: bool = True) -> DataFrame:
+                   snapshots: bool = True, buckets: int | None = None) -> DataFrame:
     """Dump to ranked report.
 
     Writes ``<out_dir>/rejected`` (lines with reasons), ``<out_dir>/graph/0``
     (the unranked graph), ``<out_dir>/graph/<i>`` after each iteration, and
     ``<out_dir>/top`` (one text file, best first).  Returns the report rows
-    ``position, page, rank``.  Any failing step raises.
+    ``position, page, rank``.  ``buckets`` is explained at
+    :func:`skylark.operators.rank.prepare_graph`.  Any failing step raises.
     """
     classified = stage_classified_dump(dump, f"{out_dir}/parsed")
     rejected(classified).write.mode("errorifexists").parquet(f"{out_dir}/rejected")
     adjacency = MERGE_POLICIES[policy](accepted(classified)).select("page", "links")
-    graph = rank_graph(adjacency)
-    # Stored once, bucketed like the ranks, so each snapshot is a join
-    # without a shuffle.
-    everything = graph.store(G.adjacency_with_targets(adjacency), "lists", "page")
+    graph = R.prepare_graph(adjacency, buckets)
     if snapshots:
-        write_lines(snapshot_lines(everything, None), f"{out_dir}/graph/0")
+        write_lines(snapshot_lines(graph.lists, None), f"{out_dir}/graph/0")
 
     try:
         # Snapshot i is written while step i + 1 computes.
         with BackgroundWrites() as writes:
             def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
                 if snapshots and i > 0:
-                    lines = snapshot_lines(everything, current)
+                    lines = snapshot_lines(graph.lists, current)
                     writes.submit(lambda: write_lines(lines, f"{out_dir}/graph/{i}"))
 
             ranks = R.pagerank(graph, alpha, iterations, on_step=snapshot)
@@ -111,39 +101,23 @@ def build_graph_snapshot_job(dump: DataFrame, out_dir: str) -> DataFrame:
     adjacency = L.merge_pages_pick_one(accepted(classified)).select("page", "links")
     lines = snapshot_lines(G.adjacency_with_targets(adjacency), None)
     write_lines(lines, f"{out_dir}/graph")
-    links = G.adjacency_with_targets(adjacency)
-    return links.join(lines, "page").select("page", "links", "line")
-
-
-def _merge_adjacency(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if current is None else current.unionByName(batch)
-    empty = F.array().cast("array<string>")
-    return rows.groupBy("page").agg(
-        F.coalesce(F.min(F.when(F.size("links") > 0, F.col("links"))), empty).alias("links"),
-        F.min("first_file").alias("first_file"))
+    return lines
 
 
-def incremental_adjacency_merge(classified: DataFrame, table_root: str,
-                                files_per_commit: int = 1) -> DataFrame:
-    """Upsert each dump file's pages into a stored adjacency table.
+def incremental_adjacency_merge(dump: DataFrame, table_root: str) -> DataFrame:
+    """Maintain an adjacency table by adding dump files one at a time.
 
-    Files are applied in ascending name order and logged; re-running skips
-    applied files.  The stored list is the non-empty list that sorts first,
-    which does not depend on the order of the files.
+    Each file is a batch with its own part of the stored table and its own log
+    entry.  Lines of logged files are left out before any page is parsed, so a
+    run costs what its new files cost.  Returns ``page, links, first_file`` of
+    all files together: the non-empty list that sorts first, whatever the
+    order of the files, and the first file with a record of the page.
     """
-    spark = classified.sparkSession
-    records = accepted(classified)
-    files = [r["dump_file"] for r in
-             classified.select("dump_file").distinct().orderBy("dump_file").collect()]
-    table = VersionedTable(spark, table_root)
-
-    def batch_rows(names: list[str]) -> DataFrame:
-        part = records.where(F.col("dump_file").isin(names))
-        return part.groupBy("page", F.col("dump_file").alias("first_file")).agg(
-            F.coalesce(F.min(F.when(F.size("links") > 0, F.col("links"))),
-                       F.array().cast("array<string>")).alias("links"))
-
-    final = apply_batches(table, files, batch_rows, _merge_adjacency, per_commit=files_per_commit)
-    if final is None:
-        return spark.createDataFrame([], "page string, links array<string>, first_file string")
-    return final.select("page", "links", "first_file")
+    store = BatchStore(dump.sparkSession, table_root)
+    new = store.pending(dump, F.col("dump_file"))
+    if not new.isEmpty():
+        pages = L.extract_links(new).groupBy("page", "dump_file").agg(L.first_list())
+        named = F.coalesce(F.nullif(F.col("dump_file"), F.lit("")), F.lit("-"))
+        store.commit(new, {"pages": pages.withColumn("batch", named).hint("rebalance", "batch")})
+    rows = store.read("pages", "page string, links array<string>, dump_file string")
+    return rows.groupBy("page").agg(L.first_list(), F.min("dump_file").alias("first_file"))

@@ -7,15 +7,13 @@ shared storage, and returns what it wrote, read back.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skylark.functions.text import before_first
 from skylark.operators import weather as W
+from skylark.sinks.batches import BatchStore
 from skylark.sinks.text import write_lines
-from skylark.sinks.versioned import VersionedTable, apply_batches
 from skylark.sources.observations import typed_observations
 
 
@@ -72,48 +70,27 @@ def utc_day(ts) -> "F.Column":
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / micros_per_day).cast("int"))
 
 
-def _merge_station_summaries(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    rows = batch if current is None else current.unionByName(batch)
-    return rows.groupBy("station_id").agg(
-        *[F.sum(c).alias(c) for c in W.SUMMARY_COLUMNS],
-        F.max("last_loaded_day").alias("last_loaded_day"))
-
-
-def incremental_station_summaries(feed: DataFrame, table_root: str, staging_dir: str,
-                                  days_per_commit: int = 1) -> DataFrame:
-    """Maintain per-station sums and counts by merging one arrival day at a time.
+def incremental_station_summaries(feed: DataFrame, table_root: str) -> DataFrame:
+    """Maintain per-station sums and counts, one arrival day at a time.
 
-    Days (UTC, from ``loaded_at``) are applied in ascending order.  The feed
-    that has not been applied is summarised per day and station in one pass and
-    staged in a new folder under ``staging_dir``, so each batch
-    merge touches only that day's summaries and the stored table.  Applied
-    days are logged; re-running skips them, so no day is counted twice.
-    A day is a unit: run the job over complete days only.
-    ``days_per_commit`` lets a backfill merge several pending days per
-    commit; sums add, so the result is the same.  Returns the stored table
-    with means.
+    Each UTC day of ``loaded_at`` is a batch with its own part of the stored
+    table and its own log entry.  Logged days are left out of the feed before it
+    is summarised, so no day is counted twice and a run costs what its new
+    days cost.  Several new days are summarised in one pass.  A day is a unit:
+    run the job over complete days only.  Returns the stored summaries, merged
+    per station, with means.
     """
-    spark = feed.sparkSession
-    readings = W.temperature_readings(typed_observations(feed), carry=["loaded_at"]).withColumn(
-        "day", utc_day(F.col("loaded_at")))
-    table = VersionedTable(spark, table_root)
-    readings = readings.where(~F.col("day").cast("string").isin(sorted(table.applied_batches())))
-    staging_dir = f"{staging_dir}/{uuid.uuid4().hex}"
-    summaries = W.summarize(readings, ["day", "station_id"])
-    summaries.write.mode("errorifexists").partitionBy("day").parquet(staging_dir)
-    staged = spark.read.schema(summaries.schema).parquet(staging_dir)
-    days = [r["day"] for r in staged.select("day").distinct().orderBy("day").collect()]
-
-    def batch_rows(days: list[str]) -> DataFrame:
-        return (staged.where(F.col("day").isin([F.lit(d).cast("date") for d in days]))
-                .select("station_id", *W.SUMMARY_COLUMNS, F.col("day").alias("last_loaded_day")))
-
-    final = apply_batches(table, [str(d) for d in days], batch_rows, _merge_station_summaries,
-                          per_commit=days_per_commit)
-    if final is None:
-        schema = ("station_id string, tmin_sum double, tmin_count bigint, tmax_sum double, "
-                  "tmax_count bigint, tmin_avg double, tmax_avg double, last_loaded_day date")
-        return spark.createDataFrame([], schema)
-    return W.with_means(final).select(
+    store = BatchStore(feed.sparkSession, table_root)
+    day = utc_day(F.col("loaded_at"))
+    new = store.pending(feed, day)
+    if not new.isEmpty():
+        readings = W.temperature_readings(typed_observations(new), carry=["loaded_at"]).withColumn("day", day)
+        days = W.summarize(readings, ["day", "station_id"])
+        named = F.coalesce(F.col("day").cast("string"), F.lit("-"))
+        store.commit(new, {"summaries": days.withColumn("batch", named).hint("rebalance", "batch")})
+    rows = store.read("summaries", f"day date, station_id string, {W.SUMMARY_SCHEMA}")
+    merged = rows.groupBy("station_id").agg(*[F.sum(c).alias(c) for c in W.SUMMARY_COLUMNS],
+                                            F.max("day").alias("last_loaded_day"))
+    return W.with_means(merged).select(
         "station_id", "tmin_sum", "tmin_count", "tmax_sum", "tmax_count",
         "tmin_avg", "tmax_avg", "last_loaded_day")

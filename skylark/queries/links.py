@@ -110,13 +110,12 @@ def in_degree_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_in_degree_top(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 most linked-to vertices (exact counts, bounded top-k)."""
-    adj = adjacency(spark, tables_dir)
-    return G.top_in_degree(G.graph_vertices(adj), G.graph_edges(adj), 100)
+    return G.top_in_degree(adjacency(spark, tables_dir), 100)
 
 
 def dump_page_ranks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of every vertex after ten steps."""
-    graph = J.rank_graph(adjacency(spark, tables_dir))
+    graph = R.prepare_graph(adjacency(spark, tables_dir))
     ranks = R.pagerank(graph, 0.15, 10)
     return ranks.select("page", "out_degree", "rank")
 
@@ -128,7 +127,7 @@ SENSITIVITY_ALPHAS = (0.10, 0.15, 0.20, 0.30)
 def link_rank_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of every vertex after ten steps under several teleport
     probabilities, to show how stable the ranking is."""
-    graph = J.rank_graph(adjacency(spark, tables_dir))
+    graph = R.prepare_graph(adjacency(spark, tables_dir))
     return R.pagerank_for_alphas(graph, list(SENSITIVITY_ALPHAS), 10)
 
 
@@ -150,12 +149,7 @@ def rank_pages_concat_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_adjacency_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays the dump file by file into a stored adjacency table."""
-    work = fresh_folder(spark, "incremental-adjacency")
-    parsed = J.stage_classified_dump(dump(spark, tables_dir), f"{work}/parsed", by_file=True)
-    return J.incremental_adjacency_merge(parsed, f"{work}/table", files_per_commit=4)
-
-
-
+    return J.incremental_adjacency_merge(dump(spark, tables_dir), fresh_folder(spark, "incremental-adjacency"))
 
 
 def streaming_link_extraction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def graph(spark: SparkSession, tables_dir: str) -> R.RankGraph:
-    return J.rank_graph(records(spark, tables_dir).select("page", "links"))
+    return R.prepare_graph(records(spark, tables_dir).select("page", "links"))
 
 
 def read_rank_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,8 +84,8 @@ def snapshot_table(adjacency_all: DataFrame, ranks: DataFrame) -> DataFrame:
 def write_graph_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The graph with ranks after one step, written in the snapshot format."""
     adj = records(spark, tables_dir).select("page", "links")
-    ranks = R.pagerank(J.rank_graph(adj), 0.15, 1)
-    table = snapshot_table(G.adjacency_with_targets(adj), ranks)
+    g = R.prepare_graph(adj)
+    table = snapshot_table(g.lists, R.pagerank(g, 0.15, 1))
     out = fresh_folder(spark, "graph-snapshot")
     write_lines(table, out)
     return table
@@ -99,8 +99,7 @@ def resume_ranking_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
     """
     recs = records(spark, tables_dir)
     adj = recs.select("page", "links")
-    g = J.rank_graph(adj)
-    everything = g.store(G.adjacency_with_targets(adj), "lists", "page")
+    g = R.prepare_graph(adj)
     out = fresh_folder(spark, "resumed-ranking")
 
     try:
@@ -108,7 +107,7 @@ def resume_ranking_from_snapshot(spark: SparkSession, tables_dir: str) -> DataFr
         with BackgroundWrites() as writes:
             def snapshot(i: int, previous, current: DataFrame, metrics: dict) -> None:
                 if i > 0:
-                    table = snapshot_table(everything, current)
+                    table = snapshot_table(g.lists, current)
                     writes.submit(lambda: write_lines(table, f"{out}/{i}"))
 
             ranks = R.pagerank(g, 0.15, 10, initial=recs.select("page", "rank"), on_step=snapshot)

@@ -218,9 +218,8 @@ def station_series_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_station_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replays the feed day by day into a stored summary table."""
-    work = fresh_folder(spark, "incremental-station-summaries")
-    return J.incremental_station_summaries(feed(spark, tables_dir), f"{work}/table", f"{work}/staged",
-                                           days_per_commit=16)
+    return J.incremental_station_summaries(feed(spark, tables_dir),
+                                           fresh_folder(spark, "incremental-station-summaries"))
 
 
 INCREMENTAL_STATION_SUMMARIES_SQL = READINGS_CTE.replace(

@@ -10,9 +10,8 @@ from skylark.operators import classify as C
 from skylark.operators import links as L
 from skylark.operators import weather as W
 from skylark.plans.forest_jobs import scoring_rows
-from skylark.sinks.versioned import VersionedTable
 from skylark.sources.observations import typed_observations
-from skylark.streaming.runner import run_until_caught_up, upsert_running_totals, write_batch_outputs
+from skylark.streaming.runner import latest_totals, run_until_caught_up, upsert_running_totals, write_batch_outputs
 
 QUARANTINE_SCHEMA = ("station_id string, obs_date string, element string, value string, "
                      "loaded_at timestamp, reason string")
@@ -29,18 +28,15 @@ def running_station_summaries(feed_stream: DataFrame, keys: list[str], table_roo
     if "year" in keys:
         readings = W.yearly_readings(readings)
     totals = W.summarize(readings, keys)
-    run_until_caught_up(totals, checkpoint_dir, upsert_running_totals(table_root, keys),
+    run_until_caught_up(totals, checkpoint_dir, upsert_running_totals(table_root),
                         output_mode="update")
 
 
 def current_means(spark: SparkSession, table_root: str, keys: list[str]) -> DataFrame:
     """Means from the stored running totals."""
-    current = VersionedTable(spark, table_root).current()
-    if current is None:
-        types = {"station_id": "string", "year": "int"}
-        schema = ", ".join(f"{k} {types[k]}" for k in keys) + ", tmin_avg double, tmax_avg double"
-        return spark.createDataFrame([], schema)
-    return W.with_means(current).select(*keys, "tmin_avg", "tmax_avg")
+    types = {"station_id": "string", "year": "int"}
+    schema = ", ".join([*(f"{k} {types[k]}" for k in keys), W.SUMMARY_SCHEMA])
+    return W.with_means(latest_totals(spark, table_root, keys, schema)).select(*keys, "tmin_avg", "tmax_avg")
 
 
 def validate_feed(feed_stream: DataFrame, outputs_root: str, checkpoint_dir: str) -> None:

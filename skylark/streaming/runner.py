@@ -14,10 +14,11 @@ from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from skylark.sinks.versioned import BatchOutputs, VersionedTable
+from skylark.sinks.batches import BatchStore
 
 
 def file_stream(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
@@ -69,45 +70,48 @@ def run_until_caught_up(stream: DataFrame, checkpoint_dir: str,
         raise query.exception()
 
 
-def upsert_running_totals(table_root: str, keys: list[str]) -> Callable[[DataFrame, int], None]:
-    """A batch handler that replaces the rows of updated keys.
+def upsert_running_totals(table_root: str) -> Callable[[DataFrame, int], None]:
+    """A batch handler that stores the running values of updated keys.
 
     In update mode each micro-batch carries the full running values of the
-    keys it changed, so the stored table becomes: old rows of untouched keys
-    plus the batch's rows.  Each batch commits one table version and is
-    logged by id; a replayed batch is skipped.
+    keys it changed, so a key's row in its latest batch is the current one (see
+    :func:`latest_totals`).  A replayed batch is skipped.
     """
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        table = VersionedTable(batch.sparkSession, table_root)
-        if str(batch_id) in table.applied_batches():
-            return
-        current = table.current()
-        merged = batch if current is None else (
-            current.join(batch.select(*keys), keys, "left_anti").unionByName(batch))
-        table.commit(merged, str(batch_id))
-    return handle
+    return write_batch_outputs(table_root, lambda batch: {"totals": batch})
+
+
+def latest_totals(spark: SparkSession, table_root: str, keys: list[str], schema: str) -> DataFrame:
+    """The current row of every key that :func:`upsert_running_totals` stored."""
+    rows = BatchStore(spark, table_root).read("totals", schema)
+    values = [c for c in rows.columns if c not in (*keys, "batch")]
+    latest = F.max_by(F.struct(*values), F.col("batch").cast("long")).alias("latest")
+    return rows.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
 def write_batch_outputs(root: str, derive: Callable[[DataFrame], dict[str, DataFrame]]
                         ) -> Callable[[DataFrame, int], None]:
     """A batch handler that writes the outputs ``derive(batch)`` returns.
 
-    The batch is persisted so the source is read once.  Outputs are logged
-    by batch id (see :class:`skylark.sinks.versioned.BatchOutputs`), so a
-    replayed batch is skipped and no row is written twice.
+    A batch with several outputs is persisted so the source is read once.
+    Batches are logged by id, so a replayed one is skipped and no row is
+    written twice.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        sink = BatchOutputs(batch.sparkSession, root)
-        if str(batch_id) in sink.applied_batches():
+        store = BatchStore(batch.sparkSession, root)
+        if store.has(batch_id):
             return
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        named = batch.sparkSession.createDataFrame([(str(batch_id),)], "batch string")
+        outputs = {name: rows.withColumn("batch", F.lit(str(batch_id))) for name, rows in derive(batch).items()}
+        if len(outputs) > 1:
+            batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            sink.commit(batch_id, derive(batch))
+            store.commit(named, outputs)
         finally:
-            batch.unpersist()
+            if len(outputs) > 1:
+                batch.unpersist()
     return handle
 
 
 def read_output(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
     """All committed rows of one output of a stream."""
-    return BatchOutputs(spark, root).read(name, schema)
+    return BatchStore(spark, root).read(name, schema).drop("batch")

@@ -147,7 +147,7 @@ def test_graph_tables_are_consistent(spark, tables):
     degrees = G.in_degree_counts(vertices, edges)
     assert degrees.agg(F.sum("in_degree")).collect()[0][0] == edges.count()
     assert edges.count() == edges.distinct().count()
-    top = G.top_in_degree(vertices, edges, 100).collect()
+    top = G.top_in_degree(adj, 100).collect()
     best = sorted((r["in_degree"] for r in degrees.collect()), reverse=True)[:100]
     assert [r["approx_in_degree"] for r in top] == best
     unresolved = {r["page"] for r in G.unresolved_link_targets(adj, edges).collect()}
@@ -157,12 +157,16 @@ def test_graph_tables_are_consistent(spark, tables):
 
 def test_incremental_merge_equals_pick_one(spark, tables, scratch):
     from skylark.plans import link_jobs as J
-    parsed = J.stage_classified_dump(read_table(spark, tables, "page_dump"), f"{scratch}/parsed")
-    first = J.incremental_adjacency_merge(parsed, f"{scratch}/table")
-    again = J.incremental_adjacency_merge(parsed, f"{scratch}/table")  # all files already applied
-    pick = L.merge_pages_pick_one(J.accepted(parsed)).select("page", "links")
-    assert rows_of(first.select("page", "links")) == rows_of(pick)
-    assert rows_of(again) == rows_of(first)
+    dump = read_table(spark, tables, "page_dump")
+    last = dump.agg(F.max("dump_file")).first()[0]
+    J.incremental_adjacency_merge(dump.where(F.col("dump_file") < last), scratch)
+    both = J.incremental_adjacency_merge(dump, scratch)  # adds the last file
+    again = J.incremental_adjacency_merge(dump, scratch)  # all files are already applied
+    records = L.extract_links(dump)
+    first = records.groupBy("page").agg(F.min("dump_file").alias("first_file"))
+    expected = L.merge_pages_pick_one(records).select("page", "links").join(first, "page")
+    assert rows_of(both) == rows_of(expected)
+    assert rows_of(again) == rows_of(both)
 
 
 def test_rank_pages_job_outputs(dump, scratch):

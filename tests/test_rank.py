@@ -1,10 +1,10 @@
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from skylark.operators import graph as G
 from skylark.operators import rank as R
-from skylark.plans import link_jobs as J
 from skylark.queries import snapshot as Q
 from skylark.sources.snapshot import snapshot_records, snapshot_rejects
 
@@ -22,7 +22,7 @@ def lines_df(spark, lines):
 
 def ranks_of(spark, lines, iterations, initial=None):
     recs = snapshot_records(lines_df(spark, lines))
-    graph = J.rank_graph(recs.select("page", "links"))
+    graph = R.prepare_graph(recs.select("page", "links"))
     return {r["page"]: r["rank"] for r in R.pagerank(graph, 0.15, iterations, initial=initial).collect()}
 
 
@@ -37,7 +37,7 @@ def test_fixture_ranks(spark):
 
 def test_top_pages_order(spark):
     recs = snapshot_records(lines_df(spark, FIXTURE))
-    top = R.top_ranked(R.pagerank(J.rank_graph(recs.select("page", "links")), 0.15, 10), 100).collect()
+    top = R.top_ranked(R.pagerank(R.prepare_graph(recs.select("page", "links")), 0.15, 10), 100).collect()
     assert [r["page"] for r in top] == ["C", "D", "A", "B", "F", "E"]
     assert [r["position"] for r in top] == [1, 2, 3, 4, 5, 6]
 
@@ -120,7 +120,7 @@ def test_resume_uses_given_ranks(spark, tables, snapshot_graph):
 
 def test_resume_in_two_legs(spark):
     recs = snapshot_records(lines_df(spark, FIXTURE))
-    graph = J.rank_graph(recs.select("page", "links"))
+    graph = R.prepare_graph(recs.select("page", "links"))
     three = R.pagerank(graph, 0.15, 3)
     then_seven = {r["page"]: r["rank"] for r in R.pagerank(graph, 0.15, 7, initial=three).collect()}
     for page, value in TEN_STEPS.items():
@@ -141,6 +141,14 @@ def test_iteration_stats(spark, tables):
     assert all(r["rank_sum"] == pytest.approx(1.0, abs=1e-9) for r in stats)
 
 
+def test_iteration_stats_of_a_small_graph(spark):
+    adjacency = snapshot_records(lines_df(spark, FIXTURE)).select("page", "links")
+    start, one = sorted(R.iteration_stats(R.prepare_graph(adjacency), 0.15, 1).collect())
+    assert start["dangling_mass"] == pytest.approx(2 / 6)
+    assert one["dangling_mass"] == pytest.approx(ONE_STEP["D"] + ONE_STEP["F"])
+    assert one["l1_change"] == pytest.approx(sum(abs(r - 1 / 6) for r in ONE_STEP.values()))
+
+
 def test_reports(spark, tables):
     top = Q.top_pages(spark, tables).collect()
     spaced = {r["position"]: r["line"] for r in Q.ranks_report_spaced(spark, tables).collect()}
@@ -160,17 +168,18 @@ def test_rank_step_moves_no_edges(spark, tables):
         plan = R.rank_step(graph, ranks, metrics["dangling_mass"])._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Edges and ranks are read bucket by bucket: the only exchange is the
-    # per-target sum.
-    assert plan.count("Exchange") == 1
-    assert "Exchange hashpartitioning(dst" in plan
-
-
-def test_hot_sources_take_the_broadcast_path(spark):
-    recs = snapshot_records(lines_df(spark, FIXTURE))
-    adj = recs.select("page", "links")
-    graph = R.prepare_graph(G.graph_vertices(adj), G.weighted_edges(adj), min_hot_degree=1)
-    assert graph.hot_edges is not None and graph.hot_edges.count() > 0
+    # Only the ranks of sources and the sums per target move.
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+?)#\d+L?(?:, (\w+?)#)?", plan)
+    assert sorted(exchanges) == [("dst", ""), ("src", "block")]
+    moved = plan[plan.index("Exchange hashpartitioning(src"):]
+    assert "share" not in moved
+
+
+def test_links_of_a_page_in_several_blocks(spark):
+    lines = FIXTURE[1:] + ["A~-1.0~[B~C~B~C]"]  # parallel links leave the ranks as they are
+    adjacency = snapshot_records(lines_df(spark, lines)).select("page", "links")
+    graph = R.prepare_graph(adjacency, buckets=3, block_links=1)
+    assert graph.edges.where("src = 'A'").agg(F.max("block")).first()[0] == 3
     ten = {r["page"]: r["rank"] for r in R.pagerank(graph, 0.15, 10).collect()}
     for page, value in TEN_STEPS.items():
         assert ten[page] == pytest.approx(value, abs=1e-11)
@@ -179,7 +188,7 @@ def test_hot_sources_take_the_broadcast_path(spark):
 def test_several_alphas_in_one_loop(spark):
     recs = snapshot_records(lines_df(spark, FIXTURE))
     adj = recs.select("page", "links")
-    graph = J.rank_graph(adj)
+    graph = R.prepare_graph(adj)
     both = R.pagerank_for_alphas(graph, [0.15, 0.5], 10).collect()
     at_15 = {r["page"]: r["rank"] for r in both if r["alpha"] == 0.15}
     at_50 = {r["page"]: r["rank"] for r in both if r["alpha"] == 0.5}

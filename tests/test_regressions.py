@@ -1,5 +1,7 @@
 """Small inputs, made up here, for rules that larger tables seldom touch."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,18 +38,17 @@ def test_scoring_quarantines_lines_with_a_bad_label_and_feature(spark, tables):
 
 
 def test_ranks_that_do_not_settle_are_an_error(spark):
-    vertices = spark.createDataFrame([("a", 1), ("b", 1), ("c", 1)], "page string, out_degree long")
-    edges = spark.createDataFrame([("a", "b", 1), ("b", "a", 1), ("c", "a", 1)], "src string, dst string, multiplicity long")
-    graph = R.prepare_graph(vertices, edges, buckets=2)
+    adjacency = spark.createDataFrame([("a", ["b"]), ("b", ["a"]), ("c", ["a"])], "page string, links array<string>")
+    graph = R.prepare_graph(adjacency, buckets=2)
     with pytest.raises(RuntimeError):
         R.pagerank_converged(graph, max_iterations=2)
 
 
 def test_incremental_summaries_run_again(spark, tables, scratch):
     feed = read_table(spark, tables, "observations").limit(3000)
-    runs = [rows_of(weather_jobs.incremental_station_summaries(feed, f"{scratch}/table", f"{scratch}/staged",
-                                                               days_per_commit=50)) for _ in range(2)]
+    runs = [rows_of(weather_jobs.incremental_station_summaries(feed, scratch)) for _ in range(2)]
     assert runs[0] == runs[1]
+    assert len(os.listdir(f"{scratch}/summaries")) == 1  # the second run stored nothing
 
 
 def test_components(spark):

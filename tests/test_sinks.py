@@ -1,38 +1,33 @@
-from skylark.sinks.versioned import BatchOutputs, VersionedTable, apply_batches
-from tests.helpers import rows_of
+from pyspark.sql import functions as F
 
+from skylark.sinks.batches import BatchStore
+from tests.helpers import rows_of
 
-def test_versioned_table_ignores_unlogged_snapshots(spark, scratch):
-    table = VersionedTable(spark, f"{scratch}/t")
-    table.commit(spark.createDataFrame([("a", 1)], "k string, n long"), "b1")
-    # A stop after writing a snapshot but before logging it leaves an
-    # unnamed folder behind; it must never be read.
-    spark.createDataFrame([("zzz", 99)], "k string, n long").write.parquet(f"{scratch}/t/v=00000002-orphan")
-    table.commit(spark.createDataFrame([("a", 1), ("b", 2)], "k string, n long"), "b2")
-    assert rows_of(table.current()) == [("a", 1), ("b", 2)]
-    assert table.applied_batches() == {"b1", "b2"}
 
+def numbers(spark, *rows):
+    return spark.createDataFrame(rows, "batch string, n long")
 
-def test_apply_batches_skips_applied(spark, scratch):
-    rows = {"d1": [("a", 1)], "d2": [("a", 2), ("b", 5)], "d3": [("b", 1)]}
 
-    def batch_rows(names):
-        return spark.createDataFrame([r for n in names for r in rows[n]], "k string, n long")
+def test_runs_that_were_not_logged_are_ignored(spark, scratch):
+    store = BatchStore(spark, scratch)
+    first = numbers(spark, ("b1", 1), ("b/2", 2))
+    store.commit(first, {"x": first})
+    # A stop after writing a run but before logging it leaves it behind.
+    numbers(spark, ("b1", 99), ("b3", 99)).write.partitionBy("batch").parquet(f"{scratch}/x/run=stopped")
+    assert rows_of(store.read("x", "n long").select("batch", "n")) == [("b/2", 2), ("b1", 1)]
+    assert store.has("b1") and not store.has("b3")
 
-    def merge(current, batch):
-        both = batch if current is None else current.unionByName(batch)
-        return both.groupBy("k").sum("n").withColumnRenamed("sum(n)", "n")
 
-    table = VersionedTable(spark, f"{scratch}/t")
-    apply_batches(table, ["d1", "d2"], batch_rows, merge)
-    final = apply_batches(table, ["d1", "d2", "d3"], batch_rows, merge, per_commit=2)
-    assert rows_of(final) == [("a", 3), ("b", 6)]
+def test_only_new_batches_are_pending(spark, scratch):
+    store = BatchStore(spark, scratch)
+    rows = spark.createDataFrame([("d1", 1), ("d2", 2), (None, 3), ("", 4)], "day string, n long")
+    assert store.pending(rows, F.col("day")).count() == 4
+    store.commit(numbers(spark, ("d1", 0), ("-", 0)), {})
+    assert rows_of(store.pending(rows, F.col("day")).select("n")) == [(2,)]
 
 
-def test_batch_outputs_once_per_batch(spark, scratch):
-    sink = BatchOutputs(spark, f"{scratch}/s")
-    sink.commit(0, {"x": spark.createDataFrame([(1,)], "v long")})
-    sink.commit(0, {"x": spark.createDataFrame([(1,)], "v long")})  # a replay
-    sink.commit(1, {"x": spark.createDataFrame([(2,)], "v long")})
-    assert rows_of(sink.read("x", "v long")) == [(1,), (2,)]
-    assert rows_of(sink.read("y", "v long")) == []
+def test_outputs_without_rows(spark, scratch):
+    store = BatchStore(spark, scratch)
+    assert rows_of(store.read("x", "n long")) == []
+    store.commit(numbers(spark, ("b1", 0)), {"x": numbers(spark).limit(0)})
+    assert rows_of(store.read("x", "n long")) == [] and store.has("b1")

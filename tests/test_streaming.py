@@ -85,10 +85,9 @@ def test_incremental_summaries_resume(spark, tables, scratch):
         WJ.utc_day(F.col("mid"))).collect()[0][0]
     # The first run sees only the days before the cutoff day, complete.
     WJ.incremental_station_summaries(feed.where(day < F.lit(cutoff)),
-                                     f"{scratch}/table", f"{scratch}/staged-1", days_per_commit=5)
+                                     f"{scratch}/table")
     # The second run sees the whole feed; days applied by the first run are skipped.
-    resumed = WJ.incremental_station_summaries(feed, f"{scratch}/table", f"{scratch}/staged-2",
-                                               days_per_commit=5)
+    resumed = WJ.incremental_station_summaries(feed, f"{scratch}/table")
     readings = W.temperature_readings(typed_observations(feed))
     expected = W.with_means(W.summarize(readings, ["station_id"]))
     cols = ["station_id", "tmin_sum", "tmin_count", "tmax_sum", "tmax_count", "tmin_avg", "tmax_avg"]
