@@ -185,3 +185,27 @@ def test_rank_pages_job_outputs(dump, scratch):
     report = [line for line in open(glob.glob(f"{scratch}/job/top/part-*")[0]).read().splitlines()]
     assert [line.split("    ")[0] for line in report] == sorted(top, key=lambda p: top[p][0])
     assert spark.read.parquet(f"{scratch}/job/rejected").count() == 5
+
+
+def test_reports_on_a_small_graph(spark):
+    records = spark.createDataFrame(
+        [("f1", "A", ["B", "X"]), ("f2", "A", ["B"]), ("f2", "A", ["B"]), ("f1", "B", ["X"]), ("f1", "C", [])],
+        "dump_file string, page string, links array<string>")
+    assert rows_of(L.repeated_pages(records)) == [("A", 3, 2, 2)]
+    adj = L.merge_pages_pick_one(records).select("page", "links")
+    vertices, edges = G.graph_vertices(adj), G.graph_edges(adj)
+    assert rows_of(edges) == [("A", "B"), ("B", "X")]
+    assert rows_of(G.dangling_pages(vertices)) == [("C", True), ("X", False)]
+    assert rows_of(G.pages_without_inlinks(adj, edges)) == [("A", 1), ("C", 0)]
+    both = spark.createDataFrame([("A", "X"), ("A", "X"), ("B", "X"), ("A", "B")], "src string, dst string")
+    assert rows_of(G.unresolved_link_targets(adj, both)) == [("X", 2)]
+    assert rows_of(G.top_in_degree(adj, 3)) == [("A", 0), ("B", 1), ("X", 1)]
+    assert rows_of(G.adjacency_with_targets(adj)) == [("A", ("B",)), ("B", ("X",)), ("C", ()), ("X", ())]
+
+
+def test_unranked_snapshot_of_a_dump(dump, scratch):
+    from skylark.plans import link_jobs as J
+    lines = {r["page"]: r["line"] for r in J.build_graph_snapshot_job(dump, scratch).collect()}
+    assert lines["A"] == "A~-1.0~[B~C]" and lines["C"] == "C~-1.0~[]" and lines["a b"] == "a b~-1.0~[]"
+    written = dump.sparkSession.read.text(f"{scratch}/graph").collect()
+    assert sorted(r["value"] for r in written) == sorted(lines.values())
