@@ -1,11 +1,11 @@
 """Finding benchmark items in training documents.
 
-Rare word sequences seed the search: a document and an item that share one may
-hold the same passage.  A sequence is rare if it occurs not much more often in
-the corpus than the item's other sequences do, so an item that was copied very
-often keeps its seeds.  The part of the document around its seeds is then
-aligned with the item by the Smith-Waterman algorithm on words, which also
-scores edited and paraphrased copies, with words changed, added or left out.
+Short word sequences seed the search: a document and an item that share one may
+hold the same passage, however often the sequence occurs elsewhere.  Passages
+with too few words of the item to reach the wanted score are left out first.
+The others are aligned with the item by the Smith-Waterman algorithm on words,
+which also scores edited and paraphrased copies, with words changed, added or
+left out.
 """
 
 from __future__ import annotations
@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.llm.sized import join_narrow, stored
-from skylark.llm.textblocks import TextBlock, text_blocks, word_hashes, word_spans
+from skylark.llm.textblocks import TextBlock, mix, text_blocks, word_hashes, word_spans
 from skylark.tables import read_table
 
 #: Words in a seed.
 SEED_WORDS = 3
-#: A sequence is no seed if it is so many times as frequent as the item's median.
-COMMON = 10
+#: Seeds, and words of passages, compared with items at a time.
+SEEDS, PASSAGE_WORDS = 500_000, 2_000_000
 #: Text of the benchmark that is searched for at a time, in bytes.
 GROUP_BYTES = 8_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -94,16 +94,14 @@ class ItemIndex:
         self.sequences, self.start, self.length = np.unique(hashes[order], return_index=True, return_counts=True)
         self.filter = np.zeros(1 << 22, bool)
         self.filter[self.sequences >> np.uint64(42)] = True
-        self.rare = np.ones(len(self.owners), bool)
+        self.sizes = np.array([len(w) for w in self.words], np.int64)
+        self.members = np.zeros(1 << 24, bool)
+        if self.words:
+            self.members[self._member(np.concatenate(self.words), np.repeat(np.arange(len(self.words)), self.sizes))] = True
 
-    def choose_rare(self, frequency: np.ndarray) -> None:
-        """Keep as seeds what is not too frequent beside the rest of its item."""
-        frequency = np.repeat(frequency, self.length)
-        order = np.lexsort((frequency, self.owners))
-        owners, start, count = np.unique(self.owners[order], return_index=True, return_counts=True)
-        median = np.zeros(len(self.words))
-        median[owners] = frequency[order][start + count // 2]
-        self.rare = frequency <= COMMON * np.maximum(median[self.owners], 1)
+    @staticmethod
+    def _member(words: np.ndarray, items: np.ndarray) -> np.ndarray:
+        return mix(words + mix(items.astype(np.uint64) + np.uint64(1))) >> np.uint64(40)
 
     def find(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The block's words, the first word of each text, and the places and
@@ -119,22 +117,52 @@ class ItemIndex:
     def matches(self, block: TextBlock, least: float) -> Iterator[tuple[int, int, float, int, int]]:
         """Text, item, score and word range of each item found in the block."""
         words, first, places, numbers = self.find(block)
-        entry = np.arange(self.length[numbers].sum()) + np.repeat(
-            self.start[numbers] - np.cumsum(self.length[numbers]) + self.length[numbers], self.length[numbers])
-        place = np.repeat(places, self.length[numbers])[self.rare[entry]]
-        entry = entry[self.rare[entry]]
-        text, item = np.searchsorted(first, place, "right") - 1, self.owners[entry]
+        texts = np.searchsorted(first, places, "right") - 1
+        # Whole texts are taken together, up to about SEEDS pairs of place and item.
+        ends = np.append(np.flatnonzero(np.diff(texts)) + 1, len(texts)) if len(texts) else np.empty(0, np.int64)
+        groups = np.cumsum(self.length[numbers])[ends - 1] // SEEDS
+        cuts = ends[:-1][np.diff(groups) > 0]
+        for own in np.split(np.arange(len(texts)), cuts):
+            yield from self._matches(words, first, texts[own], places[own], numbers[own], least)
+
+    def _matches(self, words: np.ndarray, first: np.ndarray, texts: np.ndarray, places: np.ndarray,
+                 numbers: np.ndarray, least: float) -> Iterator[tuple[int, int, float, int, int]]:
+        if not len(texts):
+            return
+        length = self.length[numbers]
+        entry = np.arange(length.sum()) + np.repeat(self.start[numbers] - np.cumsum(length) + length, length)
+        text, place, item = np.repeat(texts, length), np.repeat(places, length), self.owners[entry]
         order = np.lexsort((place, item, text))
         text, item, place, offset = text[order], item[order], place[order], self.offsets[entry][order]
-        if not len(text):
-            return
-        new = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(item, prepend=-1))
-        for a, b in zip(new, np.append(new[1:], len(text)), strict=True):
+        pair = (np.diff(text, prepend=-1) != 0) | (np.diff(item, prepend=-1) != 0)
+        near = np.flatnonzero(pair | (np.diff(place, prepend=0) > self.sizes[item]))
+        last = np.append(near[1:], len(text)) - 1
+        size = self.sizes[item[near]]
+        low = np.maximum(first[text[near]], place[near] - size)
+        high = np.minimum(first[text[near] + 1], place[last] + SEED_WORDS + size)
+        able = self._shared_words(words, low, high, item[near]) >= least * size
+        new = np.flatnonzero(pair)
+        able = np.logical_or.reduceat(able, np.searchsorted(near, new))
+        stops = np.append(new[1:], len(text))
+        for a, b in zip(new[able], stops[able], strict=True):
             low, high = first[text[a]], first[text[a] + 1]
             score, start, stop = self._best(words[low:high], self.words[item[a]], place[a:b] - low, offset[a:b], least)
             if score >= least:
                 yield int(text[a]), int(item[a]), score, start, stop
 
+    def _shared_words(self, words: np.ndarray, low: np.ndarray, high: np.ndarray, items: np.ndarray) -> np.ndarray:
+        """How many words of each passage its item has: never too few, but
+        sometimes too many, as equal hashes are not told apart."""
+        count, sizes = np.zeros(len(low), np.int64), high - low
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // PASSAGE_WORDS)) + 1
+        for part in np.split(np.arange(len(low)), cuts):
+            size = sizes[part]
+            start = np.cumsum(size) - size
+            place = np.arange(size.sum()) + np.repeat(low[part] - start, size)
+            known = self.members[self._member(words[place], np.repeat(items[part], size))]
+            count[part] = np.add.reduceat(known.astype(np.int64), start)
+        return count
+
     @staticmethod
     def _best(text: np.ndarray, item: np.ndarray, places: np.ndarray, offsets: np.ndarray,
               least: float) -> tuple[float, int, int]:
@@ -145,8 +173,8 @@ class ItemIndex:
         for near in np.split(places, np.flatnonzero(np.diff(places) > size) + 1):
             low = max(0, int(near[0]) - size)
             passage = text[low:int(near[-1]) + SEED_WORDS + size]
-            # Only words of the item can add to the score.
-            if np.isin(passage, item).sum() >= least * size:
+            # Only words that both have can add to the score.
+            if min(np.isin(passage, item).sum(), np.isin(item, passage).sum()) >= least * size:
                 score, a, b = align(item, passage)
                 best = max(best, (score / (MATCH * size), low + a, low + b))
         return best
@@ -174,29 +202,10 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).toArrow()
         index = ItemIndex(rows.column("item_id").to_pylist(), rows.column("text").to_pylist())
         if len(index.sequences):
-            index.choose_rare(_frequencies(texts, index))
             result = result.unionByName(texts.mapInArrow(_matcher(texts, index, least), schema))
     return result
 
 
-def _frequencies(texts: DataFrame, index: ItemIndex) -> np.ndarray:
-    """How often each indexed sequence occurs in all texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(index)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(len(shared.value.sequences), np.int64)
-        for block in text_blocks(batches):
-            total += np.bincount(shared.value.find(block)[3], minlength=len(total))
-        found = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(total[found])], ["sequence", "n"])
-
-    counts = (texts.select("text").mapInArrow(count, "sequence long, n long")
-              .groupBy("sequence").agg(F.sum("n").alias("n")).toArrow())
-    frequency = np.zeros(len(index.sequences), np.int64)
-    frequency[counts.column("sequence").to_numpy()] = counts.column("n").to_numpy()
-    return frequency
-
-
 def _matcher(texts: DataFrame, index: ItemIndex, least: float):
     shared = texts.sparkSession.sparkContext.broadcast(index)
 

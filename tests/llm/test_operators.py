@@ -139,6 +139,17 @@ def test_benchmark_passages_are_found(spark, docs, empty):
     assert decontaminate.find_benchmark_items(empty, benchmark).count() == 0
 
 
+def test_edited_copies_are_found_however_many_there_are(spark):
+    rng = random.Random(8)
+    item = [f"word{i}" for i in range(30)]
+    copy = [f"other{i}" if i % 5 == 4 else w for i, w in enumerate(item)]
+    texts = [" ".join([*(f"w{rng.randrange(10**6)}" for _ in range(40)), *copy, f"end{i}"]) for i in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontaminate.find_benchmark_items(docs, benchmark).collect()
+    assert sorted(r["doc_id"] for r in found) == list(range(50))
+
+
 def test_tokens_equal_the_library(docs, spark, scratch):
     from tokenizers import Tokenizer
     path = transducer.tokenizer_file("word_bpe_49k.json")
