@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skylark.llm.logistic import fit_logistic, predict_logistic
@@ -29,8 +29,11 @@ from skylark.tables import read_table
 
 ORDER = 6
 DISCOUNT = 0.75
-#: Byte sequences in the model; beyond it the rarest ones are left to backoff.
+#: Byte sequences whose evidence is sent to all tasks.  That of rarer ones is
+#: joined to the documents that hold them.
 MODEL_GRAMS = 1_500_000
+#: Documents with rare sequences up to which these are broadcast.
+RARE_ROWS = 200_000
 #: Labelled documents, at most, for the logistic fit.
 FIT_ROWS = 20_000
 #: Words in a passage.
@@ -105,51 +108,16 @@ class Lookup:
         return np.where(known, self.values[slots], np.float32(0)), known
 
 
-class TwoClassModel:
-    """Log-likelihood differences of grams under the two classes."""
-
-    def __init__(self, grams: np.ndarray, everywhere: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray):
-        """Grams with their counts in all texts, toxic and ordinary ones."""
-        order = np.argsort(grams)
-        grams = grams[order]
-        shared = self._shared(grams)
-        difference = np.zeros(len(grams))
-        contexts, of = np.unique(grams >> np.uint64(8), return_inverse=True)
-        unseen = np.zeros(len(contexts))
-        for counts, sign in ((toxic[order].astype(float), 1), (ordinary[order].astype(float), -1)):
-            total = np.bincount(of, counts, len(contexts))
-            kinds = np.bincount(of, counts > 0, len(contexts))
-            # Half a pseudo-count from the shared model for every context.
-            backoff = (DISCOUNT * kinds + 0.5) / (total + 0.5)
-            own = np.maximum(counts - DISCOUNT, 0) / (total[of] + 0.5)
-            difference += sign * np.log(own + backoff[of] * shared)
-            unseen += sign * np.log(backoff)
-        self.seen, self.unseen = Lookup(grams, difference), Lookup(contexts, unseen)
-
-    @staticmethod
-    def _shared(grams: np.ndarray) -> np.ndarray:
-        """Kneser-Ney probability of each gram's last byte after one byte less
-        of context, from the number of different contexts it follows."""
-        probability = np.full(len(grams), 1 / 256)
-        for size in range(1, ORDER):
-            mask = np.uint64((1 << (8 * size)) - 1)
-            short, of, kinds = np.unique(grams & mask, return_inverse=True, return_counts=True)
-            _, context = np.unique(short >> np.uint64(8), return_inverse=True)
-            total = np.bincount(context, kinds)
-            follow = np.bincount(context)
-            own = (np.maximum(kinds - DISCOUNT, 0) / total[context])[of]
-            probability = own + (DISCOUNT * follow / total)[context][of] * probability
-        return probability
-
-    def evidence(self, grams: np.ndarray) -> np.ndarray:
-        """Toxic minus ordinary log-likelihood of each gram."""
-        result, known = self.seen.get(grams)
+def evidence(grams: np.ndarray, common: Lookup, rare: Lookup | None = None) -> np.ndarray:
+    """Toxic minus ordinary log-likelihood of each gram."""
+    result, known = common.get(grams)
+    if rare is not None:
         rest = np.flatnonzero(~known)
-        result[rest] = self.unseen.get(grams[rest] >> np.uint64(8))[0]
-        return result
+        result[rest] = rare.get(grams[rest])[0]
+    return result
 
 
-def figures(block: TextBlock, model: TwoClassModel) -> np.ndarray:
+def figures(block: TextBlock, common: Lookup, rare: Lookup | None = None) -> np.ndarray:
     """Per text: evidence per word overall, of its top passage and top word,
     and of the second word."""
     begin, end, number, first = distinct_words(block)
@@ -157,7 +125,7 @@ def figures(block: TextBlock, model: TwoClassModel) -> np.ndarray:
     if not len(begin):
         return result
     grams, starts = word_grams(block.data, begin, end)
-    words = np.add.reduceat(model.evidence(grams).astype(float), starts)[number]
+    words = np.add.reduceat(evidence(grams, common, rare).astype(float), starts)[number]
     sums = np.concatenate([[0], np.cumsum(words)])
     for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
         if b > a:
@@ -192,20 +160,87 @@ def _count_grams(docs: DataFrame) -> DataFrame:
     return counts.groupBy("gram").agg(*[F.sum(c).alias(c) for c in ("everywhere", "toxic", "ordinary")])
 
 
-def _train_model(docs: DataFrame) -> TwoClassModel:
-    """Collect the counts of at most ``MODEL_GRAMS`` grams and build the model.
+def _shared_probability(counts: DataFrame) -> DataFrame:
+    """Kneser-Ney probability of a gram's last byte after one byte less of
+    context, from the number of different contexts it follows.
 
-    All texts are counted.  If there are more grams, the least count that fits
-    the bound is found first, and rarer grams are left to the shared backoff.
+    Returns ``suffix``, the gram without its first byte, and ``shared``.
     """
-    counts = stored(_count_grams(docs), "gram-counts")
-    level, kept = 1, counts.count()
+    levels, level = [], counts.select(F.col("gram").alias("suffix"), F.lit(1).alias("kinds"))
+    for size in range(ORDER - 1, 0, -1):
+        level = stored(level.groupBy(_suffix("suffix", size).alias("suffix")).agg(F.sum("kinds").alias("kinds")),
+                       f"gram-suffixes-{size}")
+        levels.append((size, level))
+    result = None
+    for size, level in reversed(levels):
+        level = level.withColumn("context", F.shiftright("suffix", 8))
+        contexts = level.groupBy("context").agg(F.sum("kinds").alias("total"), F.count(F.lit(1)).alias("follow"))
+        level = level.join(contexts, "context")
+        if result is None:
+            level = level.withColumn("shorter", F.lit(1 / 256))
+        else:
+            level = (level.withColumn("end", _suffix("suffix", size - 1))
+                     .join(result.select(F.col("suffix").alias("end"), F.col("shared").alias("shorter")), "end"))
+        own = F.greatest(F.col("kinds") - DISCOUNT, F.lit(0.0)) / F.col("total")
+        result = level.select("suffix", (own + DISCOUNT * F.col("follow") / F.col("total") * F.col("shorter")).alias("shared"))
+    return result
+
+
+def _suffix(gram: str, size: int) -> Column:
+    return F.col(gram).bitwiseAND(F.lit((1 << (8 * size)) - 1))
+
+
+def gram_evidence(counts: DataFrame) -> DataFrame:
+    """``gram``, ``everywhere`` and its ``evidence``: the toxic minus the ordinary
+    log-likelihood of its last byte."""
+    counts = counts.withColumn("context", F.shiftright("gram", 8)).withColumn("suffix", _suffix("gram", ORDER - 1))
+    classes = ("toxic", "ordinary")
+    contexts = counts.groupBy("context").agg(
+        *[F.sum(c).alias(f"{c}_total") for c in classes],
+        *[F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_kinds") for c in classes])
+    likelihood = []
+    for c in classes:
+        # Half a pseudo-count from the shared model for every context.
+        total = F.col(f"{c}_total") + 0.5
+        backoff = (DISCOUNT * F.col(f"{c}_kinds") + 0.5) / total
+        likelihood.append(F.log(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total + backoff * F.col("shared")))
+    return (counts.join(contexts, "context").join(_shared_probability(counts), "suffix")
+            .select("gram", "everywhere", (likelihood[0] - likelihood[1]).cast("float").alias("evidence")))
+
+
+def _common_evidence(grams: DataFrame) -> tuple[Lookup, DataFrame | None]:
+    """The evidence of the most frequent grams, at most ``MODEL_GRAMS``, and the
+    table of all others, if there are any."""
+    level, total = 1, grams.count()
+    kept = total
     while kept > MODEL_GRAMS:
         level *= 2
-        kept = counts.where(F.col("everywhere") >= level).count()
-    table = counts.where(F.col("everywhere") >= level).toArrow()
-    columns = [table.column(c).to_numpy() for c in ("gram", "everywhere", "toxic", "ordinary")]
-    return TwoClassModel(columns[0].astype(np.uint64), *columns[1:])
+        kept = grams.where(F.col("everywhere") >= level).count()
+    table = grams.where(F.col("everywhere") >= level).select("gram", "evidence").toArrow()
+    common = Lookup(table.column("gram").to_numpy().astype(np.uint64), table.column("evidence").to_numpy())
+    return common, grams.where(F.col("everywhere") < level) if kept < total else None
+
+
+def _rare_evidence(texts: DataFrame, common, rare: DataFrame) -> DataFrame:
+    """For each text, by ``key``, the grams that are not common and their evidence."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            begin, end, number, first = distinct_words(block)
+            if not len(begin):
+                continue
+            grams, _ = word_grams(block.data, begin, end)
+            unknown = ~common.value.get(grams)[1]
+            word = np.repeat(np.arange(len(begin)), end - begin + 1)[unknown]
+            grams, count = grams[unknown], np.bincount(word, minlength=len(begin))
+            start, size = np.cumsum(count) - count, count[number]
+            text = np.repeat(np.repeat(np.arange(len(block)), np.diff(first)), size)
+            place = np.arange(size.sum()) + np.repeat(start[number] - np.cumsum(size) + size, size)
+            yield pa.RecordBatch.from_arrays(
+                [block.rows.column("key").take(pa.array(text)), pa.array(grams[place].astype(np.int64))], ["key", "gram"])
+
+    found = texts.select("key", "text").mapInArrow(find, "key long, gram long").distinct()
+    return found.join(rare.select("gram", "evidence"), "gram").groupBy("key").agg(
+        F.collect_list("gram").alias("grams"), F.collect_list("evidence").alias("evidence"))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -226,12 +261,21 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = stored(known, "toxicity-labels")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counted = join_narrow(texts, known.where("not fit").select("doc_id", "toxic"), "doc_id", "left")
-    model = docs.sparkSession.sparkContext.broadcast(_train_model(counted)) if not docs.isEmpty() else None
+    grams = stored(gram_evidence(stored(_count_grams(counted), "gram-counts")), "gram-evidence")
+    common, rare = _common_evidence(grams)
+    common = docs.sparkSession.sparkContext.broadcast(common)
+    if rare is not None:
+        texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
+        texts = join_narrow(texts, stored(_rare_evidence(texts, common, rare), "rare-grams"), "key", "left", limit=RARE_ROWS)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
+            own = None
+            if "grams" in block.rows.schema.names:
+                own = Lookup(block.rows.column("grams").flatten().to_numpy().astype(np.uint64),
+                             block.rows.column("evidence").flatten().to_numpy())
             yield pa.RecordBatch.from_arrays(
-                [block.rows.column("doc_id"), *[pa.array(c) for c in figures(block, model.value).T]],
+                [block.rows.column("doc_id"), *[pa.array(c) for c in figures(block, common.value, own).T]],
                 ["doc_id", *FIGURES])
 
     columns = ", ".join(f"{c} double" for c in FIGURES)

@@ -201,6 +201,13 @@ def test_learned_scores_on_held_out_labels(spark, data_root, docs, empty):
         assert quality.judge_quality(table, labels).where("quality between 0 and 1").count() == table.count()
 
 
+def test_rare_words_keep_their_evidence(docs, spark, monkeypatch):
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id long, toxic int")
+    expected = sorted(map(tuple, toxicity.score_toxicity(docs, labels).collect()))
+    monkeypatch.setattr(toxicity, "MODEL_GRAMS", 300)
+    assert sorted(map(tuple, toxicity.score_toxicity(docs, labels).collect())) == expected
+
+
 def test_pipeline_keeps_columns_between_stages(spark, data_root, scratch):
     tables = os.path.join(data_root, "sf0.001")
     docs = spark.read.parquet(f"{tables}/documents.parquet")
