@@ -16,6 +16,10 @@ the sort is confined to those that may, and follows the way of induced sorting:
    of the suffixes one byte earlier: within equal suffixes, the byte in front
    decides, and the common prefix grows by one.  This is repeated up to the
    start of each run.
+4. **Counting.** A name is sorted by one task, so one with very many different
+   stretches is not sorted.  Its runs are cut into short ones, which are named
+   and decided in the same way.  The strings of those still open are hashed and
+   counted.
 """
 
 from __future__ import annotations
@@ -35,6 +39,10 @@ from skylark.tables import read_table
 SAMPLE = 16
 #: Sorted anchors handled at a time; a name's anchors stay together.
 GROUP_ROWS = 20_000
+#: Different stretches of a name beyond which its strings are counted, not sorted.
+CROWD = 500
+#: Strings in the short runs that such names are cut into.
+SHORT_RUN = 16
 RUN = "name long, stretch long, key long, anchor int, low int, high int"
 
 
@@ -129,6 +137,69 @@ def _runs(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, RUN)
 
 
+def _with_runs(texts: DataFrame, wanted: DataFrame, purpose: str) -> DataFrame:
+    """The texts that have wanted runs, with a list of these."""
+    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("name", "anchor", "low", "high", "decided")).alias("runs"))
+    return join_narrow(texts, stored(by_text, purpose), "key", limit=200_000)
+
+
+def _short_runs(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """The wanted runs cut at every ``SHORT_RUN`` bytes before their anchors."""
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            lists = block.rows.column("runs")
+            runs, text = lists.flatten(), np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
+            anchor, low, high = (runs.field(c).to_numpy().astype(np.int64) for c in ("anchor", "low", "high"))
+            near, far = (anchor - high) // SHORT_RUN, (anchor - low) // SHORT_RUN
+            count = far - near + 1
+            of = np.repeat(np.arange(len(count)), count)
+            part = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count - near, count)
+            # All strings that start between these two places share what the name covers.
+            last = anchor[of] - part * SHORT_RUN
+            low, high = np.maximum(low[of], last - SHORT_RUN + 1), np.minimum(high[of], last)
+            base, substring = block.bounds[text[of]], byte_hashes(block)
+            name = substring(base + last, length - SHORT_RUN + 1)
+            stretch = substring(base + low, high + length - low) ^ (high - low).astype(np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(name.view(np.int64)), pa.array(stretch.view(np.int64)), block.rows.column("key").take(pa.array(text[of])),
+                 *(pa.array(c.astype(np.int32)) for c in (anchor[of], low, high))],
+                ["name", "stretch", "key", "anchor", "low", "high"])
+
+    return _with_runs(texts, wanted, "crowded-runs").mapInArrow(cut, RUN)
+
+
+def _counted(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+    """Repeated ranges of the runs, found by counting all their strings."""
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            lists = block.rows.column("runs")
+            runs, text = lists.flatten(), np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
+            low, high = (runs.field(c).to_numpy().astype(np.int64) for c in ("low", "high"))
+            count = high - low + 1
+            start = np.arange(count.sum()) + np.repeat(low - np.cumsum(count) + count, count)
+            of = np.repeat(text, count)
+            yield pa.RecordBatch.from_arrays(
+                [block.rows.column("key").take(pa.array(of)), pa.array(start.astype(np.int32)),
+                 pa.array(byte_hashes(block)(block.bounds[of] + start, length).view(np.int64)),
+                 runs.field("decided").take(pa.array(np.repeat(np.arange(len(count)), count)))],
+                ["key", "start", "string", "decided"])
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                key, start = (batch.column(c).to_numpy() for c in ("key", "start"))
+                first = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)]))
+                last = np.append(first[1:], len(key)) - 1
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(key[first]), pa.array(start[first]), pa.array((start[last] + length).astype(np.int32))],
+                    ["key", "start", "stop"])
+
+    found = _with_runs(texts, wanted, "counted-runs").mapInArrow(strings, "key long, start int, string long, decided boolean")
+    repeated = found.groupBy("string").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("string")
+    return (join_narrow(found.where("not decided"), stored(repeated, "repeated-strings"), "string")
+            .select("key", "start").mapInArrow(join_up, "key long, start int, stop int"))
+
+
 def _induced(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Repeated ranges of the runs that only a sort can decide."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,8 +235,7 @@ def _induced(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
         if rows:
             yield ranges(rows)
 
-    by_text = wanted.groupBy("key").agg(F.collect_list(F.struct("name", "anchor", "low", "high", "decided")).alias("runs"))
-    return (join_narrow(texts, stored(by_text, "undecided-runs"), "key", limit=200_000)
+    return (_with_runs(texts, wanted, "undecided-runs")
             .mapInArrow(cut, "name long, key long, anchor int, decided boolean, before binary, after binary")
             .repartition("name").sortWithinPartitions("name", "after")
             .mapInArrow(sort, "key long, start int, stop int"))
@@ -192,16 +262,28 @@ def _merged(ranges: DataFrame) -> DataFrame:
             .mapInArrow(merge, "key long, starts array<int>, stops array<int>"))
 
 
-def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
-    """The byte ranges to remove, for ``texts`` with ``key`` and ``text``."""
-    runs = stored(_runs(texts, length), "anchor-runs")
+def _decided(runs: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """The ranges of runs that are repeated as a whole, and one run of each
+    stretch whose name also has others."""
     stretches = runs.groupBy("name", "stretch").agg(
         F.count(F.lit(1)).alias("n"), F.min(F.struct("key", "anchor", "low", "high")).alias("first"))
     stretches = stored(stretches.join(
         runs.groupBy("name").agg(F.count(F.lit(1)).alias("all")).where("all > 1"), "name"), "repeated-names")
     whole = (runs.join(stretches.where("n > 1").select("name", "stretch"), ["name", "stretch"])
              .select("key", F.col("low").alias("start"), (F.col("high") + length).alias("stop")))
-    wanted = stretches.where("n < all").select("name", "first.*", (F.col("n") > 1).alias("decided"))
+    return whole, stretches.where("n < all").select("name", "first.*", (F.col("n") > 1).alias("decided"))
+
+
+def repeated_ranges(texts: DataFrame, length: int) -> DataFrame:
+    """The byte ranges to remove, for ``texts`` with ``key`` and ``text``."""
+    whole, wanted = _decided(stored(_runs(texts, length), "anchor-runs"), length)
+    crowds = stored(wanted.groupBy("name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > CROWD).select("name"),
+                    "crowded-names")
+    if not crowds.isEmpty():
+        short = _short_runs(texts, join_narrow(wanted, crowds, "name", "left_semi"), length)
+        parts, rest = _decided(stored(short, "short-runs"), length)
+        whole = whole.unionByName(parts).unionByName(_counted(texts, rest, length))
+        wanted = join_narrow(wanted, crowds, "name", "left_anti")
     return _merged(whole.unionByName(_induced(texts, wanted, length)))
 
 

@@ -95,6 +95,23 @@ def test_repeated_text_matches_brute_force(docs, length):
     assert {tuple(r) for r in found.withColumn("kept", F.sha2("kept", 256)).collect()} == expected
 
 
+def test_passage_in_many_surroundings_is_not_sorted_by_one_task(spark, monkeypatch):
+    rng = random.Random(3)
+    passage = "".join(rng.choices("abcdefgh", k=200))
+    texts = ["".join(rng.choices("abcdefgh", k=90)) + passage + "".join(rng.choices("abcdefgh", k=90)) for _ in range(700)]
+    texts += texts[:5]
+    sorted_runs, induced = [], repeated_text._induced
+    monkeypatch.setattr(repeated_text, "_induced", lambda texts, wanted, length: (
+        sorted_runs.append(wanted), induced(texts, wanted, length))[1])
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]) for r in repeated_text.remove_repeated_text(table, 60).collect()}
+    assert all(r["count"] <= 500 for r in sorted_runs[0].groupBy("name").count().collect())
+    seen = Counter(t[a:a + 60] for t in texts for a in range(len(t) - 59))
+    for i, text in enumerate(texts):
+        gone = {b for a in range(len(text) - 59) if seen[text[a:a + 60]] > 1 for b in range(a, a + 60)}
+        assert kept[i].decode() == "".join(c for b, c in enumerate(text) if b not in gone)
+
+
 def test_shards_follow_the_mixture(docs, empty, monkeypatch):
     monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 20)
     rows = sharding.interleave_shards(docs, 7).collect()
