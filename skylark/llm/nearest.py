@@ -59,16 +59,22 @@ class TopK:
         scores = (values[rows] @ self.vectors[queries].T if exact
                   else vectors[rows] @ self.vectors[queries].astype(np.int64).T)
         able = (scores >= self.least[queries]) & (ids[rows][:, None] != self.ids[queries])
+        repeated = len(np.unique(ids[rows])) < len(rows)
         for column in np.flatnonzero(able.any(0)):
             chosen = np.flatnonzero(able[:, column])
             own = scores[chosen, column]
+            if repeated:
+                # Repeated rows take one place only.
+                pairs = np.column_stack([own.astype(np.int64), ids[rows[chosen]]])
+                chosen = chosen[np.unique(pairs, axis=0, return_index=True)[1]]
+                own = scores[chosen, column]
             if len(chosen) > self.k:
                 # Ties at the edge all stay, so that the smallest ids can win.
                 chosen = chosen[own >= np.partition(own, -self.k)[-self.k]]
                 own = scores[chosen, column]
             query = queries[column]
             found = self.best[query] + list(zip((-own).astype(np.int64).tolist(), ids[rows[chosen]].tolist(), strict=True))
-            self.best[query] = sorted(found)[:self.k]
+            self.best[query] = sorted(set(found))[:self.k]
             if len(self.best[query]) == self.k:
                 self.least[query] = -self.best[query][-1][0]
 
@@ -85,7 +91,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int) -> DataFrame:
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller ``vec_id``, and a query is no candidate of its own.  Rows whose
     id or vector is null, empty or holds a null take no part.  Vectors are only
-    compared with those of the same length.  Repeated queries count once.
+    compared with those of the same length.  Repeated rows count once.
 
     Queries are taken in groups of about ``QUERY_GROUP``.  Each group is sent to
     all tasks, and every task returns at most ``k`` rows per query.

@@ -206,6 +206,14 @@ def test_nearest_vectors_match_brute_force(spark):
     assert {tuple(r) for r in found} == expected
 
 
+def test_repeated_vectors_take_one_place(spark):
+    rows = [(0, [1, 0]), *[(1, [9, 0])] * 7, *[(i, [10 - i, 1]) for i in range(2, 9)]]
+    for order in (rows, [*rows[8:], *rows[:8]]):
+        table = spark.createDataFrame(order, "vec_id long, vector array<long>").coalesce(1)
+        found = nearest.nearest_vectors(table, F.col("vec_id") == 0, 5).orderBy("rank").collect()
+        assert [(r["vec_id"], r["score"]) for r in found] == [(1, 9), (2, 8), (3, 7), (4, 6), (5, 5)]
+
+
 def test_learned_scores_on_held_out_labels(spark, data_root, docs, empty):
     tables = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{tables}/labels.parquet")
