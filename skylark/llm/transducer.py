@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylark.llm.textblocks import TextBlock, text_blocks, word_hashes, word_spans
+from skylark.llm.textblocks import TextBlock, byte_hashes, text_blocks, word_hashes, word_spans
 from skylark.tables import read_table
 
 #: Compiled transitions that a task keeps.  Beyond it, runs are compiled again.
@@ -105,11 +105,27 @@ class Transducer:
             result[k] = ids
         return result
 
+    def _keys(self, block: TextBlock, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """A hash of each run.  Only runs with a special token's string, in
+        whatever case, are told apart by case, as the library does."""
+        keys, raw = word_hashes(block, begin, end), block.data.tobytes().lower()
+        places = []
+        for special in {s.encode().lower() for s in self.specials if s}:
+            at = raw.find(special)
+            while at >= 0:
+                places.append(at)
+                at = raw.find(special, at + 1)
+        if places:
+            runs = np.unique(np.searchsorted(begin, places, "right") - 1)
+            runs = runs[runs >= 0]
+            keys[runs] = byte_hashes(block)(begin[runs], end[runs] - begin[runs])
+        return keys
+
     def emitted(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The ids of the block's distinct runs, one after another, the length
         of each, the run at each place and the first place of each text."""
         begin, end, first = word_spans(block)
-        keys, sample, number = np.unique(word_hashes(block, begin, end), return_index=True, return_inverse=True)
+        keys, sample, number = np.unique(self._keys(block, begin, end), return_index=True, return_inverse=True)
         keys = keys.tolist()
         ids = [self.table.get(key) for key in keys]
         new = [k for k, known in enumerate(ids) if known is None]

@@ -184,6 +184,18 @@ def test_tokens_equal_the_library(docs, spark, scratch):
     assert sorted(map(tuple, token_files.read_token_files(spark, f"{scratch}/ids").collect())) == expected
 
 
+def test_special_strings_are_matched_by_case(spark):
+    from tokenizers import Tokenizer
+    path = transducer.tokenizer_file("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    # Made up for the test: a special token's string in several spellings.
+    texts = ["a <|endoftext|> b", "a <|ENDOFTEXT|> b", "x<|EndOfText|>y", "x<|endoftext|>y", "X<|endoftext|>Y"]
+    for order in (texts, texts[::-1]):
+        table = spark.createDataFrame(list(enumerate(order)), "doc_id long, text string").coalesce(1)
+        counts = {r["doc_id"]: r["n_tokens"] for r in transducer.count_tokens(table, path).collect()}
+        assert counts == {i: len(library.encode(t, add_special_tokens=False).ids) for i, t in enumerate(order)}
+
+
 @pytest.mark.parametrize("size", [0, 1, 511, 512, 3000])
 @pytest.mark.parametrize("limit", [1, 300, 2**32])
 def test_packed_ids_round_trip(size, limit):
