@@ -29,3 +29,21 @@ def join_narrow(big: DataFrame, narrow: DataFrame, keys, how: str = "inner",
     if narrow.limit(limit + 1).count() <= limit:
         narrow = F.broadcast(narrow)
     return big.join(narrow, keys, how)
+
+
+#: Keys of a join that are broadcast because they are frequent.
+FREQUENT_KEYS = 100_000
+
+
+def join_weighted(big: DataFrame, table: DataFrame, key: str, weight: str, total: int) -> DataFrame:
+    """Inner join with a table that has one row per key, however uneven the keys.
+
+    ``weight`` tells how many of the ``total`` rows of ``big`` hold the key.  At most
+    :data:`FREQUENT_KEYS` keys can have more than that share of all rows; they are
+    broadcast.  The others are shuffled, so no task gets many rows of one key.
+    ``big`` is read twice.
+    """
+    often = F.col(weight) * FREQUENT_KEYS > total
+    frequent = F.broadcast(table.where(often).drop(weight))
+    rest = big.join(F.broadcast(table.where(often).select(key)), key, "left_anti")
+    return big.join(frequent, key).unionByName(rest.join(table.where(~often).drop(weight), key))

@@ -74,10 +74,11 @@ def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text",
             start = stop
 
 
-def word_spans(block: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(block: TextBlock, blank: np.ndarray = _BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every run of non-blank bytes, and the number of
-    the first word of each text (with the total as last entry)."""
-    solid = ~_BLANK[block.data]
+    the first word of each text (with the total as last entry).  ``blank``
+    tells for each byte value whether it separates words."""
+    solid = ~blank[block.data]
     size = len(solid)
     starts, ends = solid.copy(), solid.copy()
     starts[1:] &= ~solid[:-1]
@@ -140,6 +141,15 @@ def shingle_sets(block: TextBlock, words: int) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
+def lowered_words(block: TextBlock, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The given words as strings, with A-Z lower-cased."""
+    ends = np.cumsum(end - begin)
+    places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(begin - ends + (end - begin), end - begin)
+    data = _LOWER[block.data[places]].astype(np.uint8)
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.LargeStringArray.from_buffers(len(begin), pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string())
+
+
 def byte_hashes(block: TextBlock) -> Callable[[np.ndarray, int | np.ndarray], np.ndarray]:
     """A function that hashes the ``length`` bytes from each given place."""
     size = len(block.data)
