@@ -43,14 +43,33 @@ GROUP_ROWS = 20_000
 CROWD = 500
 #: Strings in the short runs that such names are cut into.
 SHORT_RUN = 16
+#: Bytes of text that are searched for anchors at a time.
+SLICE = 1 << 18
 RUN = "name long, stretch long, key long, anchor int, low int, high int"
 
 
-def anchor_runs(block: TextBlock, length: int) -> Iterator[np.ndarray]:
+def anchor_runs(block: TextBlock, length: int) -> np.ndarray:
     """Name, stretch, text number, anchor, first and last start of each run.
 
-    Starts are the places where a string of ``length`` bytes begins.
+    Starts are the places where a string of ``length`` bytes begins.  The block is
+    searched slice by slice, so that memory doesn't grow with the length of a text.
     """
+    found, start, size = [], 0, len(block.data)
+    while start + length <= size:
+        stop = min(start + max(SLICE, 4 * length), size)
+        bounds = np.clip(block.bounds, start, stop) - start
+        runs = _slice_runs(TextBlock(block.rows, block.data[start:stop], bounds), length)
+        start, shift = stop - length + 1, start
+        if len(runs) and stop < size and runs[-1, 5] + shift == stop - length:
+            # The next slice may continue the last run, so it finds that run anew.
+            start, runs = runs[-1, 4] + shift, runs[:-1]
+        runs[:, 3:] += (shift - block.bounds[runs[:, 2]])[:, None]
+        found.append(runs)
+    return np.concatenate(found) if found else np.empty((0, 6), np.int64)
+
+
+def _slice_runs(block: TextBlock, length: int) -> np.ndarray:
+    """The runs of a slice, with places counted from its start."""
     size, half = len(block.data), length // 2
     ends = np.repeat(block.bounds[1:], np.diff(block.bounds))
     starts = np.flatnonzero(np.arange(size) + length <= ends)
@@ -60,7 +79,7 @@ def anchor_runs(block: TextBlock, length: int) -> Iterator[np.ndarray]:
     # The least hash of each window, found from the minima of the parts before
     # and after the next multiple of the window's size.  The place in the low
     # bits lets the leftmost of equal substrings win.
-    bits = np.uint64(int(size).bit_length())
+    bits = np.uint64(max(SLICE, 4 * length).bit_length())
     places = size - SAMPLE + 1
     keys = np.full(-(-(places + half) // half) * half, 2**64 - 1, np.uint64)
     keys[:places] = (substring(np.arange(places), SAMPLE) >> bits << bits) | np.arange(places, dtype=np.uint64)
@@ -75,8 +94,7 @@ def anchor_runs(block: TextBlock, length: int) -> Iterator[np.ndarray]:
     text = np.searchsorted(block.bounds, low, "right") - 1
     name = substring(anchor, length - half + 1)
     stretch = substring(low, high + length - low) ^ (high - low).astype(np.uint64)
-    base = block.bounds[text]
-    return np.column_stack([name.view(np.int64), stretch.view(np.int64), text, anchor - base, low - base, high - base])
+    return np.column_stack([name.view(np.int64), stretch.view(np.int64), text, anchor, low, high])
 
 
 def induce(group: np.ndarray, before: list[bytes], after: list[bytes], length: int) -> list[np.ndarray]:

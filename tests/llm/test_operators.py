@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from skylark.llm import (decontaminate, mixing, near_duplicates, nearest, quality, repeated_text, sharding,
-                         token_files, toxicity, transducer)
+                         textblocks, token_files, toxicity, transducer)
 
 SCHEMA = "doc_id long, text string, lang string, source string, shard string, size string"
 
@@ -95,6 +95,26 @@ def test_repeated_text_matches_brute_force(docs, length):
     assert {tuple(r) for r in found.withColumn("kept", F.sha2("kept", 256)).collect()} == expected
 
 
+def test_slices_find_the_same_runs(monkeypatch):
+    rng = np.random.default_rng(2)
+    texts = [rng.integers(97, 107, n).astype(np.uint8) for n in (50_000, 3, 0, 399, 400, 401, 9_000, 1_610, 12)]
+    texts.append(texts[0][:20_000])
+    bounds = np.cumsum([0, *map(len, texts)])
+    block = textblocks.TextBlock(None, np.concatenate(texts), bounds)
+    whole = repeated_text.anchor_runs(block, 400)
+    monkeypatch.setattr(repeated_text, "SLICE", 1_700)
+    assert repeated_text.anchor_runs(block, 400).tolist() == whole.tolist()
+    assert (whole[:, 5] - whole[:, 4] + 1).sum() == sum(max(0, len(t) - 399) for t in texts)
+
+
+def test_a_text_of_30_megabytes(spark):
+    text = np.random.default_rng(1).integers(97, 123, 30_000_000).astype(np.uint8)
+    text[29_000_000:29_001_000] = text[5_000:6_000]
+    table = spark.createDataFrame([(1, text.tobytes().decode()), (2, "short")], "doc_id long, text string")
+    found = repeated_text.remove_repeated_text(table).drop("kept").collect()
+    assert sorted(map(tuple, found)) == [(1, 30_000_000, 2_000, 2), (2, 5, 0, 0)]
+
+
 def test_passage_in_many_surroundings_is_not_sorted_by_one_task(spark, monkeypatch):
     rng = random.Random(3)
     passage = "".join(rng.choices("abcdefgh", k=200))
