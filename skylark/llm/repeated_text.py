@@ -263,18 +263,19 @@ def _merged(ranges: DataFrame) -> DataFrame:
     """One row per text with its ranges joined where they touch."""
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            merged: list[list[tuple[int, int]]] = []
-            for own in batch.column("ranges").to_pylist():
-                spans: list[tuple[int, int]] = []
-                for start, stop in sorted((r["start"], r["stop"]) for r in own):
-                    if spans and start <= spans[-1][1]:
-                        spans[-1] = (spans[-1][0], max(stop, spans[-1][1]))
-                    else:
-                        spans.append((start, stop))
-                merged.append(spans)
+            lists = batch.column("ranges")
+            # Row numbers in the high bits keep the ranges of different texts apart.
+            row = np.repeat(np.arange(batch.num_rows) << 32, lists.value_lengths().to_numpy())
+            start, stop = (row + lists.flatten().field(c).to_numpy() for c in ("start", "stop"))
+            order = np.argsort(start)
+            start, reach = start[order], np.maximum.accumulate(stop[order])
+            first = np.flatnonzero(np.append(True, start[1:] > reach[:-1])[:len(start)])
+            counts = np.bincount(start[first] >> 32, minlength=batch.num_rows)
+            offsets = pa.array(np.append(0, np.cumsum(counts)).astype(np.int32))
+            spans = start[first], reach[np.append(first[1:], len(start)) - 1] if len(first) else first
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), *(pa.array([[s[j] for s in own] for own in merged], pa.list_(pa.int32()))
-                                        for j in (0, 1))], ["key", "starts", "stops"])
+                [batch.column("key"), *(pa.ListArray.from_arrays(offsets, pa.array((s & 0xFFFFFFFF).astype(np.int32)))
+                                        for s in spans)], ["key", "starts", "stops"])
 
     return (ranges.groupBy("key").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
             .mapInArrow(merge, "key long, starts array<int>, stops array<int>"))
@@ -322,7 +323,6 @@ def remove_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
             rows = []
             spans = zip(*(block.rows.column(c).to_pylist() for c in ("starts", "stops")), strict=True)
             for text, (starts, stops) in zip(block.texts(), spans, strict=True):
-                starts, stops = starts or [], stops or []
                 kept = b"".join(text[a:b] for a, b in zip([0, *stops], [*starts, len(text)], strict=True))
                 rows.append((len(text), len(text) - len(kept), len(starts), kept))
             yield pa.RecordBatch.from_arrays(
@@ -330,8 +330,15 @@ def remove_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
                  pa.array([r[3] for r in rows], pa.binary())], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
     ranges = stored(repeated_ranges(texts.select("key", "text"), length), "repeated-ranges")
-    return join_narrow(texts, ranges, "key", "left", limit=500_000).mapInArrow(
+    cut = join_narrow(texts, ranges, "key", limit=500_000).mapInArrow(
         remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
+    # Most texts stay as they are, so Python never sees them.
+    whole = F.coalesce("text", F.lit("")).cast("binary")
+    none = F.lit(0).cast("long")
+    untouched = join_narrow(texts, ranges.select("key"), "key", "left_anti", limit=500_000).select(
+        "doc_id", F.octet_length(whole).cast("long").alias("n_bytes"), none.alias("n_removed"), none.alias("n_spans"),
+        whole.alias("kept"))
+    return untouched.unionByName(cut)
 
 
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
