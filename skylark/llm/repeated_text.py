@@ -43,7 +43,7 @@ GROUP_ROWS = 20_000
 CROWD = 500
 #: Strings in the short runs that such names are cut into.
 SHORT_RUN = 16
-#: Bytes of text that are searched for anchors at a time.
+#: Bytes of text that are worked on at a time.
 SLICE = 1 << 18
 RUN = "name long, stretch long, key long, anchor int, low int, high int"
 
@@ -144,7 +144,7 @@ def induce(group: np.ndarray, before: list[bytes], after: list[bytes], length: i
 
 def _runs(texts: DataFrame, length: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=SLICE):
             runs = anchor_runs(block, length)
             keys = block.rows.column("key").to_numpy()[runs[:, 2]]
             yield pa.RecordBatch.from_arrays(
@@ -164,7 +164,7 @@ def _with_runs(texts: DataFrame, wanted: DataFrame, purpose: str) -> DataFrame:
 def _short_runs(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """The wanted runs cut at every ``SHORT_RUN`` bytes before their anchors."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=SLICE):
             lists = block.rows.column("runs")
             runs, text = lists.flatten(), np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
             anchor, low, high = (runs.field(c).to_numpy().astype(np.int64) for c in ("anchor", "low", "high"))
@@ -189,7 +189,7 @@ def _short_runs(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def _counted(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Repeated ranges of the runs, found by counting all their strings."""
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=SLICE):
             lists = block.rows.column("runs")
             runs, text = lists.flatten(), np.repeat(np.arange(len(block)), lists.value_lengths().to_numpy())
             low, high = (runs.field(c).to_numpy().astype(np.int64) for c in ("low", "high"))
@@ -221,7 +221,7 @@ def _counted(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
 def _induced(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Repeated ranges of the runs that only a sort can decide."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=SLICE):
             keys, runs = block.rows.column("key").to_pylist(), block.rows.column("runs").to_pylist()
             rows = [(r["name"], key, r["anchor"], r["decided"], text[r["low"]:r["anchor"]],
                      text[r["anchor"]:r["high"] + length])
@@ -319,7 +319,7 @@ def remove_repeated_text(docs: DataFrame, length: int = 400) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("key"), "text")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, block_bytes=SLICE):
             rows = []
             spans = zip(*(block.rows.column(c).to_pylist() for c in ("starts", "stops")), strict=True)
             for text, (starts, stops) in zip(block.texts(), spans, strict=True):

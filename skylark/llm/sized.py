@@ -7,6 +7,11 @@ from pyspark.sql import functions as F
 
 from skylark.session import fresh_folder
 
+#: Bytes of an Arrow batch sent to Python while a table is written.  Spark's own
+#: bound of 64 MB would be held several times by each task.
+BATCH_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 #: Rows up to which a narrow table (a few numbers a row) is broadcast.
 BROADCAST_ROWS = 2_000_000
 
@@ -17,9 +22,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     The result is computed once, whatever reads it later, and a lost executor
     cannot take parts of it away.
     """
-    path = fresh_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose)
+    before = spark.conf.get(_BATCH_SETTING)
+    spark.conf.set(_BATCH_SETTING, str(BATCH_BYTES))
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def join_narrow(big: DataFrame, narrow: DataFrame, keys, how: str = "inner",

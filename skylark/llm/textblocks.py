@@ -103,7 +103,7 @@ def mix(values: np.ndarray) -> np.ndarray:
 def _power_table(base: int, size: int) -> np.ndarray:
     table = _powers.get(base)
     if table is None or len(table) < size:
-        table = np.full(max(size, BLOCK_BYTES + 1), base, np.uint64)
+        table = np.full(1 << size.bit_length(), base, np.uint64)
         table[0] = 1
         np.multiply.accumulate(table, out=table)
         _powers[base] = table
