@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import sys
 import xml.parsers.expat
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -28,20 +29,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 CONTENT_CONTAINER_ID = "bodyContent"
 
 
-def content_hrefs(markup: str | None, container_id: str = CONTENT_CONTAINER_ID) -> list[str] | None:
-    """Raw ``href`` values of anchors inside the content container.
+def _walk_content(markup: str, container_id: str, element: Callable[[str, dict], None] | None = None,
+                  boundary: Callable[[], None] | None = None, text: Callable[[str], None] | None = None) -> bool:
+    """Report what lies inside the content container; False if ``markup`` is
+    not well-formed XML.
 
-    Returns ``None`` when ``markup`` is missing or is not well-formed XML.
-    An anchor is an element named ``a`` in any case, at any depth inside a
-    ``div`` (any case) whose ``id`` attribute equals ``container_id``
-    ignoring case.  The attribute names ``id`` and ``href`` are matched
-    exactly.  Anchors without ``href`` are skipped; values keep document
-    order, repeats included.
+    The container is a ``div`` (any case) whose ``id`` attribute equals
+    ``container_id`` ignoring case.  ``element`` gets the name and attributes
+    of each element inside it, ``boundary`` is called at each tag, and
+    ``text`` gets the character data.
     """
-    if markup is None:
-        return None
     wanted = container_id.lower()
-    hrefs: list[str] = []
     depth = 0
 
     def start(name, attrs):
@@ -52,24 +50,61 @@ def content_hrefs(markup: str | None, container_id: str = CONTENT_CONTAINER_ID)
                 depth = 1
             return
         depth += 1
-        if name.lower() == "a":
-            href = attrs.get("href")
-            if href is not None:
-                hrefs.append(href)
+        if element:
+            element(name, attrs)
+        if boundary:
+            boundary()
 
     def end(name):
         nonlocal depth
         if depth > 0:
             depth -= 1
+            if boundary:
+                boundary()
+
+    def characters(data):
+        if depth > 0:
+            text(data)
 
     parser = xml.parsers.expat.ParserCreate()
     parser.StartElementHandler = start
     parser.EndElementHandler = end
+    if text:
+        parser.CharacterDataHandler = characters
     try:
         parser.Parse(markup, True)
     except Exception:
-        return None
-    return hrefs
+        return False
+    return True
+
+
+def content_hrefs(markup: str | None, container_id: str = CONTENT_CONTAINER_ID) -> list[str] | None:
+    """Raw ``href`` values of anchors inside the content container.
+
+    Returns ``None`` when ``markup`` is missing or is not well-formed XML.
+    An anchor is an element named ``a`` in any case, at any depth inside the
+    container.  The attribute names ``id`` and ``href`` are matched exactly.
+    Anchors without ``href`` are skipped; values keep document order, repeats
+    included.
+    """
+    hrefs: list[str] = []
+
+    def element(name, attrs):
+        if name.lower() == "a" and attrs.get("href") is not None:
+            hrefs.append(attrs["href"])
+
+    return hrefs if markup is not None and _walk_content(markup, container_id, element) else None
+
+
+def content_text(markup: str | None, container_id: str = CONTENT_CONTAINER_ID) -> str | None:
+    """Character data inside the content container, with a blank for each tag.
+
+    Returns ``None`` when ``markup`` is missing or is not well-formed XML.
+    """
+    parts: list[str] = []
+    known = markup is not None and _walk_content(markup, container_id, boundary=lambda: parts.append(" "),
+                                                 text=parts.append)
+    return "".join(parts) if known else None
 
 
 @pandas_udf(ArrayType(StringType()))
@@ -78,5 +113,12 @@ def content_hrefs_udf(markup: pd.Series) -> pd.Series:
     return pd.Series([content_hrefs(m) for m in markup], dtype=object)
 
 
-#: The UDF must run once per page, never duplicated by the optimizer.
+@pandas_udf(StringType())
+def content_text_udf(markup: pd.Series) -> pd.Series:
+    """Vectorised :func:`content_text` over a batch of page bodies."""
+    return pd.Series([content_text(m) for m in markup], dtype=object)
+
+
+#: The UDFs must run once per page, never duplicated by the optimizer.
 content_hrefs_column = content_hrefs_udf.asNondeterministic()
+content_text_column = content_text_udf.asNondeterministic()

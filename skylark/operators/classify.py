@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from skylark.functions.survey import (feature_value, is_missing_feature, is_unknown,
                                       is_valid_field, label_class, presence_label)
-from skylark.sources.checklists import FEATURE_FIELDS, MIN_FIELDS
+from skylark.functions.text import parse_decimal
+from skylark.sources.checklists import FEATURE_FIELDS, MIN_FIELDS, SPECIES_FIELDS
 
 N_FEATURES = len(FEATURE_FIELDS)
 
@@ -183,3 +184,21 @@ def feature_importances(model: RandomForestClassificationModel, spark) -> DataFr
 
 def load_forest(path: str) -> RandomForestClassificationModel:
     return RandomForestClassificationModel.load(path)
+
+
+def species_seasonality(lines: DataFrame) -> DataFrame:
+    """Share of checklists per month that report each species field:
+    ``field, month, n_known, n_present, frequency``.
+
+    ``X``, ``x`` and numbers above 0 mean present, other numbers absent; anything
+    else is unknown.  The counts of a task are added up before the shuffle, which
+    then holds at most twelve rows per species and task.
+    """
+    number = parse_decimal("count")
+    present = F.col("count").isin("X", "x") | (F.coalesce(number, F.lit(0.0)) > 0)
+    return (lines.select("month", F.posexplode("species").alias("place", "count"))
+            .select("month", "place", present.alias("present"), (present | number.isNotNull()).alias("known"))
+            .groupBy((F.col("place") + SPECIES_FIELDS.start).cast("int").alias("field"), "month")
+            .agg(F.count_if("known").alias("n_known"), F.count_if("present").alias("n_present"))
+            .where(F.col("n_known") > 0)
+            .withColumn("frequency", F.col("n_present") / F.col("n_known")))

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skylark.operators.components import connected_components
+
 
 def graph_edges(adjacency: DataFrame) -> DataFrame:
     """One row per list element: ``src, dst`` (parallel links repeat)."""
@@ -112,3 +114,16 @@ def adjacency_with_targets(adjacency: DataFrame) -> DataFrame:
                           lambda t: F.struct(t.alias("page"), F.lit(None).cast("array<string>").alias("links")))
     return (adjacency.select(F.inline(F.concat(row, targets)))
             .groupBy("page").agg(F.coalesce(F.max("links"), F.array().cast("array<string>")).alias("links")))
+
+
+def page_components(adjacency: DataFrame) -> DataFrame:
+    """Groups of vertices that links join in either direction:
+    ``page, component, component_size``.
+
+    A group is named by the page that sorts first.  A vertex without links is a
+    group of its own.
+    """
+    own = adjacency.select(F.col("page").alias("a"), F.col("page").alias("b"))
+    groups = connected_components(own.unionByName(graph_edges(adjacency).toDF("a", "b")))
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return groups.join(sizes, "component").select(F.col("node").alias("page"), "component", "component_size")

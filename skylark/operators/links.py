@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylark.functions.markup import content_hrefs_column
+from skylark.functions.markup import content_hrefs_column, content_text_column
 from skylark.functions.text import after_first, before_first
 from skylark.sources.page_dump import name_rejection
 
@@ -116,3 +116,21 @@ def merge_pages_concat(records: DataFrame) -> DataFrame:
     parallel links kept."""
     return records.groupBy("page").agg(
         F.array_sort(F.flatten(F.collect_list("links"))).alias("links"))
+
+
+#: A word: letters, combining marks and numbers of any script.
+WORD_PATTERN = r"([\p{L}\p{M}\p{N}]+)"
+
+
+def page_words(dump: DataFrame) -> DataFrame:
+    """How often each accepted page uses each lower-cased word: ``word, page, n_uses``.
+
+    Only text inside the content area counts, and a line that is repeated exactly
+    counts once.
+    """
+    pages = (dump.where(name_rejection("line").isNull()).select("line").distinct()
+             .select(before_first("line", ":").alias("page"),
+                     content_text_column(escape_spaced_ampersands(after_first("line", ":"))).alias("text")))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN))
+    return (pages.select("page", F.explode(words).alias("word"))
+            .groupBy("word", "page").agg(F.count(F.lit(1)).alias("n_uses")))

@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skylark.functions.text import is_decimal, jvm_float_text, year_prefix
+from skylark.functions.text import as_col, is_decimal, jvm_float_text, parse_decimal, year_prefix
 from skylark.sources.observations import TEMPERATURE_ELEMENTS, is_temperature
 
 SUMMARY_COLUMNS = ("tmin_sum", "tmin_count", "tmax_sum", "tmax_count")
@@ -239,3 +239,68 @@ def series_lines(series: DataFrame) -> DataFrame:
         "station_id",
         F.concat(F.col("station_id"), F.lit(", ["),
                  F.array_join(F.transform("series", entry), ", "), F.lit("]")).alias("line"))
+
+
+#: Elements of the daily table, in the order of its columns.
+DAILY_ELEMENTS = ("TMIN", "TMAX", "PRCP")
+
+
+def day_of(date_text) -> Column:
+    """The date written as exactly eight digits ``YYYYMMDD``, else NULL."""
+    text = as_col(date_text)
+    day = F.try_to_timestamp(F.when(text.rlike(r"^[0-9]{8}\z") & ~text.startswith("0000"), text),
+                             F.lit("yyyyMMdd"))
+    return day.cast("date")
+
+
+def checked_daily_readings(feed: DataFrame) -> DataFrame:
+    """TMIN, TMAX and PRCP rows with their day, number and, if unusable, ``reason``.
+
+    ``bad_value`` is a missing or non-decimal value, ``bad_date`` a text that is no
+    real day, and ``failed_quality`` any quality flag; the first one counts.
+    """
+    reason = (F.when(~is_decimal("value"), F.lit("bad_value"))
+              .when(day_of("obs_date").isNull(), F.lit("bad_date"))
+              .when(F.coalesce(F.col("q_flag"), F.lit("")) != "", F.lit("failed_quality")))
+    return (feed.where(F.col("element").isin(*DAILY_ELEMENTS))
+            .select("station_id", "obs_date", "element", "value", "q_flag", "loaded_at",
+                    day_of("obs_date").alias("day"), parse_decimal("value").alias("number"), reason.alias("reason")))
+
+
+def daily_weather(checked: DataFrame) -> DataFrame:
+    """The current reading of each element per station and day:
+    ``station_id, obs_date, tmin, tmax, prcp``.
+
+    Of several usable readings the one loaded last wins, and the highest of those
+    loaded at the same time.  The winner is a maximum, so it is found partially
+    before the shuffle.
+    """
+    def latest(element: str) -> Column:
+        return F.max(F.when(F.col("element") == element, F.struct("loaded_at", "number")))["number"].alias(element.lower())
+
+    return (checked.where(F.col("reason").isNull())
+            .groupBy("station_id", F.col("day").alias("obs_date")).agg(*[latest(e) for e in DAILY_ELEMENTS]))
+
+
+def yearly_anomalies(readings: DataFrame, first: int = 1961, last: int = 1990) -> DataFrame:
+    """Yearly mean deviation from each station's own normals:
+    ``year, tmin_anomaly, tmax_anomaly, n_stations``.
+
+    A normal is the mean of a station's readings of one element and calendar month
+    in the years ``first`` to ``last``.  Readings are summed per station, year and
+    month once; normals and deviations follow from those sums, because the
+    deviations of ``n`` readings add up to their sum minus ``n`` normals.
+    """
+    month = F.substring("obs_date", 5, 2)
+    monthly = summarize(yearly_readings(readings).where(month.rlike("^(0[1-9]|1[0-2])")),
+                        ["station_id", "year", month.alias("month")])
+    normals = merged_means(monthly.where(F.col("year").between(first, last)), ["station_id", "month"])
+    joined = monthly.join(normals, ["station_id", "month"])
+    known = {m: F.col(f"{m}_avg").isNotNull() & (F.col(f"{m}_count") > 0) for m in ("tmin", "tmax")}
+    stations = (joined.where(known["tmin"] | known["tmax"]).groupBy("year", "station_id")
+                .agg(*[F.sum(F.when(known[m], F.col(f"{m}_sum") - F.col(f"{m}_count") * F.col(f"{m}_avg"))).alias(f"{m}_off")
+                       for m in known],
+                     *[F.sum(F.when(known[m], F.col(f"{m}_count"))).alias(f"{m}_n") for m in known]))
+    return stations.groupBy("year").agg(
+        *[(F.sum(f"{m}_off") / F.sum(f"{m}_n")).alias(f"{m}_anomaly") for m in known],
+        F.count(F.lit(1)).alias("n_stations"))

@@ -121,3 +121,22 @@ def incremental_adjacency_merge(dump: DataFrame, table_root: str) -> DataFrame:
         store.commit(new, {"pages": pages.withColumn("batch", named).hint("rebalance", "batch")})
     rows = store.read("pages", "page string, links array<string>, dump_file string")
     return rows.groupBy("page").agg(L.first_list(), F.min("dump_file").alias("first_file"))
+
+
+def search_index_job(dump: DataFrame, out_dir: str) -> DataFrame:
+    """Word index of a dump: ``word, page, n_uses, rank``.
+
+    Writes ``<out_dir>/index`` in the order of words and, within a word, of falling
+    rank.  The rows are split by ranges of that order, so a word's pages lie
+    together in one file or in neighbouring ones, and a word that most pages use is
+    sorted by many tasks.  Returns the index, read back.
+    """
+    spark = dump.sparkSession
+    records = accepted(stage_classified_dump(dump, f"{out_dir}/classified"))
+    graph = R.prepare_graph(L.merge_pages_pick_one(records).select("page", "links"))
+    ranks = R.pagerank(graph, 0.15, 10).select("page", "rank")
+    order = ["word", F.desc("rank"), "page"]
+    (L.page_words(dump).join(ranks, "page").select("word", "page", "n_uses", "rank")
+     .repartitionByRange(*order).sortWithinPartitions(*order)
+     .write.mode("errorifexists").parquet(f"{out_dir}/index"))
+    return spark.read.parquet(f"{out_dir}/index")

@@ -55,6 +55,23 @@ def station_series_job(feed: DataFrame, out_dir: str) -> DataFrame:
     return _read_lines(feed, f"{out_dir}/series")
 
 
+def daily_weather_job(feed: DataFrame, out_dir: str) -> DataFrame:
+    """One current row per station and day, stored by year.
+
+    Writes ``<out_dir>/daily`` (Parquet, one folder per year) and
+    ``<out_dir>/quarantine`` (TMIN, TMAX and PRCP rows that cannot be used, with
+    the reason).  Returns the daily table, read back.
+    """
+    checked = W.checked_daily_readings(_with_loaded_at(feed))
+    (checked.where(F.col("reason").isNotNull()).drop("day", "number")
+     .write.mode("errorifexists").parquet(f"{out_dir}/quarantine"))
+    daily = W.daily_weather(checked).withColumn("year", F.year("obs_date"))
+    # Rows of a year come together in few files; a large year is split again.
+    daily.hint("rebalance", "year").write.mode("errorifexists").partitionBy("year").parquet(f"{out_dir}/daily")
+    stored = feed.sparkSession.read.schema(daily.schema).parquet(f"{out_dir}/daily")
+    return stored.select("station_id", "obs_date", *[e.lower() for e in W.DAILY_ELEMENTS])
+
+
 def station_year_layout(readings: DataFrame, out_dir: str) -> DataFrame:
     """Write counted readings clustered by station, sorted by station and year.
 

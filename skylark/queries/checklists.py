@@ -106,6 +106,22 @@ def predict_presence_soft(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.predict_presence_soft(f"{work}/model", scoring_lines(spark, tables_dir))
 
 
+def presence_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision and recall on held-out rows at nine probability thresholds."""
+    work, _ = _trained(spark, tables_dir)
+    return J.threshold_metrics(work, spark)
+
+
+def tune_presence_forest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: compare forest settings by cross-validation, save the best model."""
+    return J.tune_presence_forest_job(labelled_lines(spark, tables_dir), fresh_folder(spark, "tuned-forest"), SEED)
+
+
+def species_seasonality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: the share of checklists that report each species, by month."""
+    return J.species_seasonality_job(labelled_lines(spark, tables_dir), fresh_folder(spark, "species-seasonality"))
+
+
 LABEL_DISTRIBUTION_SQL = r"""
 WITH rows AS (
   SELECT string_split(line, ',') AS f FROM checklists WHERE line_no <> 0
@@ -182,3 +198,22 @@ READ_CHECKLISTS_SQL = CHECKLIST_LINES_CTE + f"""
 SELECT file_name, line_no, f[1] AS event_id, f[27] AS raw_label,
        [{', '.join(f'f[{p + 1}]' for p in _FEATURE_FIELDS + (1101,))}] AS fields
 FROM checked_lines WHERE n_fields >= 1102"""
+
+SPECIES_SEASONALITY_SQL = f"""
+WITH fields AS (
+  SELECT string_split(line, ',') AS f FROM checklists WHERE line_no <> 0
+),
+months AS (
+  SELECT f, TRY_CAST(f[6] AS DOUBLE) AS month FROM fields WHERE len(f) >= 1102 AND regexp_matches(f[6], {_DECIMAL})
+),
+counts AS (
+  SELECT unnest(range(19, 955)) AS field, month, unnest(f[20:955]) AS v
+  FROM months WHERE month BETWEEN 1 AND 12 AND month = floor(month)
+),
+known AS (
+  SELECT field, month, v IN ('X', 'x') OR TRY_CAST(v AS DOUBLE) > 0 AS present
+  FROM counts WHERE v IN ('X', 'x') OR regexp_matches(v, {_DECIMAL})
+)
+SELECT CAST(field AS INTEGER) AS field, CAST(month AS INTEGER) AS month, count(*) AS n_known,
+       count(*) FILTER (present) AS n_present, count(*) FILTER (present) / count(*) AS frequency
+FROM known GROUP BY 1, 2"""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skylark.operators import graph as G
 from skylark.operators import links as L
 from skylark.operators import rank as R
+from skylark.operators import related as S
 from skylark.plans import link_jobs as J
 from skylark.session import fresh_folder
 from skylark.sources.page_dump import parse_page_dump as split_dump
@@ -131,6 +132,21 @@ def link_rank_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pagerank_for_alphas(graph, list(SENSITIVITY_ALPHAS), 10)
 
 
+def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """See-also suggestions: the ten pages most often linked together with each page."""
+    return S.related_pages(adjacency(spark, tables_dir))
+
+
+def page_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The connected group of each page, named by its first page, and its size."""
+    return G.page_components(adjacency(spark, tables_dir))
+
+
+def search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: the pages that use each word, best rank first."""
+    return J.search_index_job(dump(spark, tables_dir), fresh_folder(spark, "search-index-job"))
+
+
 def build_graph_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: dump to the unranked snapshot text."""
     return J.build_graph_snapshot_job(dump(spark, tables_dir), fresh_folder(spark, "graph-snapshot-job"))

@@ -271,3 +271,48 @@ def streaming_observation_validation(spark: SparkSession, tables_dir: str) -> Da
 
 
 STREAMING_OBSERVATION_VALIDATION_SQL = OBSERVATION_REJECTS_SQL
+
+
+DAILY_WEATHER_SQL = f"""
+WITH counted AS (
+  SELECT station_id, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS obs_date, element, loaded_at,
+         TRY_CAST(value AS DOUBLE) AS number
+  FROM observations
+  WHERE element IN ('TMIN', 'TMAX', 'PRCP') AND coalesce(regexp_matches(value, {_DECIMAL}), false)
+    AND coalesce(q_flag, '') = '' AND regexp_matches(obs_date, '^[0-9]{{8}}$') AND obs_date >= '00010101'
+    AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL
+),
+winners AS (
+  SELECT * FROM counted
+  QUALIFY row_number() OVER (PARTITION BY station_id, obs_date, element ORDER BY loaded_at DESC, number DESC) = 1
+)
+SELECT station_id, obs_date, max(number) FILTER (element = 'TMIN') AS tmin,
+       max(number) FILTER (element = 'TMAX') AS tmax, max(number) FILTER (element = 'PRCP') AS prcp
+FROM winners GROUP BY 1, 2"""
+
+
+def daily_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: one current row per station and day, stored by year."""
+    return J.daily_weather_job(feed(spark, tables_dir), fresh_folder(spark, "daily-weather-job"))
+
+
+YEARLY_TEMPERATURE_ANOMALIES_SQL = READINGS_CTE + """,
+monthly AS (
+  SELECT *, substr(obs_date, 5, 2) AS month FROM readings
+  WHERE year IS NOT NULL AND substr(obs_date, 5, 2) BETWEEN '01' AND '12' AND regexp_matches(substr(obs_date, 5, 2), '^[0-9]{2}$')
+),
+normals AS (
+  SELECT station_id, month, avg(tmin) AS tmin_normal, avg(tmax) AS tmax_normal
+  FROM monthly WHERE year BETWEEN 1961 AND 1990 GROUP BY 1, 2
+),
+anomalies AS (
+  SELECT year, station_id, tmin - tmin_normal AS tmin, tmax - tmax_normal AS tmax
+  FROM monthly JOIN normals USING (station_id, month)
+)
+SELECT year, avg(tmin) AS tmin_anomaly, avg(tmax) AS tmax_anomaly, count(DISTINCT station_id) AS n_stations
+FROM anomalies WHERE tmin IS NOT NULL OR tmax IS NOT NULL GROUP BY 1"""
+
+
+def yearly_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly mean deviation from each station's own 1961-1990 normals."""
+    return W.yearly_anomalies(readings(spark, tables_dir))

@@ -30,7 +30,8 @@ def write_ordered_csv(df: DataFrame, path: str, order_by: Sequence[str],
     (spilling to disk) and writes one file; the work that produces them stays
     spread over the cluster.  ``single_file=False`` writes range-sorted
     partitions in parallel; the part files, taken in name order, hold the rows
-    in order.
+    in order.  Blanks around a text are kept.
     """
     out = df.repartition(1).sortWithinPartitions(*order_by) if single_file else df.orderBy(*order_by)
-    out.write.mode("errorifexists").option("header", "true").csv(path)
+    (out.write.mode("errorifexists").option("header", "true").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from skylark.functions.text import parse_decimal
+
 #: Field positions of the event id and of the label species' count.
 EVENT_ID_FIELD = 0
 LABEL_FIELD = 26
@@ -26,6 +28,10 @@ FEATURE_FIELDS = (2, 3, 4, 5, 6, 7, 12, 13, 14, 16, 955, 956, 957, 958, 960, 962
 #: not used by the model.
 PROJECTED_FIELDS = FEATURE_FIELDS + (1101,)
 
+#: Field positions of the month and of the species counts.
+MONTH_FIELD = 5
+SPECIES_FIELDS = range(19, 955)
+
 #: A data line needs at least this many fields.
 MIN_FIELDS = 1102
 
@@ -88,3 +94,19 @@ def read_checklists(lines: DataFrame) -> DataFrame:
     """Usable-width data lines: ``file_name, line_no, event_id, raw_label, fields``."""
     return (checklist_records(lines).where(F.col("n_fields") >= MIN_FIELDS)
             .select("file_name", "line_no", "event_id", "raw_label", "fields"))
+
+
+def species_lines(lines: DataFrame) -> DataFrame:
+    """Data lines with all species counts: ``file_name, line_no, complete, month,
+    species``.
+
+    ``complete`` tells whether the line has all fields.  ``month`` is NULL unless
+    its field is a whole number from 1 to 12.
+    """
+    fields = F.split(F.col("line"), ",", -1)
+    month = parse_decimal(F.get("fields", F.lit(MONTH_FIELD)))
+    return (lines.where(F.col("line_no") != 0)
+            .select("file_name", "line_no", fields.alias("fields"))
+            .select("file_name", "line_no", (F.size("fields") >= MIN_FIELDS).alias("complete"),
+                    F.when(month.between(1, 12) & (month == F.floor(month)), month.cast("int")).alias("month"),
+                    F.slice("fields", SPECIES_FIELDS.start + 1, len(SPECIES_FIELDS)).alias("species")))

@@ -1,4 +1,5 @@
 import math
+from collections import Counter
 
 import glob
 
@@ -161,3 +162,78 @@ def test_forest_votes_and_reload(spark, data_root, scratch):
     assert text[0] == "SAMPLING_EVENT_ID,SAW_AGELAIUS_PHOENICEUS"
     ids = [line.split(",")[0] for line in text[1:]]
     assert ids == sorted(ids) and {line.split(",")[1] for line in text[1:]} <= {"0.0", "1.0"}
+
+
+def test_species_seasonality_matches_sql(spark, tables, duck):
+    assert rows_of(Q.species_seasonality_job(spark, tables)) == sql_rows(duck, Q.SPECIES_SEASONALITY_SQL)
+
+
+def test_seasonality_quarantines_lines_without_a_month(spark, scratch):
+    lines = [("f", 0, "header"), ("f", 1, make_line("A", "1", {5: "3", 19: "X", 20: "?", 21: "-1"})),
+             ("f", 2, make_line("B", "1", {5: "3.0", 19: "0", 20: "n/a", 21: "2.5"})),
+             ("f", 3, make_line("C", "1", {5: "13"})), ("f", 4, make_line("D", "1", {5: "1.5"})), ("f", 5, "E,1,2,3,4,5")]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    found = J.species_seasonality_job(table, f"{scratch}/months").where("field < 22")
+    assert rows_of(found) == [(19, 3, 2, 1, 0.5), (21, 3, 2, 1, 0.5)]
+    rejected = spark.read.parquet(f"{scratch}/months/quarantine")
+    assert rows_of(rejected) == [("f", 3, "bad_month"), ("f", 4, "bad_month"), ("f", 5, "short_row")]
+
+
+@pytest.fixture(scope="module")
+def trained(spark, data_root):
+    """A forest trained on the large table, with its working folder."""
+    work, figures = Q._trained(spark, f"{data_root}/sf0.1")
+    return work, figures.collect()[0]
+
+
+def test_thresholds_match_the_scored_rows(spark, trained):
+    work, figures = trained
+    examples = spark.read.parquet(f"{work}/examples").where("side = 'test'")
+    scored = [(r.probability, r.label) for r in C.predict_soft(C.load_forest(f"{work}/model"), examples).collect()]
+    assert len(scored) == figures.n_test
+    rows = J.threshold_metrics(work, spark).collect()
+    assert [r.threshold_pct for r in rows] == list(range(10, 100, 10))
+    for r in rows:
+        above = Counter((p > r.threshold_pct / 100, label) for p, label in scored)
+        assert (r.true_pos, r.false_pos, r.false_neg, r.true_neg) == (
+            above[True, 1.0], above[True, 0.0], above[False, 1.0], above[False, 0.0])
+        assert r.recall == r.true_pos / (r.true_pos + r.false_neg)
+
+
+def test_soft_votes_average_the_trees(spark, trained):
+    model = C.load_forest(f"{trained[0]}/model")
+    examples = spark.read.parquet(f"{trained[0]}/examples").limit(40)
+    for r in C.predict_soft(model, examples).collect():
+        shares = [tree.predictProbability(Vectors.dense(r.features))[1] for tree in model.trees]
+        assert r.probability == pytest.approx(sum(shares) / len(shares))
+        assert r.prediction == float(r.probability > 0.5)
+
+
+def test_held_out_predictions_agree_with_the_figures(spark, trained):
+    work, figures = trained
+    held_out = J.holdout_predictions(work, spark)
+    assert held_out.count() == figures.n_test
+    assert held_out.where("label <> prediction").count() == figures.n_errors
+
+
+def test_predictions_keep_event_ids(spark, trained, scratch):
+    ids = [" S1", "S2 ", "", " ", 'S"3', "S4"]
+    lines = [("f", 0, "header"), *(("f", i, make_line(e, "?", {})) for i, e in enumerate(ids, 1))]
+    table = spark.createDataFrame(lines, "file_name string, line_no long, line string")
+    found = J.predict_presence_job(f"{trained[0]}/model", table, f"{scratch}/ids")
+    assert sorted(r.event_id for r in found.collect()) == sorted(ids)
+
+
+def test_streamed_scores_equal_batch_scores(spark, tables):
+    assert rows_of(Q.streaming_presence_scoring(spark, tables)) == rows_of(Q.predict_presence_job(spark, tables))
+
+
+def test_tuning_saves_the_best_forest(spark, tables, scratch):
+    settings = [(2, 2), (1, 1)]
+    table = Q.labelled_lines(spark, tables)
+    runs = [J.tune_presence_forest_job(table, f"{scratch}/run{i}", settings=settings).collect() for i in range(2)]
+    assert runs[0] == runs[1]
+    best = [r for r in runs[0] if r.is_best]
+    assert len(best) == 1 and best[0].cv_accuracy == max(r.cv_accuracy for r in runs[0])
+    assert [r.test_accuracy is not None for r in runs[0]] == [r.is_best for r in runs[0]]
+    assert C.load_forest(f"{scratch}/run0/model").getNumTrees == best[0].n_trees

@@ -133,3 +133,48 @@ def test_approximations_within_bounds(spark, tables, duck):
             lo = sum(1 for x in xs if x < q)
             hi = sum(1 for x in xs if x <= q)
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
+
+
+# Made-up readings of one station and element; the last good one must win.
+DAILY_ROWS = [
+    ("S1", "20010203", "TMAX", "10", None, 1), ("S1", "20010203", "TMAX", "30", "", 2), ("S1", "20010203", "TMAX", "20", None, 2),
+    ("S1", "20010203", "TMAX", "99", "G", 3), ("S1", "20010203", "TMIN", "-4.5", None, 1), ("S1", "20010203", "SNOW", "7", None, 1),
+    ("S1", "20010230", "PRCP", "1", None, 1), ("S1", "2001020", "PRCP", "1", None, 1), ("S1", "00000101", "PRCP", "1", None, 1),
+    ("S1", "20010204", "PRCP", "T", "G", 1), ("s1", "20010204", "PRCP", "0", None, 1), ("s1", "20010204", "PRCP", "0", None, 1),
+]
+
+
+def test_daily_weather_keeps_the_latest_good_reading(spark, scratch):
+    feed = spark.createDataFrame(DAILY_ROWS, "station_id string, obs_date string, element string, value string, q_flag string, t long")
+    feed = feed.withColumn("loaded_at", F.timestamp_seconds("t"))
+    daily = J.daily_weather_job(feed, f"{scratch}/daily")
+    assert sorted((r.station_id, str(r.obs_date), r.tmin, r.tmax, r.prcp) for r in daily.collect()) == [
+        ("S1", "2001-02-03", -4.5, 30.0, None), ("s1", "2001-02-04", None, None, 0.0)]
+    rejected = spark.read.parquet(f"{scratch}/daily/quarantine")
+    assert sorted((r.obs_date, r.reason) for r in rejected.collect()) == [
+        ("00000101", "bad_date"), ("2001020", "bad_date"), ("20010203", "failed_quality"),
+        ("20010204", "bad_value"), ("20010230", "bad_date")]
+    assert spark.read.parquet(f"{scratch}/daily/daily").where("year = 2001").count() == 2
+
+
+def test_daily_weather_matches_sql(spark, tables, duck):
+    assert rows_of(Q.daily_weather_job(spark, tables)) == sql_rows(duck, Q.DAILY_WEATHER_SQL)
+
+
+def test_anomalies_match_sql(spark, tables, duck):
+    found = {r["year"]: tuple(r)[1:] for r in Q.yearly_temperature_anomalies(spark, tables).collect()}
+    expected = {year: tuple(rest) for year, *rest in duck.execute(Q.YEARLY_TEMPERATURE_ANOMALIES_SQL).fetchall()}
+    assert found.keys() == expected.keys()
+    for year, values in expected.items():
+        assert found[year] == pytest.approx(values, abs=1e-6), year
+
+
+def test_a_constant_shift_of_a_station_changes_no_anomaly(spark):
+    rows = [("A", f"{y}0{m}01", y, float(y % 7 + m), None) for y in range(1955, 2000, 3) for m in (1, 2)]
+    rows += [("B", "19700101", 1970, None, 5.0), ("B", "19990101", 1999, None, 8.0), ("C", "19990101", 1999, 1.0, None)]
+    schema = "station_id string, obs_date string, year int, tmin double, tmax double"
+    plain = spark.createDataFrame(rows, schema)
+    moved = plain.withColumn("tmin", F.col("tmin") + F.when(F.col("station_id") == "A", 100).otherwise(0))
+    found = {r["year"]: r for r in W.yearly_anomalies(plain).collect()}
+    assert found[1999].tmax_anomaly == 3.0 and found[1999].tmin_anomaly is None and found[1999].n_stations == 1
+    assert rows_of(W.yearly_anomalies(moved)) == rows_of(W.yearly_anomalies(plain))
