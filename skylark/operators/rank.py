@@ -79,6 +79,13 @@ class RankGraph:
         return store_bucketed(df, self.folder, f"{name}_{len(self.tables)}", [key],
                               self.buckets, self.tables, repartition)
 
+    def discard(self, table: str) -> None:
+        """Drop a table that this graph stored, with its files."""
+        spark = self.lists.sparkSession
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        path = spark._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{table.split('_', 2)[2]}")
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
     def release(self) -> None:
         """Drop the catalog entries; the files stay in the checkpoint folder."""
         spark = self.lists.sparkSession
@@ -195,7 +202,8 @@ def pagerank(graph: RankGraph, alpha: float = 0.15, iterations: int = 10,
     ``on_step(i, previous, current, metrics)`` runs after each stored step
     (``i`` from 0 for the start); ``metrics`` holds the observed
     ``rank_sum``, ``dangling_mass`` and, from step 1, ``l1_change`` and
-    ``max_relative_change``.  ``until(metrics)`` may end the loop early.  An
+    ``max_relative_change``.  Without it, nothing reads the ranks of a step once the
+    next ones are stored, so they are deleted.  ``until(metrics)`` may end the loop early.  An
     empty graph gives no rows.
     """
     if graph.n == 0:
@@ -204,10 +212,13 @@ def pagerank(graph: RankGraph, alpha: float = 0.15, iterations: int = 10,
     if on_step is not None:
         on_step(0, None, ranks, metrics)
     for i in range(1, iterations + 1):
+        before = graph.tables[-1]
         nxt, metrics = _observed_store(graph, rank_step(graph, ranks, metrics["dangling_mass"], alpha),
                                        f"ranks_{i}", repartition=False)
         if on_step is not None:
             on_step(i, ranks, nxt, metrics)
+        else:
+            graph.discard(before)
         ranks = nxt
         if until is not None and until(metrics):
             break
@@ -215,9 +226,10 @@ def pagerank(graph: RankGraph, alpha: float = 0.15, iterations: int = 10,
 
 
 def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float = 1e-10,
-                       max_iterations: int = 10000) -> DataFrame:
+                       max_iterations: int = 10000, initial: DataFrame | None = None) -> DataFrame:
     """Ranks at the fixed point: steps until no rank moves by more than
-    ``tolerance`` relative to itself.
+    ``tolerance`` relative to itself.  ``initial`` ranks near the fixed point save
+    steps; they need not sum to 1.
 
     The change is observed while each step is written, so checking it costs
     no extra job.  A step shrinks the L1 distance to the fixed point by at
@@ -232,7 +244,7 @@ def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float =
         last[0] = metrics.get("max_relative_change") or 0.0
         return last[0] <= tolerance
 
-    ranks = pagerank(graph, alpha, max_iterations, until=settled)
+    ranks = pagerank(graph, alpha, max_iterations, initial, until=settled)
     if last[0] > tolerance:
         raise RuntimeError(f"ranks still move by {last[0]:.3g} after {max_iterations} steps")
     return ranks

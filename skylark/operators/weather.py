@@ -304,3 +304,30 @@ def yearly_anomalies(readings: DataFrame, first: int = 1961, last: int = 1990) -
     return stations.groupBy("year").agg(
         *[(F.sum(f"{m}_off") / F.sum(f"{m}_n")).alias(f"{m}_anomaly") for m in known],
         F.count(F.lit(1)).alias("n_stations"))
+
+
+#: Sketch sizes: distinct stations to about 1%, quantile ranks to about 0.5%.
+STATION_SKETCH_BITS = 14
+QUANTILE_SKETCH_SIZE = 800
+DIGEST_SCHEMA = "day date, n_readings long, stations binary, quantiles binary"
+
+
+def daily_digests(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Mergeable summaries of the TMAX readings of each day: their number, a sketch
+    of the distinct stations and a sketch of the value quantiles."""
+    return (readings.where(F.col("tmax").isNotNull()).withColumn("day", day_of("obs_date")).where(F.col("day").isNotNull())
+            .groupBy("day", *keys).agg(
+                F.count(F.lit(1)).alias("n_readings"),
+                F.hll_sketch_agg("station_id", STATION_SKETCH_BITS).alias("stations"),
+                F.kll_sketch_agg_double("tmax", QUANTILE_SKETCH_SIZE).alias("quantiles")))
+
+
+def merged_digests(digests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """What the digests of any days say together, for each of ``keys``:
+    ``n_readings, approx_stations, q25, q50, q75``."""
+    merged = digests.groupBy(*keys).agg(
+        F.sum("n_readings").alias("n_readings"),
+        F.hll_sketch_estimate(F.hll_union_agg("stations")).cast("double").alias("approx_stations"),
+        F.kll_merge_agg_double("quantiles").alias("all"))
+    return merged.select(*keys, "n_readings", "approx_stations",
+                         *[F.kll_sketch_get_quantile_double("all", F.lit(q / 100)).alias(f"q{q}") for q in (25, 50, 75)])

@@ -123,6 +123,37 @@ def incremental_adjacency_merge(dump: DataFrame, table_root: str) -> DataFrame:
     return rows.groupBy("page").agg(L.first_list(), F.min("dump_file").alias("first_file"))
 
 
+def refresh_ranks(dump: DataFrame, state_dir: str, tolerance: float = 1e-9) -> DataFrame:
+    """Bring stored page ranks up to date with new dump files.
+
+    ``<state_dir>/graph`` keeps the pages of every file seen so far, so only new files
+    are parsed.  ``<state_dir>/ranks`` keeps the ranks of each run with its number.
+    Ranking starts from the last run's ranks, which are close to the new ones
+    wherever the links did not change.  Returns ``page, old_rank, rank``, with a null
+    ``old_rank`` for pages that the last run didn't have.
+    """
+    spark = dump.sparkSession
+    pages = incremental_adjacency_merge(dump, f"{state_dir}/graph").select("page", "links")
+    runs = BatchStore(spark, f"{state_dir}/ranks")
+    number = runs.applied().count()
+    last = (runs.read("pages", "page string, rank double").where(F.col("batch") == str(number - 1))
+            .select("page", F.col("rank").alias("old_rank")))
+    graph = R.prepare_graph(pages)
+    ranks = R.pagerank_converged(graph, tolerance=tolerance, initial=last.withColumnRenamed("old_rank", "rank"))
+    batch = spark.range(1).select(F.lit(str(number)).alias("batch"))
+    runs.commit(batch, {"pages": ranks.select("page", "rank", F.lit(str(number)).alias("batch"))})
+    return ranks.join(last, "page", "left").select("page", "old_rank", "rank")
+
+
+def rank_refresh_job(dump: DataFrame, state_dir: str) -> DataFrame:
+    """Rank all dump files but the last by name, then refresh the ranks with it."""
+    newest = dump.agg(F.max("dump_file")).first()[0]
+    earlier = dump.where(F.col("dump_file") < newest)
+    if not earlier.isEmpty():
+        refresh_ranks(earlier, state_dir)
+    return refresh_ranks(dump, state_dir)
+
+
 def search_index_job(dump: DataFrame, out_dir: str) -> DataFrame:
     """Word index of a dump: ``word, page, n_uses, rank``.
 

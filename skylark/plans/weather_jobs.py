@@ -72,6 +72,27 @@ def daily_weather_job(feed: DataFrame, out_dir: str) -> DataFrame:
     return stored.select("station_id", "obs_date", *[e.lower() for e in W.DAILY_ELEMENTS])
 
 
+def temperature_digest_job(feed: DataFrame, table_root: str) -> DataFrame:
+    """Answer questions on TMAX for months, years and decades from stored digests.
+
+    Each UTC day of ``loaded_at`` is a batch that adds its own digests to the table
+    under ``table_root``; batches that are already there are not read again.  Digests
+    are kept per day, so they can be merged for any span of days.  Returns
+    ``period, n_readings, approx_stations, q25, q50, q75``, from the table alone.
+    """
+    store = BatchStore(feed.sparkSession, table_root)
+    new = store.pending(feed, utc_day(F.col("loaded_at")))
+    if not new.isEmpty():
+        readings = W.temperature_readings(typed_observations(new), carry=["loaded_at"])
+        named = F.coalesce(utc_day(F.col("loaded_at")).cast("string"), F.lit("-"))
+        digests = W.daily_digests(readings.withColumn("batch", named), ["batch"])
+        store.commit(new, {"digests": digests.hint("rebalance", "batch")})
+    digests = store.read("digests", W.DIGEST_SCHEMA)
+    year = F.date_format("day", "yyyy")
+    periods = F.array(F.date_format("day", "yyyy-MM"), year, F.concat(F.left(year, F.lit(3)), F.lit("0s")))
+    return W.merged_digests(digests.withColumn("period", F.explode(periods)), ["period"])
+
+
 def station_year_layout(readings: DataFrame, out_dir: str) -> DataFrame:
     """Write counted readings clustered by station, sorted by station and year.
 

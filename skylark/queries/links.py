@@ -142,6 +142,11 @@ def page_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     return G.page_components(adjacency(spark, tables_dir))
 
 
+def rank_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: update stored ranks when the last dump file arrives."""
+    return J.rank_refresh_job(dump(spark, tables_dir), fresh_folder(spark, "rank-refresh-job"))
+
+
 def search_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole job: the pages that use each word, best rank first."""
     return J.search_index_job(dump(spark, tables_dir), fresh_folder(spark, "search-index-job"))

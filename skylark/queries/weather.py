@@ -316,3 +316,8 @@ FROM anomalies WHERE tmin IS NOT NULL OR tmax IS NOT NULL GROUP BY 1"""
 def yearly_temperature_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Yearly mean deviation from each station's own 1961-1990 normals."""
     return W.yearly_anomalies(readings(spark, tables_dir))
+
+
+def temperature_digest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole job: TMAX figures of every month, year and decade from stored digests."""
+    return J.temperature_digest_job(feed(spark, tables_dir), fresh_folder(spark, "temperature-digest-job"))

@@ -1,10 +1,14 @@
+import glob
 import re
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from skylark.operators import links as L
 from skylark.operators import rank as R
+from skylark.plans import link_jobs
+from skylark.queries import links
 from skylark.queries import snapshot as Q
 from skylark.sources.snapshot import snapshot_records, snapshot_rejects
 
@@ -196,3 +200,32 @@ def test_several_alphas_in_one_loop(spark):
         assert at_15[page] == pytest.approx(value, abs=1e-11)
     single = {r["page"]: r["rank"] for r in R.pagerank(graph, 0.5, 10).collect()}
     assert at_50 == pytest.approx(single, abs=1e-14)
+
+
+def test_refreshed_ranks_equal_ranks_from_nothing(spark, tables, scratch):
+    dump = links.dump(spark, tables)
+    found = {r.page: r for r in link_jobs.rank_refresh_job(dump, f"{scratch}/state").collect()}
+    newest = dump.agg(F.max("dump_file")).first()[0]
+
+    def exact(lines):
+        lists = dict(tuple(r) for r in L.merge_pages_pick_one(L.extract_links(lines)).select("page", "links").collect())
+        names = sorted({*lists, *(t for own in lists.values() for t in own)})
+        at = {name: i for i, name in enumerate(names)}
+        moves = np.full((len(names), len(names)), 1 / len(names))
+        for page, own in lists.items():
+            if own:
+                moves[at[page]] = 0
+                np.add.at(moves[at[page]], [at[t] for t in own], 1 / len(own))
+        ranks = np.linalg.solve(np.eye(len(names)) - 0.85 * moves.T, np.full(len(names), 0.15 / len(names)))
+        return dict(zip(names, ranks.tolist(), strict=True))
+
+    new, old = exact(dump), exact(dump.where(F.col("dump_file") < newest))
+    assert {p: r["rank"] for p, r in found.items()} == pytest.approx(new, rel=1e-6)
+    assert {p: r.old_rank for p, r in found.items() if r.old_rank is not None} == pytest.approx(
+        {p: v for p, v in old.items() if p in new}, rel=1e-6)
+
+
+def test_only_the_last_ranks_stay_stored(spark):
+    graph = R.prepare_graph(spark.createDataFrame([("a", ["b"]), ("b", ["a", "c"])], "page string, links array<string>"))
+    assert R.pagerank(graph, iterations=5).count() == 3
+    assert len(glob.glob(f"{graph.folder.removeprefix('file:')}/ranks_*")) == 1

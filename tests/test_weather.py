@@ -1,3 +1,5 @@
+from bisect import bisect_left, bisect_right
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -178,3 +180,27 @@ def test_a_constant_shift_of_a_station_changes_no_anomaly(spark):
     found = {r["year"]: r for r in W.yearly_anomalies(plain).collect()}
     assert found[1999].tmax_anomaly == 3.0 and found[1999].tmin_anomaly is None and found[1999].n_stations == 1
     assert rows_of(W.yearly_anomalies(moved)) == rows_of(W.yearly_anomalies(plain))
+
+
+def test_digests_answer_any_period(spark, tables, duck, scratch):
+    feed = Q.feed(spark, tables)
+    first = feed.where(F.to_date("loaded_at") < "2026-02-01")
+    J.temperature_digest_job(first, f"{scratch}/digests").count()
+    found = {r.period: r for r in J.temperature_digest_job(feed, f"{scratch}/digests").collect()}
+    values, stations = {}, {}
+    for station, day, value in duck.execute(Q.READINGS_CTE + """
+            SELECT station_id, strftime(try_strptime(obs_date, '%Y%m%d'), '%Y-%m'), tmax FROM readings
+            WHERE tmax IS NOT NULL AND regexp_matches(obs_date, '^[0-9]{8}$') AND obs_date >= '00010101'
+              AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL""").fetchall():
+        for period in (day, day[:4], day[:3] + "0s"):
+            values.setdefault(period, []).append(value)
+            stations.setdefault(period, set()).add(station)
+    assert found.keys() == values.keys()
+    for period, own in values.items():
+        own.sort()
+        r, n = found[period], len(own)
+        assert r.n_readings == n
+        assert r.approx_stations == pytest.approx(len(stations[period]), rel=0.05)
+        for q, share in ((r.q25, 0.25), (r.q50, 0.5), (r.q75, 0.75)):
+            low, high = bisect_left(own, q) + 1, bisect_right(own, q)
+            assert low <= high and low - 0.01 * n - 1 <= share * n <= high + 0.01 * n + 1, period
