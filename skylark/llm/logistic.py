@@ -22,18 +22,21 @@ def fit_logistic(figures: np.ndarray, labels: np.ndarray, ridge: float = 1.0, st
         rows = np.column_stack([np.ones(len(figures)), (figures - centre) / scale])
         penalty = np.full(width + 1, ridge)
         penalty[0] = 1e-6
+
+        def loss(w: np.ndarray) -> float:
+            logit = rows @ w
+            return float((np.logaddexp(0, logit) - labels * logit).sum() + (penalty * w * w).sum() / 2)
+
         for _ in range(steps):
             chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
             slope = rows.T @ (labels - chance) - penalty * weights
             curve = (rows * (chance * (1 - chance))[:, None]).T @ rows + np.diag(penalty)
             step = np.linalg.solve(curve, slope)
-            weights += np.clip(step, -4, 4)
+            # A full step can overshoot where most chances are near 0 or 1.
+            before = loss(weights)
+            while loss(weights + step) > before and np.abs(step).max() >= 1e-6:
+                step /= 2
             if np.abs(step).max() < 1e-6:
                 break
+            weights += step
     return {"centre": centre, "scale": scale, "weights": weights}
-
-
-def predict_logistic(model: dict, figures: np.ndarray) -> np.ndarray:
-    """The chance of label 1 for each row."""
-    logit = (figures - model["centre"]) / model["scale"] @ model["weights"][1:] + model["weights"][0]
-    return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))

@@ -1,16 +1,16 @@
 """Toxicity scores from two class-conditional Kneser-Ney models.
 
-Both models predict each byte of a lower-cased word from up to five bytes
+Both models predict each byte of a lower-cased word from up to six bytes
 before it, back to the blank before the word.  A model takes what it can from
 the texts of its class.  Where these say little, it backs off to continuation
 counts that both share and that come from all documents, labelled or not, so a
 rare expression speaks for neither class.
 
 A word's evidence is the difference of its two log-likelihoods.  A document is
-judged by this difference per word: over its whole text, and over its most
-suspicious passages of one word and of a few words, because a long harmless
-text may hold a short toxic passage.  A logistic fit on labelled documents that
-the counts did not see turns these figures into a score.
+judged by this difference per word, and by the shares of its words that exceed
+several levels of evidence: a toxic text is mostly made of harmless words, and in
+some languages toxic words look much like others.  A logistic fit on labelled
+documents that the counts did not see turns these figures into a score.
 """
 
 from __future__ import annotations
@@ -22,23 +22,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skylark.llm.logistic import fit_logistic, predict_logistic
+from skylark.llm.logistic import fit_logistic
 from skylark.llm.sized import join_narrow, stored
 from skylark.llm.textblocks import TextBlock, mix, text_blocks, word_hashes, word_spans
 from skylark.tables import read_table
 
-ORDER = 6
+ORDER = 7
 DISCOUNT = 0.75
+#: Pseudo-counts that the shared model adds to every context of a class.
+SHARED_COUNTS = 5.0
 #: Byte sequences whose evidence is sent to all tasks.  That of rarer ones is
 #: joined to the documents that hold them.
-MODEL_GRAMS = 1_500_000
-#: Documents with rare sequences up to which these are broadcast.
-RARE_ROWS = 200_000
+MODEL_GRAMS = 4_000_000
 #: Labelled documents, at most, for the logistic fit.
 FIT_ROWS = 20_000
-#: Words in a passage.
-PASSAGE = 8
-FIGURES = ("per_word", "top_passage", "top_word", "second_word")
+#: Levels of a word's evidence, and the share that is added before logarithms.
+LEVELS = (1, 2, 3, 4)
+LEAST_SHARE = 0.005
+#: More evidence than this in one word counts as this much.
+MOST_EVIDENCE = 8.0
+FIGURES = ("per_word", "second_word", *[f"share_over_{level}" for level in LEVELS])
 
 _LOWER = np.arange(256, dtype=np.uint64)
 _LOWER[65:91] += 32
@@ -118,22 +121,23 @@ def evidence(grams: np.ndarray, common: Lookup, rare: Lookup | None = None) -> n
 
 
 def figures(block: TextBlock, common: Lookup, rare: Lookup | None = None) -> np.ndarray:
-    """Per text: evidence per word overall, of its top passage and top word,
-    and of the second word."""
+    """Per text: evidence per word, evidence of the second most suspicious word,
+    and the logarithms of the shares of words above each level."""
     begin, end, number, first = distinct_words(block)
-    result = np.zeros((len(block), 4))
+    result = np.zeros((len(block), len(FIGURES)))
+    result[:, 2:] = np.log(LEAST_SHARE)
     if not len(begin):
         return result
     grams, starts = word_grams(block.data, begin, end)
     words = np.add.reduceat(evidence(grams, common, rare).astype(float), starts)[number]
-    sums = np.concatenate([[0], np.cumsum(words)])
-    for i, (a, b) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True)):
-        if b > a:
-            own = words[a:b]
-            size = min(PASSAGE, b - a)
-            passages = (sums[a + size:b + 1] - sums[a:b + 1 - size]) / PASSAGE
-            top = np.partition(own, -2)[-2:] if b - a > 1 else [0.0, own[0]]
-            result[i] = own.mean(), passages.max(), top[1], top[0]
+    size = np.maximum(np.diff(first), 1)
+    for column, values in enumerate([words, None, *[words > level for level in LEVELS]]):
+        if values is not None:
+            sums = np.concatenate([[0.0], np.cumsum(values, dtype=float)])
+            mean = (sums[first[1:]] - sums[first[:-1]]) / size
+            result[:, column] = np.log(mean + LEAST_SHARE) if column else mean
+    for i in np.flatnonzero(np.diff(first) > 1):
+        result[i, 1] = min(np.partition(words[first[i]:first[i + 1]], -2)[-2], MOST_EVIDENCE)
     return result
 
 
@@ -162,15 +166,21 @@ def _count_grams(docs: DataFrame) -> DataFrame:
 
 def _shared_probability(counts: DataFrame) -> DataFrame:
     """Kneser-Ney probability of a gram's last byte after one byte less of
-    context, from the number of different contexts it follows.
+    context, from the number of different bytes before it.
 
-    Returns ``suffix``, the gram without its first byte, and ``shared``.
+    Nothing comes before the blank that begins a word, so sequences that begin
+    there count as often as they occur.  Returns ``suffix``, the gram without its
+    first byte, and ``shared``.
     """
-    levels, level = [], counts.select(F.col("gram").alias("suffix"), F.lit(1).alias("kinds"))
+    levels, level = [], counts.select(F.col("gram").alias("suffix"), "everywhere")
     for size in range(ORDER - 1, 0, -1):
-        level = stored(level.groupBy(_suffix("suffix", size).alias("suffix")).agg(F.sum("kinds").alias("kinds")),
-                       f"gram-suffixes-{size}")
-        levels.append((size, level))
+        level = level.groupBy(_suffix("suffix", size).alias("suffix")).agg(
+            F.count(F.lit(1)).alias("kinds"), F.sum("everywhere").alias("everywhere"))
+        if size > 1:
+            begins = F.shiftright("suffix", 8 * (size - 1)).isin(0, 32)
+            level = level.withColumn("kinds", F.when(begins, F.col("everywhere")).otherwise(F.col("kinds")))
+        level = stored(level, f"gram-suffixes-{size}")
+        levels.append((size, level.drop("everywhere")))
     result = None
     for size, level in reversed(levels):
         level = level.withColumn("context", F.shiftright("suffix", 8))
@@ -192,7 +202,7 @@ def _suffix(gram: str, size: int) -> Column:
 
 def gram_evidence(counts: DataFrame) -> DataFrame:
     """``gram``, ``everywhere`` and its ``evidence``: the toxic minus the ordinary
-    log-likelihood of its last byte."""
+    log-likelihood of its last byte.  Grams without any evidence are left out."""
     counts = counts.withColumn("context", F.shiftright("gram", 8)).withColumn("suffix", _suffix("gram", ORDER - 1))
     classes = ("toxic", "ordinary")
     contexts = counts.groupBy("context").agg(
@@ -200,12 +210,12 @@ def gram_evidence(counts: DataFrame) -> DataFrame:
         *[F.sum((F.col(c) > 0).cast("long")).alias(f"{c}_kinds") for c in classes])
     likelihood = []
     for c in classes:
-        # Half a pseudo-count from the shared model for every context.
-        total = F.col(f"{c}_total") + 0.5
-        backoff = (DISCOUNT * F.col(f"{c}_kinds") + 0.5) / total
+        total = F.col(f"{c}_total") + SHARED_COUNTS
+        backoff = (DISCOUNT * F.col(f"{c}_kinds") + SHARED_COUNTS) / total
         likelihood.append(F.log(F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) / total + backoff * F.col("shared")))
     return (counts.join(contexts, "context").join(_shared_probability(counts), "suffix")
-            .select("gram", "everywhere", (likelihood[0] - likelihood[1]).cast("float").alias("evidence")))
+            .select("gram", "everywhere", (likelihood[0] - likelihood[1]).cast("float").alias("evidence"))
+            .where("evidence <> 0"))
 
 
 def _common_evidence(grams: DataFrame) -> tuple[Lookup, DataFrame | None]:
@@ -248,11 +258,10 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` needs ``doc_id`` and
     ``toxic`` (0 or 1; other values are ignored).  Returns ``doc_id``, the
-    ``score`` from 0 to 1, and the figures behind it: ``per_word``,
-    ``top_passage``, ``top_word`` and ``second_word``.  A fifth of the labelled
+    ``score`` from 0 to 1, and the :data:`FIGURES` behind it.  A fifth of the labelled
     documents is kept from the class counts and used for the logistic fit.
-    Null, empty and blank texts have no evidence and get the score of zero
-    figures.  Repeated rows get equal scores.  Without labels of both classes
+    Null, empty and blank texts have no evidence and get the score of a text
+    without suspicious words.  Repeated rows get equal scores.  Without labels of both classes
     every score is the smoothed share of toxic labels.
     """
     known = (labels.where("toxic in (0, 1) and doc_id is not null")
@@ -266,7 +275,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     common = docs.sparkSession.sparkContext.broadcast(common)
     if rare is not None:
         texts = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-        texts = join_narrow(texts, stored(_rare_evidence(texts, common, rare), "rare-grams"), "key", "left", limit=RARE_ROWS)
+        texts = texts.join(stored(_rare_evidence(texts, common, rare), "rare-grams"), "key", "left")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
@@ -283,7 +292,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     sample = (scored.join(known.where("fit"), "doc_id")
               .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").limit(FIT_ROWS).toArrow())
     fit = fit_logistic(np.column_stack([sample.column(c).to_numpy() for c in FIGURES]),
-                       sample.column("toxic").to_numpy().astype(float))
+                       sample.column("toxic").to_numpy().astype(float), ridge=0.1)
     logit = F.lit(float(fit["weights"][0]))
     for c, centre, scale, weight in zip(FIGURES, fit["centre"], fit["scale"], fit["weights"][1:], strict=True):
         logit = logit + (F.col(c) - float(centre)) * float(weight / scale)

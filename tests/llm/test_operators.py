@@ -252,12 +252,42 @@ def test_learned_scores_on_held_out_labels(spark, data_root, docs, empty):
     judged = quality.document_quality(spark, tables).join(labels.withColumnRenamed("quality", "label"), "doc_id")
     assert judged.where("keep = (label = 1)").count() > 0.98 * judged.count()
     toxic = toxicity.toxic_documents(spark, tables).where("held_out").join(labels, "doc_id")
-    assert toxic.where("predicted = toxic").count() > 0.9 * toxic.count()
+    toxic = toxic.join(spark.read.parquet(f"{tables}/documents.parquet").select("doc_id", "lang"), "doc_id")
+    for language in ("lang = 'en'", "lang <> 'en'"):
+        found = Counter((r.toxic, r.predicted) for r in toxic.where(language).select("toxic", "predicted").collect())
+        assert found[1, 1] >= 0.85 * (found[1, 1] + found[1, 0])
+        assert found[1, 1] >= 0.85 * (found[1, 1] + found[0, 1])
     for table in (docs, empty):
         assert toxicity.score_toxicity(table, labels).where("score between 0 and 1").count() == table.count()
         assert quality.judge_quality(table, labels).where("quality between 0 and 1").count() == table.count()
 
 
+def test_shared_counts_match_plain_kneser_ney(spark):
+    words = "abcdef zbcdef ybcdef axcdef abcdef cd d bcdefghi".split()
+    texts = spark.createDataFrame([(" ".join(words[:5]), None), (" ".join(words[5:]), 1)], "text string, toxic int")
+    padded = ["\0" * toxicity.ORDER + " " + w + " " for w in words]
+    seen = Counter(w[i - toxicity.ORDER + 1:i + 1] for w in padded for i in range(toxicity.ORDER + 1, len(w)))
+
+    def kinds(end):
+        if len(end) > 1 and end[0] in "\0 ":
+            return sum(n for gram, n in seen.items() if gram.endswith(end))
+        return len({gram[-len(end) - 1] for gram in seen if gram.endswith(end)})
+
+    def chance(end):
+        if not end:
+            return 1 / 256
+        follow = {gram[-1] for gram in seen if gram[:-1].endswith(end[:-1])}
+        total = sum(kinds(end[:-1] + last) for last in follow)
+        own = max(kinds(end) - toxicity.DISCOUNT, 0) + toxicity.DISCOUNT * len(follow) * chance(end[1:])
+        return own / total
+
+    found = toxicity._shared_probability(toxicity._count_grams(texts)).collect()
+    assert len(found) == len({gram[1:] for gram in seen})
+    for row in found:
+        end = row.suffix.to_bytes(toxicity.ORDER - 1, "big").decode()
+        assert row.shared == pytest.approx(chance(end))
+
+
 def test_rare_words_keep_their_evidence(docs, spark, monkeypatch):
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(120)], "doc_id long, toxic int")
     expected = sorted(map(tuple, toxicity.score_toxicity(docs, labels).collect()))
