@@ -1,8 +1,10 @@
 """Finding benchmark items in training documents.
 
-Short word sequences seed the search: a document and an item that share one may
-hold the same passage, however often the sequence occurs elsewhere.  Passages
-with too few words of the item to reach the wanted score are left out first.
+Three words in order, with up to two others between them, seed the search.  A
+copy that reaches half of the full alignment score keeps at least ``n / 3 - 2``
+seeds of an item of ``n`` words, whichever of its words were changed.  So an item
+can do without that many of its most common seeds, less one, and every copy still
+shares a rarer one with it.  Passages with too few words of the item to reach the wanted score are left out first.
 The others are aligned with the item by the Smith-Waterman algorithm on words,
 which also scores edited and paraphrased copies, with words changed, added or
 left out.
@@ -21,25 +23,35 @@ from skylark.llm.sized import join_narrow, stored
 from skylark.llm.textblocks import TextBlock, mix, text_blocks, word_hashes, word_spans
 from skylark.tables import read_table
 
-#: Words in a seed.
-SEED_WORDS = 3
+#: Places of a seed's second and third word after its first.
+SEED_SHAPES = ((1, 2), (1, 3), (2, 3), (2, 4), (1, 4), (3, 4))
+#: Words from the first to the last of the longest seed.
+SEED_REACH = 5
+#: Bits of a seed's hash that are looked up first.
+FILTER_BITS = 25
 #: Seeds, and words of passages, compared with items at a time.
 SEEDS, PASSAGE_WORDS = 500_000, 2_000_000
 #: Text of the benchmark that is searched for at a time, in bytes.
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 4_000_000
 MATCH, MISMATCH, GAP = 2, -1, -1
 
 
-def _sequences(words: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all seeds and whether each lies within one text."""
-    count = max(0, len(words) - SEED_WORDS + 1)
-    seeds = np.zeros(count, np.uint64)
-    for j in range(SEED_WORDS):
-        seeds = seeds * np.uint64(0x9E3779B97F4A7C15) + words[j:j + count]
-    inside = np.ones(count, bool)
-    for bound in first[1:-1]:
-        inside[max(0, bound - SEED_WORDS + 1):bound] = False
-    return seeds, inside
+def _seeds(words: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    """Hashes of the seeds of one shape, by the place of their first word."""
+    count, factor = max(0, len(words) - shape[1]), np.uint64(0x9E3779B97F4A7C15)
+    second, third = (words[j:j + count] for j in shape)
+    return (words[:count] * factor + second) * factor + third
+
+
+def _rare_starts(commonness: np.ndarray, least: float) -> np.ndarray:
+    """Whether seeds that begin at each word of an item are needed, given how
+    common its words are."""
+    size = len(commonness)
+    spare = max(0, int(np.ceil((4 * least - 1) * size / 3 - 2)) - 1)
+    kept = np.ones(size, bool)
+    if spare:
+        kept[np.argsort(-(commonness[:-2] + commonness[1:-1] + commonness[2:]), kind="stable")[:spare]] = False
+    return kept
 
 
 def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -74,26 +86,29 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 class ItemIndex:
     """Benchmark items with an index of their word sequences."""
 
-    def __init__(self, ids: list, texts: list[str]):
+    def __init__(self, ids: list, texts: list[str], least: float = 0.5):
         self.ids, self.words = ids, []
         hashes, owners, offsets = [np.empty(0, np.uint64)], [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
         for block in text_blocks(iter([batch])):
             begin, end, first = word_spans(block)
             words = word_hashes(block, begin, end)
-            for a, b in zip(first[:-1], first[1:], strict=True):
-                found, _ = _sequences(words[a:b], np.array([0, b - a]))
-                found, offset = np.unique(found, return_index=True)
-                hashes.append(found)
-                owners.append(np.full(len(found), len(self.words)))
-                offsets.append(offset)
-                self.words.append(words[a:b])
+            self.words += [words[a:b] for a, b in zip(first[:-1], first[1:], strict=True)]
+        known, count = np.unique(np.concatenate([*self.words, np.empty(0, np.uint64)]), return_counts=True)
+        for number, words in enumerate(self.words):
+            kept = _rare_starts(np.log(count[np.searchsorted(known, words)]), least)
+            places = [np.flatnonzero(kept[:max(0, len(words) - shape[1])]) for shape in SEED_SHAPES]
+            found = np.concatenate([_seeds(words, shape)[p] for shape, p in zip(SEED_SHAPES, places, strict=True)])
+            found, sample = np.unique(found, return_index=True)
+            hashes.append(found)
+            owners.append(np.full(len(found), number))
+            offsets.append(np.concatenate(places)[sample])
         hashes, self.owners, self.offsets = (np.concatenate(x) for x in (hashes, owners, offsets))
         order = np.argsort(hashes, kind="stable")
         self.owners, self.offsets = self.owners[order], self.offsets[order]
         self.sequences, self.start, self.length = np.unique(hashes[order], return_index=True, return_counts=True)
-        self.filter = np.zeros(1 << 22, bool)
-        self.filter[self.sequences >> np.uint64(42)] = True
+        self.filter = np.zeros(1 << FILTER_BITS, bool)
+        self.filter[self.sequences >> np.uint64(64 - FILTER_BITS)] = True
         self.sizes = np.array([len(w) for w in self.words], np.int64)
         self.members = np.zeros(1 << 24, bool)
         if self.words:
@@ -108,11 +123,19 @@ class ItemIndex:
         numbers of the indexed sequences in it."""
         begin, end, first = word_spans(block)
         words = word_hashes(block, begin, end)
-        found, inside = _sequences(words, first)
-        places = np.flatnonzero(self.filter[found >> np.uint64(42)] & inside)
-        at = np.minimum(np.searchsorted(self.sequences, found[places]), len(self.sequences) - 1)
-        known = self.sequences[at] == found[places]
-        return words, first, places[known], at[known]
+        places, numbers = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+        for shape in SEED_SHAPES:
+            found = _seeds(words, shape)
+            place = np.flatnonzero(self.filter[found >> np.uint64(64 - FILTER_BITS)])
+            at = np.minimum(np.searchsorted(self.sequences, found[place]), len(self.sequences) - 1)
+            known = self.sequences[at] == found[place]
+            place, at = place[known], at[known]
+            inside = place + shape[1] < first[np.searchsorted(first, place, "right")]
+            places.append(place[inside])
+            numbers.append(at[inside])
+        places, numbers = np.concatenate(places), np.concatenate(numbers)
+        order = np.argsort(places, kind="stable")
+        return words, first, places[order], numbers[order]
 
     def matches(self, block: TextBlock, least: float) -> Iterator[tuple[int, int, float, int, int]]:
         """Text, item, score and word range of each item found in the block."""
@@ -139,7 +162,7 @@ class ItemIndex:
         last = np.append(near[1:], len(text)) - 1
         size = self.sizes[item[near]]
         low = np.maximum(first[text[near]], place[near] - size)
-        high = np.minimum(first[text[near] + 1], place[last] + SEED_WORDS + size)
+        high = np.minimum(first[text[near] + 1], place[last] + SEED_REACH + size)
         able = self._shared_words(words, low, high, item[near]) >= least * size
         new = np.flatnonzero(pair)
         able = np.logical_or.reduceat(able, np.searchsorted(near, new))
@@ -172,7 +195,7 @@ class ItemIndex:
             return 1.0, int(start), int(start + size)
         for near in np.split(places, np.flatnonzero(np.diff(places) > size) + 1):
             low = max(0, int(near[0]) - size)
-            passage = text[low:int(near[-1]) + SEED_WORDS + size]
+            passage = text[low:int(near[-1]) + SEED_REACH + size]
             # Only words that both have can add to the score.
             if min(np.isin(passage, item).sum(), np.isin(item, passage).sum()) >= least * size:
                 score, a, b = align(item, passage)
@@ -200,7 +223,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, least: float = 0
     result = docs.sparkSession.createDataFrame([], schema)
     for group in range(groups):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group).toArrow()
-        index = ItemIndex(rows.column("item_id").to_pylist(), rows.column("text").to_pylist())
+        index = ItemIndex(rows.column("item_id").to_pylist(), rows.column("text").to_pylist(), least)
         if len(index.sequences):
             result = result.unionByName(texts.mapInArrow(_matcher(texts, index, least), schema))
     return result

@@ -187,6 +187,38 @@ def test_edited_copies_are_found_however_many_there_are(spark):
     assert sorted(r["doc_id"] for r in found) == list(range(50))
 
 
+def plain_alignment(item, text):
+    """The best Smith-Waterman score, as a share of a full match."""
+    above, best = [0] * (len(text) + 1), 0
+    for word in item:
+        row = [0]
+        for j, other in enumerate(text):
+            row.append(max(0, above[j] + (2 if word == other else -1), above[j + 1] - 1, row[j] - 1))
+        above, best = row, max(best, *row)
+    return best / (2 * len(item))
+
+
+def test_every_edited_copy_of_a_plain_search_is_found(spark):
+    rng = random.Random(4)
+    common = [f"c{i}" for i in range(30)]
+    items = [[rng.choice(common) if rng.random() < 0.5 else f"i{n}w{i}" for i in range(rng.randint(9, 60))]
+             for n in range(12)]
+    texts = []
+    for n in range(150):
+        copy, rate = [], rng.choice([0.05, 0.15, 0.25, 0.33, 0.4])
+        for i, word in enumerate(items[n % 12]):
+            edit = rng.choice("sid") if n % 3 and rng.random() < rate else "s" if not n % 3 and i % 3 == n % 2 else ""
+            copy += {"s": ["new"], "i": [word, f"n{i}"], "d": [], "": [word]}[edit]
+        texts.append([*rng.choices(common, k=rng.randint(0, 40)), *copy, *rng.choices(common, k=rng.randint(0, 40))])
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    expected = {(i, j): plain_alignment(item, text) for i, text in enumerate(texts) for j, item in enumerate(items)}
+    expected = {pair: score for pair, score in expected.items() if score >= 0.5}
+    found = {(r["doc_id"], r["item_id"]): r["score"] for r in decontaminate.find_benchmark_items(docs, benchmark).collect()}
+    assert len(expected) > 80
+    assert found == pytest.approx(expected)
+
+
 def test_tokens_equal_the_library(docs, spark, scratch):
     from tokenizers import Tokenizer
     path = transducer.tokenizer_file("word_bpe_49k.json")
