@@ -24,6 +24,7 @@ executor costs at most one step.
 
 from __future__ import annotations
 
+from functools import reduce
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -311,3 +312,26 @@ def top_ranked(ranks: DataFrame, k: int = 100) -> DataFrame:
     # The window sees at most k rows.
     order = Window.orderBy(F.col("rank").desc(), F.col("page").desc())
     return best.select(F.row_number().over(order).cast("int").alias("position"), "page", "rank")
+
+
+def top_overlap(ranks: DataFrame, alphas: list[float], n: int, k: int = 100) -> DataFrame:
+    """How many of the ``k`` best pages two teleport probabilities share, for each
+    pair: ``teleport_a, teleport_b, n_common, overlap``.
+
+    ``ranks`` is the output of :func:`pagerank_for_alphas` for a graph of ``n``
+    vertices.  Ranks that differ only by rounding are ties.  Without vertices
+    ``overlap`` is null.
+    """
+    level = F.round(F.col("rank") * n, 9).alias("rank")
+    tops = [top_ranked(ranks.where(F.col("alpha") == a).select("page", level), k).select("page", F.lit(a).alias("alpha"))
+            for a in alphas]
+    listed = reduce(DataFrame.unionByName, tops).groupBy("page").agg(F.collect_set("alpha").alias("alphas"))
+    pairs = [(a, b) for a in sorted(alphas) for b in sorted(alphas) if a < b]
+    counts = listed.agg(*[
+        F.count_if(F.array_contains("alphas", a) & F.array_contains("alphas", b)).alias(f"n{i}")
+        for i, (a, b) in enumerate(pairs)])
+    rows = F.inline(F.array(*[
+        F.struct(F.lit(a).alias("teleport_a"), F.lit(b).alias("teleport_b"), F.col(f"n{i}").alias("n_common"))
+        for i, (a, b) in enumerate(pairs)]))
+    overlap = F.col("n_common") / F.lit(min(k, n)) if n else F.lit(None).cast("double")
+    return counts.select(rows).withColumn("overlap", overlap)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skylark.functions.text import as_col, is_decimal, jvm_float_text, parse_decimal, year_prefix
@@ -282,6 +282,27 @@ def daily_weather(checked: DataFrame) -> DataFrame:
             .groupBy("station_id", F.col("day").alias("obs_date")).agg(*[latest(e) for e in DAILY_ELEMENTS]))
 
 
+def station_records(daily: DataFrame) -> DataFrame:
+    """Days with a new highest ``tmax`` or lowest ``tmin`` of their station:
+    ``station_id, obs_date, kind, value, previous_value, previous_date``.
+
+    ``daily`` has one row per station and day, so a station's window is no longer
+    than the calendar, however many readings it sent.  A station's first value is
+    no record, nor is an equal one.  ``previous_date`` is the first day that had the
+    value now beaten.
+    """
+    measures = F.explode(F.array(
+        F.struct(F.lit("high").alias("kind"), F.col("tmax").alias("value"), F.col("tmax").alias("height")),
+        F.struct(F.lit("low").alias("kind"), F.col("tmin").alias("value"), (-F.col("tmin")).alias("height"))))
+    values = (daily.select("station_id", "obs_date", measures.alias("m")).select("station_id", "obs_date", "m.*")
+              .where(F.col("value").isNotNull()))
+    earlier = Window.partitionBy("station_id", "kind").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
+    best = F.max(F.struct("height", (-F.unix_date("obs_date")).alias("age"), "value", "obs_date")).over(earlier)
+    return (values.withColumn("best", best).where(F.col("height") > F.col("best.height"))
+            .select("station_id", "obs_date", "kind", "value",
+                    F.col("best.value").alias("previous_value"), F.col("best.obs_date").alias("previous_date")))
+
+
 def yearly_anomalies(readings: DataFrame, first: int = 1961, last: int = 1990) -> DataFrame:
     """Yearly mean deviation from each station's own normals:
     ``year, tmin_anomaly, tmax_anomaly, n_stations``.

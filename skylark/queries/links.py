@@ -132,6 +132,13 @@ def link_rank_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.pagerank_for_alphas(graph, list(SENSITIVITY_ALPHAS), 10)
 
 
+def rank_stability_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overlap of the 100 best pages for each pair of teleport probabilities."""
+    graph = R.prepare_graph(adjacency(spark, tables_dir))
+    alphas = list(SENSITIVITY_ALPHAS)
+    return R.top_overlap(R.pagerank_for_alphas(graph, alphas, 10), alphas, graph.n)
+
+
 def related_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """See-also suggestions: the ten pages most often linked together with each page."""
     return S.related_pages(adjacency(spark, tables_dir))

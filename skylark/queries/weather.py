@@ -296,6 +296,29 @@ def daily_weather_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.daily_weather_job(feed(spark, tables_dir), fresh_folder(spark, "daily-weather-job"))
 
 
+STATION_RECORDS_SQL = f"""
+WITH daily AS ({DAILY_WEATHER_SQL}),
+measures AS (
+  SELECT station_id, obs_date, 'high' AS kind, tmax AS value, tmax AS height FROM daily WHERE tmax IS NOT NULL
+  UNION ALL
+  SELECT station_id, obs_date, 'low', tmin, -tmin FROM daily WHERE tmin IS NOT NULL
+),
+beaten AS (
+  SELECT *, max(height) OVER (PARTITION BY station_id, kind ORDER BY obs_date
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS best
+  FROM measures
+),
+first_days AS (SELECT station_id, kind, height, value, min(obs_date) AS obs_date FROM measures GROUP BY ALL)
+SELECT b.station_id, b.obs_date, b.kind, b.value, f.value AS previous_value, f.obs_date AS previous_date
+FROM beaten b JOIN first_days f ON f.station_id = b.station_id AND f.kind = b.kind AND f.height = b.best
+WHERE b.height > b.best"""
+
+
+def station_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days on which a station measured a new record high or low."""
+    return W.station_records(W.daily_weather(W.checked_daily_readings(feed(spark, tables_dir))))
+
+
 YEARLY_TEMPERATURE_ANOMALIES_SQL = READINGS_CTE + """,
 monthly AS (
   SELECT *, substr(obs_date, 5, 2) AS month FROM readings

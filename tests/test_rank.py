@@ -229,3 +229,17 @@ def test_only_the_last_ranks_stay_stored(spark):
     graph = R.prepare_graph(spark.createDataFrame([("a", ["b"]), ("b", ["a", "c"])], "page string, links array<string>"))
     assert R.pagerank(graph, iterations=5).count() == 3
     assert len(glob.glob(f"{graph.folder.removeprefix('file:')}/ranks_*")) == 1
+
+
+def test_overlap_of_top_pages(spark):
+    recs = snapshot_records(lines_df(spark, FIXTURE))
+    graph = R.prepare_graph(recs.select("page", "links"))
+    alphas = [0.1, 0.5, 0.9]
+    ranks = R.pagerank_for_alphas(graph, alphas, 10)
+    tops = {a: {p for _, p in sorted(((round(r["rank"], 10), r["page"]) for r in ranks.collect() if r["alpha"] == a), reverse=True)[:3]}
+            for a in alphas}
+    expected = {(a, b): (len(tops[a] & tops[b]), len(tops[a] & tops[b]) / 3) for a in alphas for b in alphas if a < b}
+    found = {(r["teleport_a"], r["teleport_b"]): (r["n_common"], r["overlap"]) for r in R.top_overlap(ranks, alphas, 6, 3).collect()}
+    assert found == expected
+    nothing = R.top_overlap(ranks.limit(0), alphas, 0).collect()
+    assert [(r["n_common"], r["overlap"]) for r in nothing] == [(0, None)] * 3

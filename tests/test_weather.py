@@ -163,6 +163,19 @@ def test_daily_weather_matches_sql(spark, tables, duck):
     assert rows_of(Q.daily_weather_job(spark, tables)) == sql_rows(duck, Q.DAILY_WEATHER_SQL)
 
 
+def test_station_records_match_sql(spark, tables, duck):
+    assert rows_of(Q.station_records(spark, tables)) == sql_rows(duck, Q.STATION_RECORDS_SQL)
+
+
+def test_equal_and_first_values_are_no_records(spark):
+    rows = [("A", "2001-01-01", 5.0, None), ("A", "2001-01-02", 5.0, 1.0), ("A", "2001-01-09", 6.0, 1.0),
+            ("A", "2001-02-01", None, 0.5), ("B", "2001-01-05", 9.0, None), (None, "2001-01-05", None, None)]
+    daily = spark.createDataFrame(rows, "station_id string, day string, tmax double, tmin double").withColumn("obs_date", F.to_date("day"))
+    found = sorted((r.station_id, str(r.obs_date), r.kind, r.value, r.previous_value, str(r.previous_date))
+                   for r in W.station_records(daily).collect())
+    assert found == [("A", "2001-01-09", "high", 6.0, 5.0, "2001-01-01"), ("A", "2001-02-01", "low", 0.5, 1.0, "2001-01-02")]
+
+
 def test_anomalies_match_sql(spark, tables, duck):
     found = {r["year"]: tuple(r)[1:] for r in Q.yearly_temperature_anomalies(spark, tables).collect()}
     expected = {year: tuple(rest) for year, *rest in duck.execute(Q.YEARLY_TEMPERATURE_ANOMALIES_SQL).fetchall()}
