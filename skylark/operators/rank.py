@@ -14,7 +14,8 @@ a page are cut into blocks of bounded size, and edges are bucketed by source and
 block, so a page with very many links is spread over the buckets.  A step sends
 each block a copy of its source's rank, sums the contributions per target with a
 map-side partial aggregate (hub targets do not skew the shuffle) and joins the
-sums to the ranks bucket by bucket.  Edges never move.  The dangling mass of the
+sums to the ranks bucket by bucket.  Edges never move.  Joins are merge joins, because
+broadcasting a table of ranks would send it through Spark's driver at every step.  The dangling mass of the
 ranks being written, and their change from the previous step, are observed as
 metrics of that same write (``DataFrame.observe``), so each step is a single job
 and the next step receives the dangling mass as one number.  Writing each step's
@@ -162,7 +163,7 @@ def initial_ranks(graph: RankGraph, initial: DataFrame | None = None) -> tuple[D
         ranks = graph.vertices.select("page", "out_degree", uniform.alias("rank"))
     else:
         given = initial.select("page", F.col("rank").alias("given"))
-        ranks = (graph.vertices.join(given, "page", "left")
+        ranks = (graph.vertices.join(given.hint("merge"), "page", "left")
                  .select("page", "out_degree", F.coalesce("given", uniform).alias("rank")))
     return _observed_store(graph, ranks, "ranks_0", True)
 
@@ -179,11 +180,11 @@ def rank_step(graph: RankGraph, ranks: DataFrame, d: float, alpha: float = 0.15)
     ``d`` is the dangling mass of ``ranks``.
     """
     n = float(graph.n)
-    contributions = (graph.edges.join(graph.sources(ranks, "rank"), ["src", "block"])
+    contributions = (graph.edges.join(graph.sources(ranks, "rank").hint("merge"), ["src", "block"])
                      .select("dst", (F.col("rank") * F.col("share")).alias("c")))
     inflow = contributions.groupBy("dst").agg(F.sum("c").alias("inflow"))
     current = ranks.select("page", "out_degree", F.col("rank").alias("previous"))
-    return (current.join(inflow, current["page"] == inflow["dst"], "left")
+    return (current.join(inflow.hint("merge"), current["page"] == inflow["dst"], "left")
             .select("page", "out_degree",
                     (F.lit(alpha / n) + F.lit(1.0 - alpha) *
                      (F.lit(d / n) + F.coalesce(F.col("inflow"), F.lit(0.0)))).alias("rank"),
@@ -291,11 +292,11 @@ def pagerank_for_alphas(graph: RankGraph, alphas: list[float], iterations: int =
     ranks, dangling = store(graph.vertices.select(
         "page", "out_degree", *[F.lit(1.0 / n).alias(c) for c in cols]), "alpha_ranks_0", True)
     for i in range(1, iterations + 1):
-        contributions = graph.edges.join(graph.sources(ranks, *cols), ["src", "block"]).select(
+        contributions = graph.edges.join(graph.sources(ranks, *cols).hint("merge"), ["src", "block"]).select(
             "dst", *[(F.col(c) * F.col("share")).alias(c) for c in cols])
         inflow = contributions.groupBy("dst").agg(*[F.sum(c).alias(f"in_{c}") for c in cols])
         current = ranks.select("page", "out_degree")
-        stepped = current.join(inflow, current["page"] == inflow["dst"], "left").select(
+        stepped = current.join(inflow.hint("merge"), current["page"] == inflow["dst"], "left").select(
             "page", "out_degree",
             *[(F.lit(a / n) + F.lit(1.0 - a) * (F.lit(d / n) + F.coalesce(F.col(f"in_{c}"), F.lit(0.0))))
               .alias(c) for a, d, c in zip(alphas, dangling, cols)])

@@ -142,7 +142,7 @@ def refresh_ranks(dump: DataFrame, state_dir: str, tolerance: float = 1e-9) -> D
     ranks = R.pagerank_converged(graph, tolerance=tolerance, initial=last.withColumnRenamed("old_rank", "rank"))
     batch = spark.range(1).select(F.lit(str(number)).alias("batch"))
     runs.commit(batch, {"pages": ranks.select("page", "rank", F.lit(str(number)).alias("batch"))})
-    return ranks.join(last, "page", "left").select("page", "old_rank", "rank")
+    return ranks.join(last.hint("merge"), "page", "left").select("page", "old_rank", "rank")
 
 
 def rank_refresh_job(dump: DataFrame, state_dir: str) -> DataFrame:

@@ -243,3 +243,10 @@ def test_overlap_of_top_pages(spark):
     assert found == expected
     nothing = R.top_overlap(ranks.limit(0), alphas, 0).collect()
     assert [(r["n_common"], r["overlap"]) for r in nothing] == [(0, None)] * 3
+
+
+def test_rank_steps_broadcast_no_ranks(spark):
+    graph = R.prepare_graph(snapshot_records(lines_df(spark, FIXTURE)).select("page", "links"))
+    ranks, metrics = R.initial_ranks(graph)
+    for step in (R.rank_step(graph, ranks, metrics["dangling_mass"]),):
+        assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
