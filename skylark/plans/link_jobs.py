@@ -43,7 +43,7 @@ def snapshot_lines(adjacency_all: DataFrame, ranks: DataFrame | None) -> DataFra
     if ranks is None:
         rows = adjacency_all.withColumn("rank_text", F.lit("-1.0"))
     else:
-        rows = adjacency_all.join(ranks.select("page", "rank"), "page").withColumn(
+        rows = adjacency_all.join(ranks.select("page", "rank").hint("merge"), "page").withColumn(
             "rank_text", jvm_double_text("rank"))
     return rows.select("page", "links",
                        G.snapshot_line(F.col("page"), F.col("rank_text"), F.col("links")).alias("line"))

@@ -76,7 +76,7 @@ def ranks_report_tuple(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def snapshot_table(adjacency_all: DataFrame, ranks: DataFrame) -> DataFrame:
     """``page, rank, links, line`` of every vertex."""
-    rows = adjacency_all.join(ranks.select("page", "rank"), "page")
+    rows = adjacency_all.join(ranks.select("page", "rank").hint("merge"), "page")
     return rows.select("page", "rank", "links",
                        G.snapshot_line(F.col("page"), jvm_double_text("rank"), F.col("links")).alias("line"))
 

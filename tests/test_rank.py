@@ -248,5 +248,6 @@ def test_overlap_of_top_pages(spark):
 def test_rank_steps_broadcast_no_ranks(spark):
     graph = R.prepare_graph(snapshot_records(lines_df(spark, FIXTURE)).select("page", "links"))
     ranks, metrics = R.initial_ranks(graph)
-    for step in (R.rank_step(graph, ranks, metrics["dangling_mass"]),):
+    for step in (R.rank_step(graph, ranks, metrics["dangling_mass"]),
+                 link_jobs.snapshot_lines(graph.lists, ranks)):
         assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
