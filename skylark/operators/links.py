@@ -2,7 +2,7 @@
 
 One pass classifies every dump line: either it becomes a page record
 (``page`` plus its ordered, de-duplicated link targets) or it is rejected
-with a reason.  The XML parse runs once per line in a pandas UDF; all
+with a reason.  The XML parse runs once per line in an Arrow UDF; all
 other steps are JVM expressions.
 """
 

@@ -9,6 +9,7 @@ from skylark.functions.text import jvm_double_text
 from skylark.operators import graph as G
 from skylark.operators import links as L
 from skylark.operators import rank as R
+from skylark.session import small_batches
 from skylark.sinks.background import BackgroundWrites
 from skylark.sinks.batches import BatchStore
 from skylark.sinks.text import write_lines, write_single_text_file
@@ -118,7 +119,8 @@ def incremental_adjacency_merge(dump: DataFrame, table_root: str) -> DataFrame:
     if not new.isEmpty():
         pages = L.extract_links(new).groupBy("page", "dump_file").agg(L.first_list())
         named = F.coalesce(F.nullif(F.col("dump_file"), F.lit("")), F.lit("-"))
-        store.commit(new, {"pages": pages.withColumn("batch", named).hint("rebalance", "batch")})
+        with small_batches(dump.sparkSession):
+            store.commit(new, {"pages": pages.withColumn("batch", named).hint("rebalance", "batch")})
     rows = store.read("pages", "page string, links array<string>, dump_file string")
     return rows.groupBy("page").agg(L.first_list(), F.min("dump_file").alias("first_file"))
 
