@@ -169,7 +169,8 @@ def search_index_job(dump: DataFrame, out_dir: str) -> DataFrame:
     graph = R.prepare_graph(L.merge_pages_pick_one(records).select("page", "links"))
     ranks = R.pagerank(graph, 0.15, 10).select("page", "rank")
     order = ["word", F.desc("rank"), "page"]
-    (L.page_words(dump).join(ranks, "page").select("word", "page", "n_uses", "rank")
-     .repartitionByRange(*order).sortWithinPartitions(*order)
-     .write.mode("errorifexists").parquet(f"{out_dir}/index"))
+    index = (L.page_words(dump).join(ranks, "page").select("word", "page", "n_uses", "rank")
+             .repartitionByRange(*order).sortWithinPartitions(*order))
+    with small_batches(spark):
+        index.write.mode("errorifexists").parquet(f"{out_dir}/index")
     return spark.read.parquet(f"{out_dir}/index")
