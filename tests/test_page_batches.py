@@ -10,6 +10,7 @@ from skylark.session import BATCH_BYTES
 @pytest.mark.parametrize("query", [
     links.incremental_adjacency_merge,
     links.search_index_job,
+    links.rank_pages_concat_job,
 ])
 def test_long_pages_reach_the_parser_in_small_batches(spark, scratch, monkeypatch, query):
     # Made-up parsers that tell the size of their batch as a link and as a word.
