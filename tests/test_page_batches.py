@@ -13,6 +13,7 @@ from skylark.session import BATCH_BYTES
     links.rank_pages_concat_job,
     links.dump_page_ranks,
     links.merge_pages_pick_one,
+    links.dangling_pages,
 ])
 def test_long_pages_reach_the_parser_in_small_batches(spark, scratch, monkeypatch, query):
     # Made-up parsers that tell the size of their batch as a link and as a word.
