@@ -18,7 +18,11 @@ from pyspark.sql import functions as F
 from skylark.llm.sized import stored
 from skylark.tables import read_table
 
+#: Rows with the same remainder of their shuffled order, on average.
 ROWS_PER_BUCKET = 50_000
+#: Buckets that each remainder is cut into.  A bucket is sorted by one task with all
+#: columns, so it should hold a few megabytes of text.
+PARTS = 16
 
 
 def interleave_shards(docs: DataFrame, shards: int, stratum: str = "source",
@@ -32,14 +36,17 @@ def interleave_shards(docs: DataFrame, shards: int, stratum: str = "source",
     stays empty; with fewer rows than shards, some shards are empty.
     """
     total = docs.count()
-    buckets = max(1, -(-total // ROWS_PER_BUCKET))
+    remainders = max(1, -(-total // ROWS_PER_BUCKET))
+    buckets = remainders * PARTS
     keep = [c for c in docs.columns if c.lower() not in ("shard", "slot")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in keep]).alias("row"),
                        F.struct(F.col(stratum).isNull().alias("missing"),
                                 F.coalesce(F.col(stratum).cast("string"), F.lit("")).alias("name")).alias("stratum"),
                        F.xxhash64(F.lit(seed), *key).alias("order"),
                        F.struct(*key).alias("key"))
-    rows = rows.withColumn("bucket", F.pmod(F.shiftrightunsigned("order", 1), F.lit(buckets)))
+    # The four highest bits of the order, from -8 to 7, tell the part.
+    rows = rows.withColumn("bucket", F.pmod(F.shiftrightunsigned("order", 1), F.lit(remainders)) * PARTS
+                           + F.shiftright("order", 60) + PARTS // 2)
     counts = stored(rows.groupBy("stratum", "bucket").agg(F.count(F.lit(1)).alias("n")), "stratum-counts")
     earlier = Window.partitionBy("stratum").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("stratum", "bucket", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"),

@@ -145,6 +145,15 @@ def test_shards_follow_the_mixture(docs, empty, monkeypatch):
     assert sharding.interleave_shards(empty, 7).count() == 0
 
 
+def test_shards_are_ranked_in_small_buckets(spark, monkeypatch):
+    counts = []
+    monkeypatch.setattr(sharding, "stored", lambda df, purpose: counts.append(df) or df)
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit("web").alias("source"))
+    rows = sharding.interleave_shards(docs, 7).orderBy("shard", "slot").select("doc_id")
+    assert counts[0].agg(F.max("n")).first()[0] < 4_000
+    assert rows.collect() == docs.select("doc_id").orderBy(F.xxhash64(F.lit(17), "doc_id")).collect()
+
+
 def test_mixture_meets_its_targets(docs, empty, monkeypatch):
     monkeypatch.setattr(mixing, "ROWS_PER_BUCKET", 20)
     rows = mixing.plan_mixture(docs, mixing.word_count()).collect()
