@@ -132,6 +132,13 @@ def test_passage_in_many_surroundings_is_not_sorted_by_one_task(spark, monkeypat
         assert kept[i].decode() == "".join(c for b, c in enumerate(text) if b not in gone)
 
 
+def test_reading_kept_digests_sends_no_text_to_python(spark, docs, scratch):
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    kept = repeated_text.documents_without_repeats(spark, scratch)
+    assert "MapInArrow" not in kept._jdf.queryExecution().toString()
+    assert kept.count() == docs.count()
+
+
 def test_shards_follow_the_mixture(docs, empty, monkeypatch):
     monkeypatch.setattr(sharding, "ROWS_PER_BUCKET", 20)
     rows = sharding.interleave_shards(docs, 7).collect()
