@@ -27,7 +27,7 @@ from __future__ import annotations
 
 from functools import reduce
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,8 +136,8 @@ def prepare_graph(adjacency: DataFrame, buckets: int | None = None,
 
 def _observed_store(graph: RankGraph, ranks: DataFrame, name: str,
                     repartition: bool) -> tuple[DataFrame, dict]:
-    """Store ``page, out_degree, rank[, previous]`` and return the stored
-    ranks with the metrics observed while writing them."""
+    """Store ``page, out_degree, rank`` and other columns but ``previous``, and return
+    the stored ranks with the metrics observed while writing them."""
     metrics = [F.coalesce(F.sum(F.when(F.col("out_degree") == 0, F.col("rank"))),
                           F.lit(0.0)).alias("dangling_mass"),
                F.sum("rank").alias("rank_sum")]
@@ -150,7 +150,7 @@ def _observed_store(graph: RankGraph, ranks: DataFrame, name: str,
         # Measured after the shuffle: tasks before it may run again after an
         # executor is lost, and would be counted twice.
         ranks = ranks.repartition(graph.buckets, "page")
-    observed = ranks.observe(observation, *metrics).select("page", "out_degree", "rank")
+    observed = ranks.observe(observation, *metrics).drop("previous")
     stored = graph.store(observed, name, "page", repartition=False)
     return stored, dict(observation.get)
 
@@ -174,15 +174,20 @@ def dangling_mass(ranks: DataFrame) -> DataFrame:
         F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
 
 
+def _inflow(graph: RankGraph, ranks: DataFrame) -> DataFrame:
+    """What linked pages receive from the given ones: ``dst, inflow``."""
+    contributions = (graph.edges.join(graph.sources(ranks, "rank").hint("merge"), ["src", "block"])
+                     .select("dst", (F.col("rank") * F.col("share")).alias("c")))
+    return contributions.groupBy("dst").agg(F.sum("c").alias("inflow"))
+
+
 def rank_step(graph: RankGraph, ranks: DataFrame, d: float, alpha: float = 0.15) -> DataFrame:
     """One synchronous update (lazy): ``page, out_degree, rank, previous``.
 
     ``d`` is the dangling mass of ``ranks``.
     """
     n = float(graph.n)
-    contributions = (graph.edges.join(graph.sources(ranks, "rank").hint("merge"), ["src", "block"])
-                     .select("dst", (F.col("rank") * F.col("share")).alias("c")))
-    inflow = contributions.groupBy("dst").agg(F.sum("c").alias("inflow"))
+    inflow = _inflow(graph, ranks)
     current = ranks.select("page", "out_degree", F.col("rank").alias("previous"))
     return (current.join(inflow.hint("merge"), current["page"] == inflow["dst"], "left")
             .select("page", "out_degree",
@@ -233,23 +238,73 @@ def pagerank_converged(graph: RankGraph, alpha: float = 0.15, tolerance: float =
     ``tolerance`` relative to itself.  ``initial`` ranks near the fixed point save
     steps; they need not sum to 1.
 
+    Teleports and dangling pages give the same rank to every page, and after the
+    first step pages that nobody links to hold just that.  As all ranks together are
+    known, so is the part of dangling pages.  Only the core, pages that are linked and
+    link to others, therefore takes part in the further steps.  A last step over
+    all links ranks every page.
+
     The change is observed while each step is written, so checking it costs
     no extra job.  A step shrinks the L1 distance to the fixed point by at
     least a factor ``1 - alpha``, so that distance is at most
-    ``(1 - alpha) / alpha`` times the last step's L1 change (also observed,
-    as ``l1_change``); every fixed-point rank is at least ``alpha / N``.
+    ``(1 - alpha) / alpha`` times the last step's L1 change; every fixed-point
+    rank is at least ``alpha / N``.
     Raises ``RuntimeError`` if ranks still move after ``max_iterations`` steps.
     """
-    last = [0.0]
-
-    def settled(metrics: dict) -> bool:
-        last[0] = metrics.get("max_relative_change") or 0.0
-        return last[0] <= tolerance
-
-    ranks = pagerank(graph, alpha, max_iterations, initial, until=settled)
-    if last[0] > tolerance:
-        raise RuntimeError(f"ranks still move by {last[0]:.3g} after {max_iterations} steps")
-    return ranks
+    if graph.n == 0:
+        return empty_ranks(graph.lists.sparkSession)
+    start, metrics = initial_ranks(graph, initial)
+    kept = len(graph.tables) - 1
+
+    def given(dangling: float) -> float:
+        return (alpha + (1.0 - alpha) * dangling) / graph.n
+
+    def received(pages: DataFrame, inflow: DataFrame, *columns) -> DataFrame:
+        return pages.join(inflow.hint("merge"), pages["page"] == inflow["dst"], "left").select("page", "out_degree", *columns)
+
+    inflow = F.coalesce(F.col("inflow"), F.lit(0.0))
+    even, total = given(metrics["dangling_mass"]), alpha + (1.0 - alpha) * metrics["rank_sum"]
+    pages = graph.store(received(start, _inflow(graph, start), (F.lit(even) + F.lit(1.0 - alpha) * inflow).alias("rank"),
+                                 F.col("inflow").isNotNull().alias("linked")), "pages", "page", repartition=False)
+    unlinked = pages.where("not linked and out_degree > 0")
+    n_unlinked = unlinked.count()
+    # ``steady``: what a page receives if each unlinked page holds 1.
+    steady = _inflow(graph, unlinked.withColumn("rank", F.lit(1.0)))
+    ranks, metrics = _observed_store(graph, received(pages.where("linked and out_degree > 0"), steady, "rank",
+                                                     inflow.alias("steady")), "core", repartition=False)
+    core, before = replace(graph, edges=_edges_within(graph, ranks)), graph.tables[-1]
+    change = float("inf")
+    for i in range(2, max_iterations + 1):
+        last, even = even, given(total - (metrics["rank_sum"] or 0.0) - n_unlinked * even)
+        total = alpha + (1.0 - alpha) * total
+        rank = F.lit(even) + F.lit(1.0 - alpha) * (F.lit(last) * F.col("steady") + inflow)
+        stepped = received(ranks, _inflow(core, ranks), rank.alias("rank"), "steady", F.col("rank").alias("previous"))
+        ranks, metrics = _observed_store(graph, stepped, f"core_ranks_{i}", repartition=False)
+        if i > 2:
+            graph.discard(before)
+        before = graph.tables[-1]
+        change = max(metrics["max_relative_change"] or 0.0, abs(even - last) / even)
+        if change <= tolerance:
+            break
+    else:
+        raise RuntimeError(f"ranks still move by {change:.3g} after {max_iterations} steps")
+    settled = ranks.select(F.col("page").alias("dst"), F.col("rank").alias("inflow"))
+    # Linked pages outside the core have no links, so their rank isn't passed on.
+    sources = received(pages, settled, F.coalesce("inflow", F.lit(even)).alias("rank"))
+    dangling = total - (metrics["rank_sum"] or 0.0) - n_unlinked * even
+    ranks, _ = _observed_store(graph, rank_step(graph, sources, dangling, alpha), "ranks", repartition=False)
+    for table in graph.tables[kept:-1]:
+        graph.discard(table)
+    return ranks.select("page", "out_degree", "rank")
+
+
+def _edges_within(graph: RankGraph, pages: DataFrame) -> DataFrame:
+    """The edges between the given pages, stored like those of the graph."""
+    leaving = graph.edges.join(graph.sources(pages).hint("merge"), ["src", "block"])
+    # An inner join, because Spark would move a semi join to all edges.
+    within = leaving.join(pages.select(F.col("page").alias("dst")).hint("merge"), "dst")
+    return store_bucketed(within.select("src", "block", "dst", "share"), graph.folder, f"core_edges_{len(graph.tables)}",
+                          ["src", "block"], graph.buckets, graph.tables)
 
 
 def iteration_stats(graph: RankGraph, alpha: float = 0.15, iterations: int = 10) -> DataFrame:

@@ -251,3 +251,28 @@ def test_rank_steps_broadcast_no_ranks(spark):
     for step in (R.rank_step(graph, ranks, metrics["dangling_mass"]),
                  link_jobs.snapshot_lines(graph.lists, ranks)):
         assert "Broadcast" not in step._jdf.queryExecution().executedPlan().toString()
+
+
+def test_only_the_core_is_ranked_at_every_step(spark, monkeypatch):
+    links = {"a": ["b", "end"], "b": ["c", "c", "end"], "c": ["end"], "leaf": ["a", "b", "end"]} | {f"alone{i}": [] for i in range(15)}
+    rows, store = [], R._observed_store
+
+    def counted(*args, **kwargs):
+        stored = store(*args, **kwargs)
+        rows.append(stored[0].count())
+        return stored
+
+    monkeypatch.setattr(R, "_observed_store", counted)
+    graph = R.prepare_graph(spark.createDataFrame(list(links.items()), "page string, links array<string>"), buckets=1)
+    start = spark.createDataFrame([("a", 0.09), ("leaf", 0.04), ("end", None)], "page string, rank double")
+    ranks = {r["page"]: r["rank"] for r in R.pagerank_converged(graph, tolerance=1e-3, initial=start).collect()}
+    assert ranks == pytest.approx(dense_pagerank(links, len(rows) - 1, initial={"a": 0.09, "leaf": 0.04}), rel=1e-12)
+    assert rows == [20] + [3] * (len(rows) - 2) + [20]
+
+
+def test_settled_ranks_without_a_core(spark):
+    links = {"a": ["b", "c"], "d": ["b"]} | {f"alone{i}": [] for i in range(16)}
+    graph = R.prepare_graph(spark.createDataFrame(list(links.items()), "page string, links array<string>"), buckets=1)
+    ranks = {r["page"]: r["rank"] for r in R.pagerank_converged(graph, tolerance=1e-7).collect()}
+    assert ranks == pytest.approx(dense_pagerank(links, 400), rel=1e-6)
+    assert not glob.glob(f"{graph.folder.removeprefix('file:')}/core_*")
